@@ -935,7 +935,9 @@ def upsert_daily_rows(spark: SparkSession, root: str) -> DataFrame:
 
 UPSERT_DAILY_ROWS_SQL = f"""
 WITH {DAILY_LINES_SQL}, updates AS (
-  SELECT DISTINCT view_date, language, page_name, view_count FROM daily_checked WHERE reason IS NULL
+  SELECT view_date, language, page_name, max(view_count) AS view_count
+  FROM daily_checked WHERE reason IS NULL
+  GROUP BY view_date, language, page_name
 )
 SELECT v.view_date, v.language, v.page_name, v.view_count
 FROM daily_views v

@@ -29,18 +29,17 @@ def upsert_by_key(
     if order is None:
         latest = updates.dropDuplicates(keys)
     else:
-        rest = [c for c in columns if c not in keys]
-        latest = updates.groupBy(*keys).agg(
-            F.max_by(F.struct(*rest), F.col(order)).alias("_v")
-        ).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in rest])
+        latest = last_write_wins(updates.select(*columns), keys, order, keep_order=True)
     kept = target.join(latest.select(*keys), keys, "left_anti")
     return kept.unionByName(latest.select(*columns))
 
 
-def last_write_wins(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
-    """One row per key: the one written last by ``order`` (unique per key)."""
+def last_write_wins(rows: DataFrame, key: Sequence[str], order: str, keep_order: bool = False) -> DataFrame:
+    """One row per key: the one with the largest ``order`` (the last written when
+    ``order`` is a write sequence). ``keep_order`` keeps the order column itself
+    in the result."""
     keys = list(key)
-    rest = [c for c in rows.columns if c not in keys and c != order]
+    rest = [c for c in rows.columns if c not in keys and (keep_order or c != order)]
     return rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.col(order)).alias("_v")).select(
         *keys, *[F.col(f"_v.{c}").alias(c) for c in rest]
     )

@@ -210,8 +210,22 @@ def resume_daily_load(
 def upsert_daily_rows(stored: DataFrame, lines: DataFrame) -> DataFrame:
     """The stored table with rows parsed from daily files merged in by
     ``(view_date, language, page_name)``: an update replaces every stored row
-    with its key. Write the result to a new location."""
-    return upsert_by_key(stored.select(*DAILY_VIEWS.fieldNames()), valid_daily_rows(lines))
+    with its key. Where the files repeat a key with different counts, the
+    largest count is kept, so the merge gives the same rows however the input
+    is split. Write the result to a new location.
+
+    Only the days the updates touch take part in the join; rows of every other
+    day pass straight through, so merging one day into years of history
+    shuffles one day, not the table. The touched days are collected first (one
+    date per day).
+    """
+    stored = stored.select(*DAILY_VIEWS.fieldNames())
+    updates = valid_daily_rows(lines)
+    days = [r[0] for r in updates.select("view_date").distinct().collect()]
+    in_days = F.col("view_date").isin(days)
+    merged = upsert_by_key(stored.where(in_days), updates, order="view_count")
+    untouched = ~in_days | F.col("view_date").isNull()
+    return stored.where(untouched).unionByName(merged)
 
 
 def title_keyed_rows(lines: DataFrame) -> DataFrame:

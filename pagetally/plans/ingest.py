@@ -21,8 +21,9 @@ from pagetally.functions.parsing import (
     parse_count,
     whitespace_fields,
 )
-from pagetally.operators.aggregates import presence_totals, rollup_daily
+from pagetally.operators.aggregates import presence_totals
 from pagetally.schemas import DAILY_VIEWS
+from pagetally.sources.files import spread
 
 
 def hourly_lines_of_dumps(lines: DataFrame) -> DataFrame:
@@ -36,49 +37,64 @@ def classify_hourly_lines(lines: DataFrame) -> DataFrame:
 
     A line is valid when, split on runs of spaces and tabs, it has at least three
     fields and the third is a decimal integer that fits 64 bits; later fields are
-    ignored.
+    ignored. ``usable`` adds that the file name gives a day.
     """
     name = base_name("path")
     fields = whitespace_fields("line")
     count = parse_count(F.get(fields, 2))
-    return hourly_lines_of_dumps(lines).select(
+    day = name_day(name)
+    valid = (F.size(fields) >= 3) & count.isNotNull()
+    return spread(hourly_lines_of_dumps(lines)).select(
         "path",
-        name_day(name).alias("view_date"),
+        day.alias("view_date"),
         name_hour(name).alias("view_hour"),
         F.get(fields, 0).alias("domain_code"),
+        language_of(F.get(fields, 0)).alias("language"),
         F.get(fields, 1).alias("page_name"),
         count.alias("view_count"),
-        ((F.size(fields) >= 3) & count.isNotNull()).alias("is_valid"),
+        valid.alias("is_valid"),
+        (valid & day.isNotNull()).alias("usable"),
     )
 
 
 def parse_hourly_lines(lines: DataFrame) -> DataFrame:
     """Valid hourly rows ``(view_date, view_hour, domain_code, language, page_name,
     view_count)``; malformed lines are dropped whole."""
-    rows = classify_hourly_lines(lines).where(F.col("is_valid") & F.col("view_date").isNotNull())
-    return rows.select(
-        "view_date",
-        "view_hour",
-        "domain_code",
-        language_of("domain_code").alias("language"),
-        "page_name",
-        "view_count",
+    return classify_hourly_lines(lines).where(F.col("usable")).select(
+        "view_date", "view_hour", "domain_code", "language", "page_name", "view_count"
+    )
+
+
+def sum_usable_lines(classified: DataFrame, keys: list[str], out: str = "view_count") -> DataFrame:
+    """Sum the counts of usable lines per key; keys seen only on bad lines vanish.
+
+    Validity is applied inside the aggregate rather than as a filter before it:
+    Catalyst would copy the parsing expressions into such a filter, so every
+    line would be split twice. This way each line is parsed once, in one
+    generated projection, and feeds the partial aggregate directly.
+    """
+    usable = F.col("usable")
+    return (
+        classified.groupBy(*keys)
+        .agg(
+            F.sum(F.when(usable, F.col("view_count"))).alias(out),
+            F.count_if(usable).alias("_usable"),
+        )
+        .where(F.col("_usable") > 0)
+        .drop("_usable")
     )
 
 
 def rollup_hourly_lines(lines: DataFrame) -> DataFrame:
     """The daily table computed from hourly dump lines, one row per day,
     language and title."""
-    return rollup_daily(parse_hourly_lines(lines)).select(*DAILY_VIEWS.fieldNames())
+    rows = sum_usable_lines(classify_hourly_lines(lines), ["view_date", "language", "page_name"])
+    return rows.select(*DAILY_VIEWS.fieldNames())
 
 
 def hourly_language_views(lines: DataFrame) -> DataFrame:
     """Views per day, hour and language, before the daily roll-up drops the hour."""
-    return (
-        parse_hourly_lines(lines)
-        .groupBy("view_date", "view_hour", "language")
-        .agg(F.sum("view_count").alias("view_count"))
-    )
+    return sum_usable_lines(classify_hourly_lines(lines), ["view_date", "view_hour", "language"])
 
 
 def dump_line_audit(lines: DataFrame) -> DataFrame:
@@ -99,12 +115,16 @@ def write_daily_table(pv: DataFrame, path: str) -> None:
     """Write the daily table partitioned by ``view_date``, replacing only the days
     present in ``pv``.
 
-    Rows are clustered by language and title inside each day so Parquet
-    statistics let language and title filters skip row groups.
+    Rows are range-partitioned and sorted on day, language and title before the
+    write. Each task then holds one contiguous key range, so a day is written as
+    a few files rather than one per task, and each file's Parquet statistics
+    cover a narrow span of languages and titles for filters to skip on.
     """
+    keys = ["view_date", "language", "page_name"]
     (
         pv.select(*DAILY_VIEWS.fieldNames())
-        .sortWithinPartitions("view_date", "language", "page_name")
+        .repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("view_date")

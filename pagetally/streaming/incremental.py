@@ -25,7 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from pagetally.plans.ingest import parse_hourly_lines, read_daily_table, rollup_hourly_lines, write_daily_table
+from pagetally.plans.ingest import (
+    classify_hourly_lines,
+    read_daily_table,
+    rollup_hourly_lines,
+    sum_usable_lines,
+    write_daily_table,
+)
 from pagetally.schemas import DAILY_VIEWS
 
 # Files may land long after their hour; the file source forgets files older than
@@ -113,11 +119,8 @@ def streaming_language_counts(
     ``updates_path`` with dynamic partition overwrite, so a replayed batch
     replaces its own output. Read the current totals with ``read_language_counts``.
     """
-    counts = (
-        parse_hourly_lines(dump_file_stream(spark, landing_root, max_files_per_trigger))
-        .groupBy("view_date", "language")
-        .agg(F.sum("view_count").alias("view_count"))
-    )
+    lines = dump_file_stream(spark, landing_root, max_files_per_trigger)
+    counts = sum_usable_lines(classify_hourly_lines(lines), ["view_date", "language"])
 
     def write_updates(batch: DataFrame, batch_id: int) -> None:
         (
