@@ -11,7 +11,9 @@ from pagetally.plans import approx
 
 @pytest.fixture(scope="module")
 def pv(spark, sf001):
-    return jobs.daily_views(spark, sf001).cache()
+    cached = jobs.daily_views(spark, sf001).cache()
+    yield cached
+    cached.unpersist()
 
 
 def test_distinct_pages_within_five_percent(pv):
