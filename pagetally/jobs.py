@@ -442,6 +442,47 @@ SELECT view_date, language, page_name, view_count FROM (
 ) WHERE position <= 100 AND {_sql_contains("ou")}
 """
 
+def language_share(spark: SparkSession, root: str, days: Sequence = FIRST_WEEK) -> DataFrame:
+    """Each language's views and share of the day's views, per listed day."""
+    return reports.language_share(daily_views(spark, root), days)
+
+
+LANGUAGE_SHARE_SQL = f"""
+WITH per_language AS (
+  SELECT view_date, language, CAST(sum(view_count) AS BIGINT) AS total
+  FROM daily_views WHERE view_date IN ({_sql_days(FIRST_WEEK)})
+  GROUP BY view_date, language
+)
+SELECT view_date, language, total,
+       CAST(total AS DOUBLE) / CAST(sum(total) OVER (PARTITION BY view_date) AS DOUBLE) AS share
+FROM per_language
+"""
+
+
+def trending_pages(
+    spark: SparkSession, root: str, before=D(2024, 1, 6), after=D(2024, 1, 13), k: int = 20
+) -> DataFrame:
+    """The k titles whose views grew most between two days."""
+    return reports.trending_pages(daily_views(spark, root), before, after, k)
+
+
+TRENDING_PAGES_SQL = """
+WITH totals AS (
+  SELECT page_name,
+         CAST(coalesce(sum(view_count) FILTER (WHERE view_date = DATE '2024-01-06'), 0) AS BIGINT) AS before_views,
+         CAST(coalesce(sum(view_count) FILTER (WHERE view_date = DATE '2024-01-13'), 0) AS BIGINT) AS after_views
+  FROM daily_views
+  WHERE view_date IN (DATE '2024-01-06', DATE '2024-01-13')
+  GROUP BY page_name
+), ranked AS (
+  SELECT *, after_views - before_views AS growth,
+         row_number() OVER (ORDER BY after_views - before_views DESC, page_name ASC) AS rank
+  FROM totals
+)
+SELECT CAST(rank AS INT) AS rank, page_name, before_views, after_views, growth FROM ranked WHERE rank <= 20
+"""
+
+
 def tag_days(spark: SparkSession, root: str) -> DataFrame:
     """Every stored day with its table-name label and integer key."""
     return reports.tag_days(daily_views(spark, root))
@@ -756,7 +797,8 @@ TYPED_ROW = StructType(
 
 def append_typed_rows(spark: SparkSession, root: str, days: Sequence = FIRST_WEEK) -> DataFrame:
     """Append per-day, per-title records under a declared schema with timestamp,
-    floating-point, list and map fields, one day at a time, to a table."""
+    floating-point, list and map fields to a table: the first day, then the rest
+    as a second append. Returns the table read back."""
     pv = daily_views(spark, root)
     wanted = day_list(days)
     records = (
@@ -776,12 +818,9 @@ def append_typed_rows(spark: SparkSession, root: str, days: Sequence = FIRST_WEE
         )
     )
     path = fresh_dir(spark, "typed_rows")
-    out = None
-    for day in wanted:
-        out = results.append_typed_rows(
-            spark, records.where(F.col("view_date") == F.lit(day)).drop("view_date"), TYPED_ROW, path
-        )
-    return out
+    first = F.col("view_date") == F.lit(wanted[0])
+    results.append_typed_rows(spark, records.where(first).drop("view_date"), TYPED_ROW, path)
+    return results.append_typed_rows(spark, records.where(~first).drop("view_date"), TYPED_ROW, path)
 
 
 def export_delimited(spark: SparkSession, root: str) -> DataFrame:
@@ -839,6 +878,26 @@ FROM hourly_valid
 GROUP BY view_date, view_hour, language
 """
 
+def peak_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's busiest hour per language, straight from the hourly dumps."""
+    return ingest.peak_hours(hourly_lines(spark, root))
+
+
+PEAK_HOURS_SQL = f"""
+WITH {HOURLY_ROWS_SQL}, hourly AS (
+  SELECT view_date, view_hour, language, CAST(sum(view_count) AS BIGINT) AS view_count
+  FROM hourly_valid
+  GROUP BY view_date, view_hour, language
+), ranked AS (
+  SELECT *, CAST(sum(view_count) OVER (PARTITION BY view_date, language) AS BIGINT) AS day_total,
+         row_number() OVER (PARTITION BY view_date, language ORDER BY view_count DESC, view_hour ASC) AS r
+  FROM hourly
+)
+SELECT view_date, language, view_hour AS peak_hour, view_count AS peak_views, day_total
+FROM ranked WHERE r = 1
+"""
+
+
 def dump_line_audit(spark: SparkSession, root: str) -> DataFrame:
     return ingest.dump_line_audit(hourly_lines(spark, root))
 

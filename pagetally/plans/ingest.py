@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagetally.functions.parsing import (
@@ -97,6 +97,30 @@ def hourly_language_views(lines: DataFrame) -> DataFrame:
     return sum_usable_lines(classify_hourly_lines(lines), ["view_date", "view_hour", "language"])
 
 
+def peak_hours(lines: DataFrame) -> DataFrame:
+    """For each day and language, the hour with the most views (the earliest hour
+    on a tie), with its views and the day's total for that language.
+
+    The ranking is per day and language over at most 24 hourly sums, which a
+    ``row_number() = 1`` filter keeps to one row per group before the shuffle.
+    """
+    hourly = hourly_language_views(lines)
+    by_hour = Window.partitionBy("view_date", "language").orderBy(F.desc("view_count"), F.asc("view_hour"))
+    day = Window.partitionBy("view_date", "language")
+    return (
+        hourly.withColumn("day_total", F.sum("view_count").over(day))
+        .withColumn("_rank", F.row_number().over(by_hour))
+        .where(F.col("_rank") == 1)
+        .select(
+            "view_date",
+            "language",
+            F.col("view_hour").alias("peak_hour"),
+            F.col("view_count").alias("peak_views"),
+            "day_total",
+        )
+    )
+
+
 def dump_line_audit(lines: DataFrame) -> DataFrame:
     """Per hourly dump file: lines read, valid and dropped, and the views carried."""
     rows = classify_hourly_lines(lines)

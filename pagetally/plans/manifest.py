@@ -17,9 +17,10 @@ from pagetally.schemas import as_date
 # Target of every <a ... href="..."> tag in a listing page.
 ANCHOR_HREF = r'(?i)<a\s[^>]*?href="([^"]*)"'
 
-# Late files counted by comparing each with the whole listing are broadcast only
-# up to this many; beyond it the comparison is a shuffled range join.
-MAX_BROADCAST_LATE_FILES = 100_000
+# Late files are broadcast to be compared with the listing; their number is
+# counted first and must stay under this bound (a few percent of one row per
+# hourly file).
+MAX_BROADCAST_LATE_FILES = 1_000_000
 
 
 def held_dump_files(files: DataFrame) -> DataFrame:
@@ -98,10 +99,13 @@ def missing_hours(spark: SparkSession, files: DataFrame, first_day, last_day) ->
 def late_arrivals(files: DataFrame) -> DataFrame:
     """Held dumps that landed after a dump of a strictly later hour.
 
-    A file is late when the earliest landing time among files of later hours is
-    before its own; a window in hour order finds those. Only the late files are
-    then compared with the listing to count, for each, the later-hour files that
-    landed strictly before it.
+    A file is late when the earliest landing among files of later hours is
+    before its own. That earliest landing is found in two steps so no step
+    gathers the listing in one task: the earliest landing of the later hours of
+    the same day (a window per day), and of all later days (a running minimum
+    over one row per day). Only the late files are then compared with the
+    listing, as a broadcast range join, to count for each the later-hour files
+    that landed strictly before it.
     """
     used = (
         held_dump_files(files)
@@ -114,13 +118,29 @@ def late_arrivals(files: DataFrame) -> DataFrame:
             (F.unix_date("view_date").cast("bigint") * 24 + F.col("view_hour")).alias("slot"),
         )
     )
-    later = Window.orderBy(F.desc("slot")).rangeBetween(Window.unboundedPreceding, -1)
-    flagged = used.withColumn("_first_later", F.min("modified_at").over(later))
-    late = flagged.where(F.col("_first_later") < F.col("modified_at")).drop("_first_later")
+    later_same_day = (
+        Window.partitionBy("view_date")
+        .orderBy(F.desc("view_hour"))
+        .rangeBetween(Window.unboundedPreceding, -1)
+    )
+    per_day = used.groupBy("view_date").agg(F.min("modified_at").alias("_day_first"))
+    # one row per day: small however many files a day holds
+    later_days = Window.orderBy(F.desc("view_date")).rowsBetween(Window.unboundedPreceding, -1)
+    after_day = per_day.select("view_date", F.min("_day_first").over(later_days).alias("_after_day"))
+    flagged = used.withColumn("_same_day", F.min("modified_at").over(later_same_day)).join(
+        F.broadcast(after_day), "view_date"
+    )
+    first_later = F.least("_same_day", "_after_day")
+    late = flagged.where(first_later < F.col("modified_at")).select(
+        "path", "view_date", "view_hour", "modified_at", "slot"
+    )
     n_late = late.count()
-    late_side = F.broadcast(late) if n_late <= MAX_BROADCAST_LATE_FILES else late
+    if n_late > MAX_BROADCAST_LATE_FILES:
+        raise ValueError(
+            f"{n_late} late files exceed the broadcast bound of {MAX_BROADCAST_LATE_FILES}"
+        )
     other = used.select(F.col("slot").alias("_slot"), F.col("modified_at").alias("_mod"))
-    pairs = late_side.join(
+    pairs = F.broadcast(late).join(
         other, (F.col("_slot") > F.col("slot")) & (F.col("_mod") < F.col("modified_at")), "inner"
     )
     return pairs.groupBy("path", "view_date", "view_hour", "modified_at").agg(

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetally.functions.days import days_frame, tag_day
@@ -166,3 +166,38 @@ def capped_keyword_scan(pv: DataFrame, day, text: str, n: int = 10000) -> DataFr
 def tag_days(pv: DataFrame) -> DataFrame:
     """Each distinct day with its ``tYYYYMMDD`` label and integer ``YYYYMMDD`` key."""
     return tag_day(pv.select("view_date").distinct())
+
+
+def language_share(pv: DataFrame, days: Iterable) -> DataFrame:
+    """Per listed day, each language's views and its share of that day's views.
+
+    The day totals come from a window over the per-language sums, partitioned by
+    day, so it sees one row per language and day.
+    """
+    per_language = (
+        pv.where(F.col("view_date").isin(day_list(days)))
+        .groupBy("view_date", "language")
+        .agg(F.sum("view_count").alias("total"))
+    )
+    day_total = F.sum("total").over(Window.partitionBy("view_date"))
+    return per_language.withColumn("share", F.col("total").cast("double") / day_total.cast("double"))
+
+
+def trending_pages(pv: DataFrame, before, after, k: int = 20) -> DataFrame:
+    """The k titles whose views grew most from one day to another, across
+    languages; a title missing on a day counts zero views there. Ties are
+    broken by title."""
+    first, second = day_list([before])[0], day_list([after])[0]
+    rows = pv.where(F.col("view_date").isin(list({first, second})))
+    totals = rows.groupBy("page_name").agg(
+        F.coalesce(F.sum(F.when(F.col("view_date") == F.lit(first), F.col("view_count"))), F.lit(0)).alias(
+            "before_views"
+        ),
+        F.coalesce(F.sum(F.when(F.col("view_date") == F.lit(second), F.col("view_count"))), F.lit(0)).alias(
+            "after_views"
+        ),
+    )
+    growth = totals.withColumn("growth", F.col("after_views") - F.col("before_views"))
+    return top_k(growth, [F.desc("growth"), F.asc("page_name")], k).select(
+        "rank", "page_name", "before_views", "after_views", "growth"
+    )
