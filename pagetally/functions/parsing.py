@@ -81,9 +81,15 @@ def whitespace_fields(line: Column | str, limit: int = 4) -> Column:
     """Split a dump line on runs of spaces and tabs, ignoring leading and trailing ones.
 
     ``limit`` keeps the split cheap: only the first three fields matter and the
-    rest of the line stays in the last element.
+    rest of the line stays in the last element. Nearly every line is separated
+    by single spaces, so those take a plain one-character split; only lines
+    with a tab or a doubled, leading or trailing space go through the regular
+    expression.
     """
-    return F.split(F.btrim(_col(line), F.lit(" \t")), r"[ \t]+", limit)
+    line = _col(line)
+    plain = ~(line.contains("\t") | line.contains("  ") | line.startswith(" ") | line.endswith(" "))
+    general = F.split(F.btrim(line, F.lit(" \t")), r"[ \t]+", limit)
+    return F.when(plain, F.split(line, " ", limit)).otherwise(general)
 
 
 def space_fields(line: Column | str) -> Column:
