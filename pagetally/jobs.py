@@ -12,8 +12,9 @@ Every parameter has a default describing a standard workload over those tables
 (a week of language totals, a day's top pages, and so on); pass other values
 to run the same job for other days, words or titles. Jobs that write tables,
 reports or files put them in a fresh folder under the session's shared folder
-(``spark.checkpoint.dir``) and return what was written, read back, or the
-report's rows.
+(``spark.checkpoint.dir``) and return what was written, read back (a CSV report
+is read back from its file, which also proves the round trip), or the report's
+rows.
 """
 
 from __future__ import annotations
@@ -186,13 +187,13 @@ def language_totals(
     """Views per language over the days, exported as a CSV report sorted by total."""
     wanted = day_list(days)
     result = reports.language_totals(daily_views(spark, root), wanted, presence)
-    file_sinks.export_report_csv(
+    path = file_sinks.export_report_csv(
         result,
         fresh_dir(spark, "reports"),
         file_sinks.report_name("language_totals", wanted),
         [F.desc("total"), F.asc("language")],
     )
-    return result
+    return file_sinks.read_report_csv(spark, path, "language string, total bigint")
 
 
 LANGUAGE_TOTALS_SQL = f"""
@@ -213,13 +214,13 @@ def prefix_page_totals(
     """Views per title starting with a prefix, exported as a sorted CSV report."""
     wanted = day_list(days)
     result = reports.prefix_page_totals(daily_views(spark, root), wanted, prefix, presence)
-    file_sinks.export_report_csv(
+    path = file_sinks.export_report_csv(
         result,
         fresh_dir(spark, "reports"),
         file_sinks.report_name("prefix_page_totals", wanted, prefix),
         [F.desc("total"), F.asc("page_name")],
     )
-    return result
+    return file_sinks.read_report_csv(spark, path, "page_name string, total bigint")
 
 
 PREFIX_PAGE_TOTALS_SQL = f"""
@@ -287,13 +288,14 @@ def keyword_series(
     """Per requested day, the views of titles matching a keyword; CSV ``date,count``."""
     wanted = day_list(days)
     result = reports.keyword_series(daily_views(spark, root), wanted, keyword, literal)
-    file_sinks.export_report_csv(
+    path = file_sinks.export_report_csv(
         result.select(F.col("view_date").alias("date"), F.col("total").alias("count")),
         fresh_dir(spark, "reports"),
         file_sinks.report_name("keyword_series", wanted, keyword),
         [F.asc("date")],
     )
-    return result
+    report = file_sinks.read_report_csv(spark, path, "date date, count bigint")
+    return report.select(F.col("date").alias("view_date"), F.col("count").alias("total"))
 
 
 KEYWORD_SERIES_SQL = f"""
@@ -921,13 +923,13 @@ def dump_to_language_report(
     result = ingest.dump_language_totals(
         spark, hourly_lines(spark, root), fresh_dir(spark, "daily_table"), wanted, presence
     )
-    file_sinks.export_report_csv(
+    path = file_sinks.export_report_csv(
         result,
         fresh_dir(spark, "reports"),
         file_sinks.report_name("language_totals", wanted),
         [F.desc("total"), F.asc("language")],
     )
-    return result
+    return file_sinks.read_report_csv(spark, path, "language string, total bigint")
 
 
 DUMP_TO_LANGUAGE_REPORT_SQL = f"""
