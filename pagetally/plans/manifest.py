@@ -185,5 +185,5 @@ def fetch_manifest(
         name_hour("href").alias("view_hour"),
     )
     held = files.select(base_name("path").alias("file_name"))
-    pending = anti_join_pending_files(wanted, held).dropDuplicates(["link"])
-    return pending.select("link", "file_name", "view_date", "view_hour")
+    # every column follows from the link, so whole-row distinct is one hash aggregate
+    return anti_join_pending_files(wanted.distinct(), held).select("link", "file_name", "view_date", "view_hour")

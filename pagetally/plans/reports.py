@@ -71,8 +71,8 @@ def keyword_series(pv: DataFrame, days: Iterable, keyword: str, literal: bool =
 
     With ``literal=False`` a title matches ``LIKE '%keyword%'``; with
     ``literal=True`` it must contain the keyword as a plain substring. A day
-    with no match still gets a row, with a NULL total. The requested days are a
-    DataFrame the size of the list, so joining them is a broadcast.
+    with no match still gets a row, with a NULL total. Both sides of the final
+    join hold at most one row per requested day, so it is a small broadcast.
     """
     wanted = day_list(days)
     if literal:
@@ -85,7 +85,7 @@ def keyword_series(pv: DataFrame, days: Iterable, keyword: str, literal: bool =
         .groupBy("view_date")
         .agg(F.sum("view_count").alias("total"))
     )
-    requested = F.broadcast(days_frame(pv.sparkSession, wanted))
+    requested = days_frame(pv.sparkSession, wanted)
     return requested.join(sums, "view_date", "left").select("view_date", "total")
 
 
