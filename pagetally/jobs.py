@@ -771,12 +771,15 @@ def expiring_results(
     now: dt.datetime = EXPIRY_NOW,
     as_of: dt.datetime = EXPIRY_NOW + dt.timedelta(minutes=30),
 ) -> DataFrame:
-    """Save a keyword leaderboard as rows that expire an hour after ``now`` and
-    read back what is live at ``as_of``."""
+    """Save a keyword leaderboard as rows that expire an hour after ``now``, run
+    the retention job at ``as_of`` and read back what is live then."""
     board = reports.keyword_leaderboard(daily_views(spark, root), days, text)
     path = fresh_dir(spark, "expiring_results")
     results.write_with_ttl(board, path, now)
-    return results.read_live(spark, path, as_of).select("page_name", "total", "expires_at")
+    kept = results.purge_expired(spark, path, as_of, fresh_dir(spark, "expiring_results"))
+    return kept.where(F.col("expires_at") > F.lit(as_of).cast("timestamp")).select(
+        "page_name", "total", "expires_at"
+    )
 
 
 EXPIRING_RESULTS_SQL = f"""
