@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pagetally.functions.parsing import base_name, daily_file_day, parse_count, space_fields
 from pagetally.operators.merge import last_write_wins, upsert_by_key
 from pagetally.schemas import DAILY_VIEWS, LEDGER, QUARANTINE
+from pagetally.session import path_exists
 
 FIELD_COUNT = "field_count"
 BAD_COUNT = "bad_count"
@@ -164,13 +165,11 @@ def daily_file_paths(lines: DataFrame) -> list[str]:
 
 
 def finished_files(spark: SparkSession, ledger_path: str) -> set[str]:
-    """Paths the ledger records as done; empty before the first run."""
-    try:
-        return {r[0] for r in read_ledger(spark, ledger_path).select("path").collect()}
-    except Exception as err:  # a missing ledger folder means nothing is done yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return set()
-        raise
+    """Paths the ledger records as done (one short string per file); empty
+    before the first run."""
+    if not path_exists(spark, ledger_path):
+        return set()
+    return {r[0] for r in read_ledger(spark, ledger_path).select("path").collect()}
 
 
 def resume_daily_load(
