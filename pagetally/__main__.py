@@ -11,6 +11,7 @@ with it the result is written there as Parquet.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 
@@ -32,6 +33,10 @@ def _job_names() -> list[str]:
 
 
 def _value(text: str, default):
+    if isinstance(default, dt.datetime):
+        return dt.datetime.fromisoformat(text)
+    if isinstance(default, dt.date):
+        return dt.date.fromisoformat(text)
     if isinstance(default, bool):
         return text.lower() in ("1", "true", "yes")
     if isinstance(default, int):

@@ -485,6 +485,25 @@ SELECT CAST(rank AS INT) AS rank, page_name, before_views, after_views, growth F
 """
 
 
+def weekday_profile(
+    spark: SparkSession, root: str, days: Sequence = day_range(D(2024, 1, 1), D(2024, 2, 25))
+) -> DataFrame:
+    """Average daily views per language for each day of the week over eight weeks."""
+    return reports.weekday_profile(daily_views(spark, root), days)
+
+
+WEEKDAY_PROFILE_SQL = f"""
+WITH per_day AS (
+  SELECT view_date, language, sum(view_count) AS total
+  FROM daily_views WHERE view_date IN ({_sql_days(day_range(D(2024, 1, 1), D(2024, 2, 25)))})
+  GROUP BY view_date, language
+)
+SELECT CAST(dayofweek(view_date) + 1 AS INT) AS weekday, language, count(*) AS n_days,
+       CAST(avg(total) AS DOUBLE) AS avg_total
+FROM per_day GROUP BY 1, 2
+"""
+
+
 def tag_days(spark: SparkSession, root: str) -> DataFrame:
     """Every stored day with its table-name label and integer key."""
     return reports.tag_days(daily_views(spark, root))

@@ -201,3 +201,16 @@ def trending_pages(pv: DataFrame, before, after, k: int = 20) -> DataFrame:
     return top_k(growth, [F.desc("growth"), F.asc("page_name")], k).select(
         "rank", "page_name", "before_views", "after_views", "growth"
     )
+
+
+def weekday_profile(pv: DataFrame, days: Iterable) -> DataFrame:
+    """Per language and day of the week (1 = Sunday ... 7 = Saturday), the number
+    of listed days seen and the average of those days' total views."""
+    per_day = (
+        pv.where(F.col("view_date").isin(day_list(days)))
+        .groupBy("view_date", "language")
+        .agg(F.sum("view_count").alias("total"))
+    )
+    return per_day.groupBy(F.dayofweek("view_date").alias("weekday"), "language").agg(
+        F.count(F.lit(1)).alias("n_days"), F.avg("total").alias("avg_total")
+    )
