@@ -159,22 +159,27 @@ def _nest_sql(days: Sequence, text: str) -> str:
 
 
 def daily_views(spark: SparkSession, root: str) -> DataFrame:
+    """The stored daily table."""
     return read_table(spark, root, "daily_views", DAILY_VIEWS)
 
 
 def hourly_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of the hourly dump files, as (path, line)."""
     return read_table(spark, root, "hourly_lines", LINES)
 
 
 def daily_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of the daily aggregate files, as (path, line)."""
     return read_table(spark, root, "daily_lines", LINES)
 
 
 def dump_files(spark: SparkSession, root: str) -> DataFrame:
+    """The listing of held dump files."""
     return read_table(spark, root, "dump_files", DUMP_FILES)
 
 
 def index_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The dump site's monthly listing pages."""
     return read_table(spark, root, "index_pages")
 
 
@@ -204,6 +209,7 @@ GROUP BY language
 HAVING count(DISTINCT view_date) = {len(WEEK)}
 """
 
+
 def prefix_page_totals(
     spark: SparkSession,
     root: str,
@@ -231,6 +237,7 @@ GROUP BY page_name
 HAVING count(DISTINCT view_date) = 2
 """
 
+
 def top_pages(spark: SparkSession, root: str, day=REPORT_DAY, k: int = 50) -> DataFrame:
     """A day's k most viewed rows, exported as a CSV report in rank order."""
     result = reports.top_pages(daily_views(spark, root), day, k)
@@ -247,6 +254,7 @@ SELECT CAST(rank AS INT) AS rank, page_name, language, view_count FROM (
 ) WHERE rank <= 50
 """
 
+
 def top_pages_in_language(
     spark: SparkSession, root: str, day=REPORT_DAY, language: str = "en", k: int = 50
 ) -> DataFrame:
@@ -264,6 +272,7 @@ SELECT CAST(rank AS INT) AS rank, page_name, language, view_count FROM (
 ) WHERE rank <= 50
 """
 
+
 def top_pages_per_language(spark: SparkSession, root: str, day=REPORT_DAY, k: int = 50) -> DataFrame:
     """A day's k most viewed rows within every language."""
     return reports.top_pages_per_language(daily_views(spark, root), day, k)
@@ -278,6 +287,7 @@ SELECT language, CAST(rank AS INT) AS rank, page_name, view_count FROM (
 ) WHERE rank <= 50
 """
 
+
 def keyword_series(
     spark: SparkSession,
     root: str,
@@ -310,6 +320,7 @@ WITH requested AS (
 SELECT r.view_date, s.total FROM requested r LEFT JOIN sums s ON s.view_date = r.view_date
 """
 
+
 def page_rows_by_day(
     spark: SparkSession,
     root: str,
@@ -337,6 +348,7 @@ WHERE view_date IN ({_sql_days([D(2024, 1, 1), D(2024, 1, 2), D(2024, 1, 3)])})
   AND page_name LIKE 'Special:%' ESCAPE '\\'
 """
 
+
 def page_total(
     spark: SparkSession,
     root: str,
@@ -356,6 +368,7 @@ GROUP BY page_name
 HAVING count(DISTINCT view_date) = 3
 """
 
+
 def keyword_leaderboard(
     spark: SparkSession, root: str, days: Sequence = FIRST_WEEK, text: str = "ou"
 ) -> DataFrame:
@@ -370,6 +383,7 @@ WHERE view_date IN ({_sql_days(FIRST_WEEK)}) AND {_sql_contains("ou")}
 GROUP BY page_name
 """
 
+
 def keyword_pages(
     spark: SparkSession,
     root: str,
@@ -390,6 +404,7 @@ WHERE view_date IN ({_sql_days(FIRST_WEEK)}) AND {_sql_contains("File:")}
 GROUP BY view_date, page_name
 """
 
+
 def keyword_common_pages(
     spark: SparkSession,
     root: str,
@@ -409,6 +424,7 @@ GROUP BY page_name
 HAVING count(DISTINCT view_date) = 3
 """
 
+
 def union_days_by_title(
     spark: SparkSession,
     root: str,
@@ -428,6 +444,7 @@ FROM daily_views
 WHERE view_date IN ({_sql_days([D(2024, 1, 1), D(2024, 1, 2), D(2024, 1, 3)])}) AND {_sql_contains("Talk:")}
 """
 
+
 def capped_keyword_scan(
     spark: SparkSession, root: str, day=D(2024, 1, 15), text: str = "ou", n: int = 100
 ) -> DataFrame:
@@ -444,6 +461,7 @@ SELECT view_date, language, page_name, view_count FROM (
 ) WHERE position <= 100 AND {_sql_contains("ou")}
 """
 
+
 def language_share(spark: SparkSession, root: str, days: Sequence = FIRST_WEEK) -> DataFrame:
     """Each language's views and share of the day's views, per listed day."""
     return reports.language_share(daily_views(spark, root), days)
@@ -519,6 +537,7 @@ FROM daily_views
 
 
 def views_by_language(spark: SparkSession, root: str, day=D(2024, 1, 15)) -> DataFrame:
+    """One day's total views per language, most viewed first."""
     return aggregates.views_by_language(daily_views(spark, root), day)
 
 
@@ -528,7 +547,9 @@ FROM daily_views WHERE view_date = DATE '2024-01-15'
 GROUP BY language
 """
 
+
 def views_by_page(spark: SparkSession, root: str, days: Sequence = FEBRUARY_WEEK) -> DataFrame:
+    """Views per title over the days, summed across languages."""
     return aggregates.views_by_page(daily_views(spark, root), days)
 
 
@@ -538,9 +559,11 @@ FROM daily_views WHERE view_date IN ({_sql_days(FEBRUARY_WEEK)})
 GROUP BY page_name
 """
 
+
 def total_views_matching(
     spark: SparkSession, root: str, days: Sequence = FEBRUARY_WEEK, pattern: str = "Special:%"
 ) -> DataFrame:
+    """One total: the views of all titles fitting a LIKE pattern over the days."""
     return aggregates.total_views_matching(daily_views(spark, root), days, pattern)
 
 
@@ -550,9 +573,11 @@ FROM daily_views
 WHERE view_date IN ({_sql_days(FEBRUARY_WEEK)}) AND page_name LIKE 'Special:%' ESCAPE '\\'
 """
 
+
 def count_matching_rows(
     spark: SparkSession, root: str, days: Sequence = FEBRUARY_WEEK, text: str = "Talk:"
 ) -> DataFrame:
+    """Stored rows per language whose title contains a word, over the days."""
     return aggregates.count_matching_rows(daily_views(spark, root), days, text)
 
 
@@ -563,9 +588,11 @@ WHERE view_date IN ({_sql_days(FEBRUARY_WEEK)}) AND {_sql_contains("Talk:")}
 GROUP BY language
 """
 
+
 def count_matching_pages(
     spark: SparkSession, root: str, day=D(2024, 1, 15), language: str = "en", text: str = "ou"
 ) -> DataFrame:
+    """Distinct titles of one day and language that contain a word."""
     return aggregates.count_matching_pages(daily_views(spark, root), day, language, text)
 
 
@@ -575,6 +602,7 @@ FROM daily_views
 WHERE view_date = DATE '2024-01-15' AND language = 'en' AND {_sql_contains("ou")}
 """
 
+
 def views_for_page_list(
     spark: SparkSession, root: str, days: Sequence = FEBRUARY_WEEK, pages: Sequence[str] = SAMPLE_TITLES
 ) -> DataFrame:
@@ -591,7 +619,9 @@ WHERE view_date IN ({_sql_days(FEBRUARY_WEEK)})
 GROUP BY page_name
 """
 
+
 def rows_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Stored rows per day, as a sanity check of the daily table."""
     return aggregates.rows_per_day(daily_views(spark, root))
 
 
@@ -599,9 +629,11 @@ ROWS_PER_DAY_SQL = """
 SELECT view_date, count(*) AS n_rows FROM daily_views GROUP BY view_date
 """
 
+
 def language_daily_series(
     spark: SparkSession, root: str, days: Sequence = day_range(D(2024, 1, 1), D(2024, 1, 14))
 ) -> DataFrame:
+    """Each language's total views per day over the days."""
     return aggregates.language_daily_series(daily_views(spark, root), days)
 
 
@@ -612,7 +644,9 @@ WHERE view_date IN ({_sql_days(day_range(D(2024, 1, 1), D(2024, 1, 14)))})
 GROUP BY view_date, language
 """
 
+
 def title_language_spread(spark: SparkSession, root: str, days: Sequence = FIRST_WEEK) -> DataFrame:
+    """Titles stored under two or more languages on the same day."""
     return aggregates.title_language_spread(daily_views(spark, root), days)
 
 
@@ -625,17 +659,21 @@ GROUP BY view_date, page_name
 HAVING count(DISTINCT language) >= 2
 """
 
+
 def approx_distinct_pages(spark: SparkSession, root: str, days: Sequence = JANUARY) -> DataFrame:
+    """Estimated distinct titles per language over the days."""
     return approx.approx_distinct_pages(daily_views(spark, root), days)
 
 
 def approx_top_pages(
     spark: SparkSession, root: str, days: Sequence = JANUARY, share: float = 0.001
 ) -> DataFrame:
+    """Titles carrying at least a share of all views over the days."""
     return approx.approx_top_pages(daily_views(spark, root), days, share)
 
 
 def approx_view_quantiles(spark: SparkSession, root: str, days: Sequence = JANUARY) -> DataFrame:
+    """Estimated median, 90th and 99th percentile of daily counts per language."""
     return approx.approx_view_quantiles(daily_views(spark, root), days)
 
 
@@ -645,6 +683,7 @@ def approx_view_quantiles(spark: SparkSession, root: str, days: Sequence = JANUA
 def compare_two_days(
     spark: SparkSession, root: str, left_day=D(2024, 1, 6), right_day=D(2024, 1, 13)
 ) -> DataFrame:
+    """Titles seen on both days with each day's views side by side."""
     return joins.compare_two_days(daily_views(spark, root), left_day, right_day)
 
 
@@ -659,9 +698,11 @@ HAVING count(*) FILTER (WHERE view_date = DATE '2024-01-06') > 0
    AND count(*) FILTER (WHERE view_date = DATE '2024-01-13') > 0
 """
 
+
 def page_days_wide(
     spark: SparkSession, root: str, days: Sequence = day_range(D(2024, 1, 1), D(2024, 1, 5))
 ) -> DataFrame:
+    """Titles seen on every listed day, with one column of views per day."""
     return joins.page_days_wide(daily_views(spark, root), days)
 
 
@@ -675,14 +716,17 @@ GROUP BY page_name
 HAVING count(DISTINCT view_date) = 5
 """
 
+
 def nest_entries_by_day(
     spark: SparkSession, root: str, days: Sequence = FIRST_WEEK, text: str = "Portal:"
 ) -> DataFrame:
+    """Each day's rows whose title contains a word, packed into one list."""
     return nested.nest_entries_by_day(daily_views(spark, root), days, text)
 
 
 NEST_ENTRIES_BY_DAY_SQL = _nest_sql(FIRST_WEEK, "Portal:")
 
+
 def append_day_entries(
     spark: SparkSession,
     root: str,
@@ -690,6 +734,7 @@ def append_day_entries(
     text_a: str = "Portal:",
     text_b: str = "Template:",
 ) -> DataFrame:
+    """Two nested tables of the same days, the second's lists appended to the first's."""
     pv = daily_views(spark, root)
     return nested.append_entries(
         nested.nest_entries_by_day(pv, days, text_a), nested.nest_entries_by_day(pv, days, text_b)
@@ -705,9 +750,11 @@ SELECT coalesce(a.view_date, b.view_date) AS view_date,
 FROM a FULL OUTER JOIN b ON a.view_date = b.view_date
 """
 
+
 def days_mentioning_page(
     spark: SparkSession, root: str, days: Sequence = JANUARY, text: str = "Main", page: str = "Main_Page"
 ) -> DataFrame:
+    """Nested days whose list holds an entry with exactly the given title."""
     pv = daily_views(spark, root)
     return nested.days_mentioning_page(nested.nest_entries_by_day(pv, days, text), page)
 
@@ -722,6 +769,7 @@ WHERE view_date IN (
 )
 """
 
+
 def map_value_search(spark: SparkSession, root: str, value: str = "Main_Page") -> DataFrame:
     """Stored rows as records with a ``properties`` map (language, title, day
     label), keeping those whose map holds ``value`` under any key."""
@@ -891,7 +939,9 @@ FROM hourly_valid
 GROUP BY view_date, language, page_name
 """
 
+
 def hourly_language_views(spark: SparkSession, root: str) -> DataFrame:
+    """Views per day, hour and language straight from the hourly dumps."""
     return ingest.hourly_language_views(hourly_lines(spark, root))
 
 
@@ -902,6 +952,7 @@ FROM hourly_valid
 GROUP BY view_date, view_hour, language
 """
 
+
 def peak_hours(spark: SparkSession, root: str) -> DataFrame:
     """Each day's busiest hour per language, straight from the hourly dumps."""
     return ingest.peak_hours(hourly_lines(spark, root))
@@ -923,6 +974,7 @@ FROM ranked WHERE r = 1
 
 
 def dump_line_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per hourly dump file: lines read, valid and dropped, and views carried."""
     return ingest.dump_line_audit(hourly_lines(spark, root))
 
 
@@ -937,6 +989,7 @@ FROM hourly_parsed
 GROUP BY path
 """
 
+
 def dump_to_language_report(
     spark: SparkSession, root: str, days: Sequence = DUMP_WEEK, presence: str = "all"
 ) -> DataFrame:
@@ -963,7 +1016,9 @@ GROUP BY language
 HAVING count(DISTINCT view_date) = {len(DUMP_WEEK)}
 """
 
+
 def load_daily_files(spark: SparkSession, root: str) -> DataFrame:
+    """Load the daily files into a new table, quarantining bad lines and recording a ledger."""
     base = fresh_dir(spark, "daily_load")
     return daily_load.load_daily_files(
         spark, daily_lines(spark, root), f"{base}/table", f"{base}/quarantine", f"{base}/ledger"
@@ -975,7 +1030,9 @@ WITH {DAILY_LINES_SQL}
 SELECT view_date, language, page_name, view_count FROM daily_checked WHERE reason IS NULL
 """
 
+
 def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every daily-file line that cannot be loaded, with its file and reason."""
     return daily_load.quarantine_bad_rows(daily_lines(spark, root))
 
 
@@ -984,7 +1041,9 @@ WITH {DAILY_LINES_SQL}
 SELECT path, line, reason FROM daily_checked WHERE reason IS NOT NULL
 """
 
+
 def load_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Per daily file: lines loaded and rejected, and whether it succeeded."""
     return daily_load.load_ledger(daily_lines(spark, root))
 
 
@@ -997,6 +1056,7 @@ FROM daily_checked
 GROUP BY path
 """
 
+
 def resume_daily_load(spark: SparkSession, root: str, files_per_run: int = 4) -> DataFrame:
     """Load the daily files a few at a time, as runs that resume from the ledger."""
     base = fresh_dir(spark, "daily_load")
@@ -1032,6 +1092,7 @@ UNION ALL
 SELECT * FROM updates
 """
 
+
 def title_keyed_load(spark: SparkSession, root: str) -> DataFrame:
     """The daily files loaded as a title-keyed store would keep them."""
     rows = daily_load.title_keyed_rows(daily_lines(spark, root))
@@ -1044,6 +1105,7 @@ def title_keyed_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dump_file_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Each held hourly dump's day and hour, read from its name."""
     return manifest.dump_file_calendar(dump_files(spark, root))
 
 
@@ -1061,7 +1123,9 @@ SELECT path, file_name, view_date, view_hour FROM parsed
 WHERE view_date IS NOT NULL AND view_hour <= 23
 """
 
+
 def files_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Held hourly dump names grouped by the day in their names."""
     return manifest.files_per_day(dump_files(spark, root))
 
 
@@ -1073,7 +1137,9 @@ WHERE view_date IS NOT NULL
 GROUP BY view_date
 """
 
+
 def hour_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each day with held dumps has all 24 hours."""
     return manifest.hour_completeness(dump_files(spark, root))
 
 
@@ -1085,9 +1151,11 @@ WHERE view_date IS NOT NULL AND view_hour IS NOT NULL
 GROUP BY view_date
 """
 
+
 def missing_hours(
     spark: SparkSession, root: str, first_day=D(2024, 3, 1), last_day=D(2024, 3, 16)
 ) -> DataFrame:
+    """Every hour of a date range with no held dump."""
     return manifest.missing_hours(spark, dump_files(spark, root), first_day, last_day)
 
 
@@ -1101,7 +1169,9 @@ EXCEPT
 SELECT view_date, view_hour FROM held_dumps
 """
 
+
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Held dumps that landed after dumps of later hours."""
     return manifest.late_arrivals(dump_files(spark, root))
 
 
@@ -1117,7 +1187,9 @@ FROM used f JOIN used g
 GROUP BY f.path, f.view_date, f.view_hour, f.modified_at
 """
 
+
 def dump_links(spark: SparkSession, root: str, suffix: str = ".gz") -> DataFrame:
+    """Links of the listing pages ending in a suffix, made absolute."""
     return manifest.extract_dump_links(index_pages(spark, root), suffix)
 
 
@@ -1127,6 +1199,7 @@ SELECT url, url || '/' || href AS link FROM (
 ) WHERE suffix(href, '.gz')
 """
 
+
 def fetch_manifest(
     spark: SparkSession,
     root: str,
@@ -1134,6 +1207,7 @@ def fetch_manifest(
     end=D(2024, 3, 16),
     newest_first: bool = True,
 ) -> DataFrame:
+    """Hourly dumps listed for the months of a date range and not yet held."""
     return manifest.fetch_manifest(
         spark, index_pages(spark, root), dump_files(spark, root), start, end, newest_first, LISTING_BASE
     )
@@ -1162,6 +1236,7 @@ SELECT link, file_name, view_date, view_hour FROM wanted
 WHERE file_name NOT IN (SELECT regexp_extract(path, '[^/]*$') FROM dump_files)
 """
 
+
 def _export_ranked(spark: SparkSession, ranked: DataFrame, name: str) -> str:
     """A top-k report as CSV ``page_name,language,view_count`` in rank order."""
     return file_sinks.export_report_csv(
