@@ -71,3 +71,17 @@ def test_running_language_counts_resume_without_double_counting(spark, tmp_path)
     assert second[(D1, "fr")] == 6
     assert second[(dt.date(2024, 1, 3), "en")] == 9
     assert second[(D1, "co")] == 8
+
+
+def test_any_arrival_order_gives_the_batch_table(spark, tmp_path):
+    names = [n for n in HOURLY_FILES if n.startswith("pageviews-") and n.endswith(".gz")]
+    landing, base = str(tmp_path / "landing"), str(tmp_path / "out")
+    os.makedirs(landing)
+    for name in reversed(sorted(names)):
+        _land(landing, name)
+        q = incremental.incremental_rollup(spark, landing, f"{base}/table", f"{base}/staging", f"{base}/checkpoint")
+        q.awaitTermination()
+        assert q.exception() is None
+    table = incremental.read_incremental_table(spark, f"{base}/table")
+    batch = ingest.rollup_hourly_lines(read_hourly_dumps(spark, landing))
+    assert sorted(tuple(r) for r in table.collect()) == sorted(tuple(r) for r in batch.collect())
