@@ -18,7 +18,7 @@ HOURLY_DUMP_NAME = r"^pageviews-([0-9]{8})-([0-9]{6})\.gz$"
 # Daily aggregate names: 'aggregateviews-YYYYMMDD', optionally '.gz'.
 DAILY_FILE_NAME = r"^aggregateviews-([0-9]{8})(\.gz)?$"
 # Daily files written by this library sit in a 'view_date=YYYY-MM-DD' folder.
-DAILY_FOLDER = r"/view_date=([0-9]{4})-([0-9]{2})-([0-9]{2})/[^/]*$"
+DAILY_FOLDER = r"/view_date=([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]*$"
 
 
 def base_name(path: Column | str) -> Column:
@@ -64,16 +64,19 @@ def name_hour(name: Column | str) -> Column:
 def daily_file_day(path: Column | str) -> Column:
     """The day of a daily file: from an ``aggregateviews-YYYYMMDD[.gz]`` name, or
     from the ``view_date=YYYY-MM-DD`` folder of a file this library exported.
-    NULL for any other file."""
+    NULL for any other file.
+
+    The name is matched once; the date is cut at its fixed place, and the folder
+    form is tried only for paths that hold a ``view_date=`` folder.
+    """
     path = _col(path)
     name = base_name(path)
-    by_name = F.when(name.rlike(DAILY_FILE_NAME), parse_yyyymmdd(F.regexp_extract(name, DAILY_FILE_NAME, 1)))
-    folder = F.concat(
-        F.regexp_extract(path, DAILY_FOLDER, 1),
-        F.regexp_extract(path, DAILY_FOLDER, 2),
-        F.regexp_extract(path, DAILY_FOLDER, 3),
+    by_name = F.when(name.rlike(DAILY_FILE_NAME), parse_yyyymmdd(name.substr(16, 8)))
+    folder = F.regexp_extract(path, DAILY_FOLDER, 1)
+    by_folder = F.when(
+        path.contains("/view_date=") & (folder != ""),
+        F.try_to_timestamp(folder, F.lit("yyyy-MM-dd")).cast("date"),
     )
-    by_folder = F.when(path.rlike(DAILY_FOLDER), parse_yyyymmdd(folder))
     return F.coalesce(by_name, by_folder)
 
 
