@@ -5,7 +5,7 @@
 
 Parameters are given as ``--name value``; lists are comma-separated and
 ``true``/``false`` are booleans. Without ``--out`` the first rows are shown;
-with it the result is written there as Parquet.
+with it the result is written there as Parquet (the path must not exist yet).
 """
 
 from __future__ import annotations
@@ -71,7 +71,7 @@ def main(argv: list[str] | None = None) -> int:
     try:
         result = fn(spark, args.root, **kwargs)
         if args.out:
-            result.write.mode("overwrite").parquet(args.out)
+            result.write.mode("errorifexists").parquet(args.out)
         else:
             result.show(50, truncate=False)
     finally:

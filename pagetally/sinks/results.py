@@ -18,11 +18,12 @@ RESULT_TTL = dt.timedelta(hours=1)
 
 
 def replace_result_table(df: DataFrame, name: str, location: str) -> DataFrame:
-    """Drop the named table, recreate it with ``df``'s rows at ``location`` and
-    return it read back by name."""
+    """Drop the named table, recreate it with ``df``'s rows at a new ``location``
+    and return it read back by name. Dropping the table forgets it; the files of
+    earlier results stay where they were written."""
     spark = df.sparkSession
     spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
-    df.write.mode("overwrite").option("path", location).format("parquet").saveAsTable(name)
+    df.write.mode("errorifexists").option("path", location).format("parquet").saveAsTable(name)
     return spark.table(name)
 
 
@@ -43,7 +44,7 @@ def purge_expired(spark: SparkSession, path: str, as_of: dt.datetime, new_path:
     The live rows go to a new location because Spark cannot overwrite a path it
     is reading.
     """
-    read_live(spark, path, as_of).write.mode("overwrite").parquet(new_path)
+    read_live(spark, path, as_of).write.mode("errorifexists").parquet(new_path)
     return spark.read.parquet(new_path)
 
 
