@@ -40,7 +40,7 @@ from pagetally.plans import approx, daily_load, ingest, manifest, reports
 from pagetally.schemas import DAILY_VIEWS, DUMP_FILES, LINES, day_list, day_range
 from pagetally.session import fresh_dir
 from pagetally.sinks import files as file_sinks
-from pagetally.sinks import results
+from pagetally.sinks import jdbc, results
 from pagetally.sources.files import read_table
 from pagetally.sources import tables as table_sources
 
@@ -895,6 +895,23 @@ def append_typed_rows(spark: SparkSession, root: str, days: Sequence = FIRST_WEE
     return results.append_typed_rows(spark, records.where(~first).drop("view_date"), TYPED_ROW, path)
 
 
+def export_jdbc_report(
+    spark: SparkSession,
+    root: str,
+    url: str,
+    table: str,
+    days: Sequence = WEEK,
+    presence: str = "all",
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """Replace a relational table's rows with the language totals report, all or
+    nothing, and return the table as read back over JDBC. The database and its
+    JDBC driver are the caller's; the target table must exist."""
+    report = reports.language_totals(daily_views(spark, root), day_list(days), presence)
+    jdbc.export_jdbc(report, url, table, properties)
+    return jdbc.read_jdbc(spark, url, table, properties)
+
+
 def export_delimited(spark: SparkSession, root: str) -> DataFrame:
     """The daily table as pipe-delimited lines; returns the lines read back."""
     path = fresh_dir(spark, "delimited")

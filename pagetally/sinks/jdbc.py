@@ -9,7 +9,7 @@ way are small (one row per language), which keeps the staging copy cheap.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def export_jdbc(
@@ -30,6 +30,10 @@ def export_jdbc(
     df.write.mode("overwrite").jdbc(url, staging, properties=props)
     columns = ", ".join(df.columns)
     jvm = df.sparkSession.sparkContext._jvm
+    if "driver" in props:
+        # make the driver jar shipped with the job visible to DriverManager
+        loader = jvm.java.lang.Thread.currentThread().getContextClassLoader()
+        jvm.java.lang.Class.forName(props["driver"], True, loader)
     info = jvm.java.util.Properties()
     for key, value in props.items():
         info.setProperty(key, value)
@@ -50,6 +54,6 @@ def export_jdbc(
         conn.close()
 
 
-def read_jdbc(df_reader_session, url: str, table: str, properties: dict[str, str] | None = None) -> DataFrame:
+def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None) -> DataFrame:
     """Read a table back over JDBC."""
-    return df_reader_session.read.jdbc(url, table, properties=dict(properties or {}))
+    return spark.read.jdbc(url, table, properties=dict(properties or {}))
