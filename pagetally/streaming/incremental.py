@@ -14,8 +14,7 @@ harmless.
 
 ``streaming_language_counts`` keeps running totals per day and language in the
 stream's state (one entry per day and language, so the state stays small) and
-appends each batch's updated totals to a log keyed by batch id; the table is the
-latest total per key.
+writes the whole current result over the table's day partitions each batch.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
 from pagetally.plans.ingest import (
     classify_hourly_lines,
@@ -39,6 +38,13 @@ from pagetally.schemas import DAILY_VIEWS
 MAX_FILE_AGE = "3650d"
 
 STAGING = StructType([*DAILY_VIEWS.fields, StructField("batch_id", IntegerType())])
+LANGUAGE_COUNTS = StructType(
+    [
+        StructField("view_date", DateType()),
+        StructField("language", StringType()),
+        StructField("view_count", LongType()),
+    ]
+)
 
 
 def dump_file_stream(spark: SparkSession, landing_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -107,7 +113,7 @@ def incremental_rollup(
 def streaming_language_counts(
     spark: SparkSession,
     landing_root: str,
-    updates_path: str,
+    table_path: str,
     checkpoint_path: str,
     available_now: bool = True,
     interval: str = "10 minutes",
@@ -115,32 +121,30 @@ def streaming_language_counts(
 ) -> StreamingQuery:
     """Start keeping running views per day and language as dump files land.
 
-    Each micro-batch's changed totals are written under ``batch_id=N`` of
-    ``updates_path`` with dynamic partition overwrite, so a replayed batch
-    replaces its own output. Read the current totals with ``read_language_counts``.
+    The running totals live in the stream's state, one entry per day and
+    language, so the state stays small however many lines arrive. Every
+    micro-batch writes the whole current result over the day partitions of
+    ``table_path``; a replayed batch writes the same totals again. Read them
+    with ``read_language_counts``.
     """
     lines = dump_file_stream(spark, landing_root, max_files_per_trigger)
     counts = sum_usable_lines(classify_hourly_lines(lines), ["view_date", "language"])
 
-    def write_updates(batch: DataFrame, batch_id: int) -> None:
+    def write_totals(batch: DataFrame, batch_id: int) -> None:
         (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("int"))
-            .write.mode("overwrite")
+            batch.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(updates_path)
+            .partitionBy("view_date")
+            .parquet(table_path)
         )
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(write_updates)
+    writer = counts.writeStream.outputMode("complete").foreachBatch(write_totals)
     return _start(writer, checkpoint_path, available_now, interval)
 
 
-def read_language_counts(spark: SparkSession, updates_path: str) -> DataFrame:
-    """The latest running total per day and language from the update log."""
-    log = spark.read.parquet(updates_path)
-    return log.groupBy("view_date", "language").agg(
-        F.max_by("view_count", "batch_id").cast("bigint").alias("view_count")
-    )
+def read_language_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current running total per day and language."""
+    return spark.read.schema(LANGUAGE_COUNTS).parquet(table_path).select(*LANGUAGE_COUNTS.fieldNames())
 
 
 def read_incremental_table(spark: SparkSession, table_path: str) -> DataFrame:

@@ -56,10 +56,10 @@ def test_running_language_counts_resume_without_double_counting(spark, tmp_path)
     os.makedirs(landing)
 
     def run():
-        q = incremental.streaming_language_counts(spark, landing, f"{base}/updates", f"{base}/checkpoint")
+        q = incremental.streaming_language_counts(spark, landing, f"{base}/counts", f"{base}/checkpoint")
         q.awaitTermination()
         assert q.exception() is None
-        return incremental.read_language_counts(spark, f"{base}/updates")
+        return incremental.read_language_counts(spark, f"{base}/counts")
 
     _land(landing, "pageviews-20240101-000000.gz")
     first = {(r.view_date, r.language): r.view_count for r in run().collect()}
