@@ -55,15 +55,21 @@ def top_k_per_group(
 def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Number all rows 1..n in a total order without moving them to one task.
 
-    The rows are range-partitioned and sorted on ``order``, then written once as
-    a reliable checkpoint so every later read sees the same partitions. Each row's
+    The rows are range-partitioned and sorted on ``order`` (copies of one row
+    split by the input partition they come from), then written once as a reliable checkpoint so every
+    later read sees the same partitions. Each row's
     number is its partition's offset (a running sum over per-partition counts, one
     row per partition) plus its index inside the partition.
     """
     shared_dir(df.sparkSession)  # make sure a checkpoint folder is set
+    # identical rows may take their positions in any order; breaking ties by the
+    # input partition a row comes from lets the range partitioner spread many
+    # copies of one row over several tasks, and stays the same on a retry
+    ties = df.withColumn("_tie", F.spark_partition_id())
+    full_order = [*order, F.asc("_tie")]
     sorted_rows = (
-        df.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
+        ties.repartitionByRange(*full_order)
+        .sortWithinPartitions(*full_order)
         .withColumn("_id", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )

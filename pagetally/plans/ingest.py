@@ -147,7 +147,11 @@ def write_daily_table(pv: DataFrame, path: str) -> None:
     keys = ["view_date", "language", "page_name"]
     (
         pv.select(*DAILY_VIEWS.fieldNames())
-        .repartitionByRange(*keys)
+        # repeated rows of one key, from different input partitions, may go to
+        # different files: many copies of one row never pile up in one task
+        .withColumn("_from", F.spark_partition_id())
+        .repartitionByRange(*keys, "_from")
+        .drop("_from")
         .sortWithinPartitions(*keys)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

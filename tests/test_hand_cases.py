@@ -172,3 +172,19 @@ def test_number_rows_is_a_total_order_across_partitions(spark):
     expected = sorted([(b, a) for a, b in data], key=lambda t: t[1])
     expected = sorted(expected, key=lambda t: t[0], reverse=True)
     assert by_pos == expected
+
+
+def test_number_rows_spreads_many_copies_of_one_row(spark):
+    data = [(1, "hot")] * 3000 + [(i, f"t{i:04d}") for i in range(1000)]
+    df = spark.createDataFrame(data, "a int, b string").repartition(6)
+    # keep the range partitions as planned, so their sizes can be seen
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        numbered = ordering.number_rows(df, [F.asc("b"), F.asc("a")]).cache()
+        per_task = numbered.groupBy(F.spark_partition_id()).count().collect()
+        positions = sorted(r.position for r in numbered.collect())
+        numbered.unpersist()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert positions == list(range(1, 4001))
+    assert len(per_task) > 1 and max(r[1] for r in per_task) < 3000
