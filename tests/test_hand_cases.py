@@ -188,3 +188,10 @@ def test_number_rows_spreads_many_copies_of_one_row(spark):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert positions == list(range(1, 4001))
     assert len(per_task) > 1 and max(r[1] for r in per_task) < 3000
+
+
+def test_report_csv_keeps_null_apart_from_empty_text(spark, tmp_path):
+    df = spark.createDataFrame([(None, 3), ("", 2), ("en", None)], "language string, total bigint")
+    path = file_sinks.export_report_csv(df, str(tmp_path), "r", [F.desc("total"), F.asc("language")])
+    back = file_sinks.read_report_csv(spark, path, "language string, total bigint").collect()
+    assert sorted(map(tuple, back), key=repr) == sorted([(None, 3), ("", 2), ("en", None)], key=repr)
