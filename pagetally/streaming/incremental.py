@@ -7,10 +7,10 @@ their hour and must still count in full.
 
 ``incremental_rollup`` keeps no aggregation state. Each micro-batch sums its new
 files per day, language and title into a staging table kept per batch, then
-recomputes every day the batch touched from all of that day's staged sums and
-overwrites just those days of the daily table. Replaying a batch rewrites the
-same staging folder and the same days, so a crash between the two writes is
-harmless.
+recomputes every day the batch touched from that day's staged sums (the latest
+stored day total and the batch sums after it) and overwrites just those days of
+the daily table. Replaying a batch rewrites the same staging folders and the
+same days, so a crash between the writes is harmless.
 
 ``streaming_language_counts`` keeps running totals per day and language in the
 stream's state (one entry per day and language, so the state stays small) and
@@ -32,6 +32,7 @@ from pagetally.plans.ingest import (
     write_daily_table,
 )
 from pagetally.schemas import DAILY_VIEWS
+from pagetally.session import path_exists
 
 # Files may land long after their hour; the file source forgets files older than
 # this relative to the newest one, so it is set far beyond any backfill.
@@ -83,33 +84,95 @@ def incremental_rollup(
     With ``available_now`` the query processes every file not yet seen and stops
     (the scheduled-job form); otherwise it keeps running every ``interval``.
     Input files are left in place.
+
+    ``staging_path`` holds two tables, both partitioned by day and batch id:
+    ``partial`` with each batch's sums of its own files, and ``total`` with the
+    whole day as recomputed by that batch. A batch recomputes each day it
+    touches from the latest earlier total plus the partial sums of the batches
+    after it, so the work per batch stays proportional to what landed, and a
+    replayed batch finds the same inputs and writes the same rows.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        sums = rollup_hourly_lines(batch).withColumn("batch_id", F.lit(batch_id).cast("int"))
-        sums = sums.persist()
-        try:
-            days = [r[0] for r in sums.select("view_date").distinct().collect()]
-            if not days:
-                return
-            (
-                sums.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("view_date", "batch_id")
-                .parquet(staging_path)
-            )
-        finally:
-            sums.unpersist()
-        staged = spark.read.schema(STAGING).parquet(staging_path).where(F.col("view_date").isin(days))
-        day_totals = staged.groupBy("view_date", "language", "page_name").agg(
-            F.sum("view_count").alias("view_count")
-        )
-        write_daily_table(day_totals, table_path)
+        rollup_batch(spark, batch, batch_id, table_path, staging_path)
 
     stream = dump_file_stream(spark, landing_root, max_files_per_trigger)
     return _start(stream.writeStream.foreachBatch(process), checkpoint_path, available_now, interval)
 
 
+def rollup_batch(
+    spark: SparkSession, batch: DataFrame, batch_id: int, table_path: str, staging_path: str
+) -> None:
+    """Fold one micro-batch of dump lines into the daily table (see
+    ``incremental_rollup``); running it again for the same batch changes nothing."""
+    partial_path, total_path = f"{staging_path}/partial", f"{staging_path}/total"
+    keys = ["view_date", "language", "page_name"]
+    sums = rollup_hourly_lines(batch).withColumn("batch_id", F.lit(batch_id).cast("int"))
+    sums = sums.persist()
+    try:
+        days = [r[0] for r in sums.select("view_date").distinct().collect()]
+        if not days:
+            return
+        _write_staged(sums, partial_path)
+    finally:
+        sums.unpersist()
+    since = _latest_totals(spark, total_path, days, batch_id)
+    parts = [
+        (F.col("view_date") == F.lit(day)) & F.col("batch_id").between(since.get(day, -1) + 1, batch_id)
+        for day in days
+    ]
+    rows = _read_staged(spark, partial_path).where(_any(parts))
+    if since:
+        base = [(F.col("view_date") == F.lit(day)) & (F.col("batch_id") == b) for day, b in since.items()]
+        rows = rows.unionByName(_read_staged(spark, total_path).where(_any(base)))
+    day_totals = (
+        rows.groupBy(*keys)
+        .agg(F.sum("view_count").alias("view_count"))
+        .withColumn("batch_id", F.lit(batch_id).cast("int"))
+        .persist()
+    )
+    try:
+        _write_staged(day_totals, total_path)
+        write_daily_table(day_totals.drop("batch_id"), table_path)
+    finally:
+        day_totals.unpersist()
+
+
+def _write_staged(rows: DataFrame, path: str) -> None:
+    (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("view_date", "batch_id")
+        .parquet(path)
+    )
+
+
+def _read_staged(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(STAGING).parquet(path)
+
+
+def _latest_totals(spark: SparkSession, path: str, days: list, before: int) -> dict:
+    """For each day, the latest batch before ``before`` that stored its total
+    (one small row per day)."""
+    if not path_exists(spark, path):
+        return {}
+    rows = (
+        _read_staged(spark, path)
+        .where(F.col("view_date").isin(days) & (F.col("batch_id") < before))
+        .groupBy("view_date")
+        .agg(F.max("batch_id").alias("batch_id"))
+        .collect()
+    )
+    return {r.view_date: r.batch_id for r in rows}
+
+
+def _any(conditions: list):
+    out = conditions[0]
+    for c in conditions[1:]:
+        out = out | c
+    return out
+
+
 def streaming_language_counts(
     spark: SparkSession,
     landing_root: str,

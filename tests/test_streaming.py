@@ -85,3 +85,21 @@ def test_any_arrival_order_gives_the_batch_table(spark, tmp_path):
     table = incremental.read_incremental_table(spark, f"{base}/table")
     batch = ingest.rollup_hourly_lines(read_hourly_dumps(spark, landing))
     assert sorted(tuple(r) for r in table.collect()) == sorted(tuple(r) for r in batch.collect())
+
+
+def test_a_replayed_batch_changes_nothing(spark, tmp_path):
+    dumps = str(tmp_path / "dumps")
+    for name in ("pageviews-20240101-000000.gz", "pageviews-20240101-010000.gz"):
+        _land(dumps, name)
+    lines = read_hourly_dumps(spark, dumps)
+    first = lines.where(F.col("path").endswith("000000.gz"))
+    second = lines.where(F.col("path").endswith("010000.gz"))
+    table, staging = str(tmp_path / "table"), str(tmp_path / "staging")
+    incremental.rollup_batch(spark, first, 0, table, staging)
+    incremental.rollup_batch(spark, second, 1, table, staging)
+    once = sorted(tuple(r) for r in incremental.read_incremental_table(spark, table).collect())
+    # the last batch runs again, as after a stop between its writes and its commit
+    incremental.rollup_batch(spark, second, 1, table, staging)
+    again = sorted(tuple(r) for r in incremental.read_incremental_table(spark, table).collect())
+    assert once == again
+    assert _day_total(incremental.read_incremental_table(spark, table), D1) == 29
