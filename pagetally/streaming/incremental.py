@@ -12,9 +12,8 @@ stored day total and the batch sums after it) and overwrites just those days of
 the daily table. Replaying a batch rewrites the same staging folders and the
 same days, so a crash between the writes is harmless.
 
-``streaming_language_counts`` keeps running totals per day and language in the
-stream's state (one entry per day and language, so the state stays small) and
-writes the whole current result over the table's day partitions each batch.
+``streaming_language_counts`` does the same per day and language, rewriting the
+touched days of its table each batch.
 """
 
 from __future__ import annotations
@@ -38,7 +37,6 @@ from pagetally.session import path_exists
 # this relative to the newest one, so it is set far beyond any backfill.
 MAX_FILE_AGE = "3650d"
 
-STAGING = StructType([*DAILY_VIEWS.fields, StructField("batch_id", IntegerType())])
 LANGUAGE_COUNTS = StructType(
     [
         StructField("view_date", DateType()),
@@ -100,42 +98,72 @@ def incremental_rollup(
     return _start(stream.writeStream.foreachBatch(process), checkpoint_path, available_now, interval)
 
 
-def rollup_batch(
-    spark: SparkSession, batch: DataFrame, batch_id: int, table_path: str, staging_path: str
-) -> None:
-    """Fold one micro-batch of dump lines into the daily table (see
-    ``incremental_rollup``); running it again for the same batch changes nothing."""
+def fold_batch(
+    spark: SparkSession, sums: DataFrame, batch_id: int, keys: list[str], staging_path: str
+) -> DataFrame | None:
+    """Fold one batch's sums per ``keys`` (``view_date`` among them) into running
+    day totals, and return the new totals of the days the batch touched.
+
+    The batch's own sums go to ``staging_path/partial`` and the recomputed day
+    totals to ``staging_path/total``, both partitioned by day and batch id. A
+    day's new total is the latest total an earlier batch stored for it plus the
+    partial sums of every batch after that one, this batch included. Both are
+    written tables rather than cached results: a lost executor costs a re-read,
+    and running the batch again finds the same inputs and writes the same rows.
+    Returns None for a batch without rows.
+    """
     partial_path, total_path = f"{staging_path}/partial", f"{staging_path}/total"
-    keys = ["view_date", "language", "page_name"]
-    sums = rollup_hourly_lines(batch).withColumn("batch_id", F.lit(batch_id).cast("int"))
-    sums = sums.persist()
-    try:
-        days = [r[0] for r in sums.select("view_date").distinct().collect()]
-        if not days:
-            return
-        _write_staged(sums, partial_path)
-    finally:
-        sums.unpersist()
-    since = _latest_totals(spark, total_path, days, batch_id)
-    parts = [
+    staged = StructType([*sums.schema.fields, StructField("batch_id", IntegerType())])
+    _write_staged(sums.withColumn("batch_id", F.lit(batch_id).cast("int")), partial_path)
+    if not path_exists(spark, partial_path):
+        return None
+    mine = _read_staged(spark, partial_path, staged).where(F.col("batch_id") == batch_id)
+    days = [r[0] for r in mine.select("view_date").distinct().collect()]
+    if not days:
+        return None
+    since = _latest_totals(spark, total_path, staged, days, batch_id)
+    newer = [
         (F.col("view_date") == F.lit(day)) & F.col("batch_id").between(since.get(day, -1) + 1, batch_id)
         for day in days
     ]
-    rows = _read_staged(spark, partial_path).where(_any(parts))
+    rows = _read_staged(spark, partial_path, staged).where(_any(newer))
     if since:
         base = [(F.col("view_date") == F.lit(day)) & (F.col("batch_id") == b) for day, b in since.items()]
-        rows = rows.unionByName(_read_staged(spark, total_path).where(_any(base)))
-    day_totals = (
-        rows.groupBy(*keys)
-        .agg(F.sum("view_count").alias("view_count"))
-        .withColumn("batch_id", F.lit(batch_id).cast("int"))
-        .persist()
-    )
-    try:
-        _write_staged(day_totals, total_path)
-        write_daily_table(day_totals.drop("batch_id"), table_path)
-    finally:
-        day_totals.unpersist()
+        rows = rows.unionByName(_read_staged(spark, total_path, staged).where(_any(base)))
+    measure = [c for c in sums.columns if c not in keys][0]
+    totals = rows.groupBy(*keys).agg(F.sum(measure).alias(measure))
+    _write_staged(totals.withColumn("batch_id", F.lit(batch_id).cast("int")), total_path)
+    current = _read_staged(spark, total_path, staged)
+    return current.where(F.col("view_date").isin(days) & (F.col("batch_id") == batch_id)).drop("batch_id")
+
+
+def rollup_batch(
+    spark: SparkSession, batch: DataFrame, batch_id: int, table_path: str, staging_path: str
+) -> None:
+    """Fold one micro-batch of dump lines into the daily table (see
+    ``incremental_rollup``); running it again for the same batch changes nothing."""
+    keys = ["view_date", "language", "page_name"]
+    totals = fold_batch(spark, rollup_hourly_lines(batch), batch_id, keys, staging_path)
+    if totals is not None:
+        write_daily_table(totals.select(*DAILY_VIEWS.fieldNames()), table_path)
+
+
+def language_counts_batch(
+    spark: SparkSession, batch: DataFrame, batch_id: int, table_path: str, staging_path: str
+) -> None:
+    """Fold one micro-batch of dump lines into the running views per day and
+    language, rewriting the touched days of the table."""
+    keys = ["view_date", "language"]
+    sums = sum_usable_lines(classify_hourly_lines(batch), keys)
+    totals = fold_batch(spark, sums, batch_id, keys, staging_path)
+    if totals is not None:
+        (
+            totals.select(*LANGUAGE_COUNTS.fieldNames())
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("view_date")
+            .parquet(table_path)
+        )
 
 
 def _write_staged(rows: DataFrame, path: str) -> None:
@@ -147,17 +175,17 @@ def _write_staged(rows: DataFrame, path: str) -> None:
     )
 
 
-def _read_staged(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(STAGING).parquet(path)
+def _read_staged(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(path)
 
 
-def _latest_totals(spark: SparkSession, path: str, days: list, before: int) -> dict:
+def _latest_totals(spark: SparkSession, path: str, schema: StructType, days: list, before: int) -> dict:
     """For each day, the latest batch before ``before`` that stored its total
     (one small row per day)."""
     if not path_exists(spark, path):
         return {}
     rows = (
-        _read_staged(spark, path)
+        _read_staged(spark, path, schema)
         .where(F.col("view_date").isin(days) & (F.col("batch_id") < before))
         .groupBy("view_date")
         .agg(F.max("batch_id").alias("batch_id"))
@@ -177,6 +205,7 @@ def streaming_language_counts(
     spark: SparkSession,
     landing_root: str,
     table_path: str,
+    staging_path: str,
     checkpoint_path: str,
     available_now: bool = True,
     interval: str = "10 minutes",
@@ -184,25 +213,18 @@ def streaming_language_counts(
 ) -> StreamingQuery:
     """Start keeping running views per day and language as dump files land.
 
-    The running totals live in the stream's state, one entry per day and
-    language, so the state stays small however many lines arrive. Every
-    micro-batch writes the whole current result over the day partitions of
-    ``table_path``; a replayed batch writes the same totals again. Read them
-    with ``read_language_counts``.
+    Each micro-batch sums its lines per day and language and folds them into
+    the staged day totals (see ``fold_batch``), then rewrites the touched days
+    of ``table_path``. The totals live in written tables, not in the stream's
+    state, so a restart resumes from the checkpoint's file log without
+    re-reading anything. Read them with ``read_language_counts``.
     """
-    lines = dump_file_stream(spark, landing_root, max_files_per_trigger)
-    counts = sum_usable_lines(classify_hourly_lines(lines), ["view_date", "language"])
 
-    def write_totals(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("view_date")
-            .parquet(table_path)
-        )
+    def process(batch: DataFrame, batch_id: int) -> None:
+        language_counts_batch(spark, batch, batch_id, table_path, staging_path)
 
-    writer = counts.writeStream.outputMode("complete").foreachBatch(write_totals)
-    return _start(writer, checkpoint_path, available_now, interval)
+    stream = dump_file_stream(spark, landing_root, max_files_per_trigger)
+    return _start(stream.writeStream.foreachBatch(process), checkpoint_path, available_now, interval)
 
 
 def read_language_counts(spark: SparkSession, table_path: str) -> DataFrame:

@@ -56,7 +56,9 @@ def test_running_language_counts_resume_without_double_counting(spark, tmp_path)
     os.makedirs(landing)
 
     def run():
-        q = incremental.streaming_language_counts(spark, landing, f"{base}/counts", f"{base}/checkpoint")
+        q = incremental.streaming_language_counts(
+            spark, landing, f"{base}/counts", f"{base}/staging", f"{base}/checkpoint"
+        )
         q.awaitTermination()
         assert q.exception() is None
         return incremental.read_language_counts(spark, f"{base}/counts")
