@@ -10,7 +10,7 @@ line is set aside with a reason. Nothing is summed or de-duplicated on load.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetally.functions.parsing import base_name, daily_file_day, parse_count, space_fields
@@ -85,16 +85,23 @@ def ledger_from_classified(classified: DataFrame) -> DataFrame:
     )
 
 
+def source_of(path) -> Column:
+    """The partition value naming a daily file: its base name and a hash of its
+    whole path, so equal names in different folders stay apart."""
+    path = F.col(path) if isinstance(path, str) else path
+    return F.concat_ws("-", base_name(path), F.hex(F.xxhash64(path)))
+
+
 def write_loaded_files(classified: DataFrame, table_path: str, quarantine_path: str, ledger_path: str) -> None:
     """Write the classified lines of some daily files: rows to the table, bad lines
     to the quarantine, then one ledger entry per file.
 
-    All three are partitioned by the file's base name (``source``; the table by
-    ``view_date`` first) and written with dynamic partition overwrite, so loading
+    All three are partitioned by the file (``source``, see ``source_of``; the
+    table by ``view_date`` first) and written with dynamic partition overwrite, so loading
     a file again replaces exactly its earlier rows, even a partial set left by a
     stopped run. The ledger entry is written last and marks the file done.
     """
-    source = base_name("path").alias("source")
+    source = source_of("path").alias("source")
     (
         classified.where(F.col("reason").isNull())
         .select(*DAILY_VIEWS.fieldNames(), source)
@@ -114,7 +121,7 @@ def write_loaded_files(classified: DataFrame, table_path: str, quarantine_path:
     )
     (
         ledger_from_classified(classified)
-        .withColumn("source", base_name("path"))
+        .withColumn("source", source_of("path"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("source")

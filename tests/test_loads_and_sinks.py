@@ -48,7 +48,7 @@ def test_resumed_load_equals_one_uninterrupted_load(spark, sf001, tmp_path):
     pending = [p for p in daily_load.daily_file_paths(lines) if p not in daily_load.finished_files(spark, ledger)]
     partial = daily_load.classify_daily_lines(lines.where(F.col("path") == pending[0]).limit(50))
     partial.where("reason is null").select(
-        "view_date", "language", "page_name", "view_count", F.substring_index("path", "/", -1).alias("source")
+        "view_date", "language", "page_name", "view_count", daily_load.source_of("path").alias("source")
     ).write.mode("append").partitionBy("view_date", "source").parquet(table)
     resumed = daily_load.resume_daily_load(spark, lines, table, quarantine, ledger, files_per_run=3)
     assert _bag(resumed, "*") == whole
