@@ -122,14 +122,27 @@ def fold_batch(
     if not days:
         return None
     since = _latest_totals(spark, total_path, staged, days, batch_id)
-    newer = [
-        (F.col("view_date") == F.lit(day)) & F.col("batch_id").between(since.get(day, -1) + 1, batch_id)
-        for day in days
-    ]
-    rows = _read_staged(spark, partial_path, staged).where(_any(newer))
+    # one row per touched day: the batch whose stored total it starts from (-1: none)
+    starts = spark.createDataFrame(
+        [(day, since.get(day, -1)) for day in days], "view_date date, _since int"
+    )
+    in_days = F.col("view_date").isin(days)
+    rows = (
+        _read_staged(spark, partial_path, staged)
+        .where(in_days & (F.col("batch_id") <= batch_id))
+        .join(F.broadcast(starts), "view_date")
+        .where(F.col("batch_id") > F.col("_since"))
+        .drop("_since")
+    )
     if since:
-        base = [(F.col("view_date") == F.lit(day)) & (F.col("batch_id") == b) for day, b in since.items()]
-        rows = rows.unionByName(_read_staged(spark, total_path, staged).where(_any(base)))
+        base = (
+            _read_staged(spark, total_path, staged)
+            .where(in_days)
+            .join(F.broadcast(starts), "view_date")
+            .where(F.col("batch_id") == F.col("_since"))
+            .drop("_since")
+        )
+        rows = rows.unionByName(base)
     measure = [c for c in sums.columns if c not in keys][0]
     totals = rows.groupBy(*keys).agg(F.sum(measure).alias(measure))
     _write_staged(totals.withColumn("batch_id", F.lit(batch_id).cast("int")), total_path)
@@ -194,13 +207,6 @@ def _latest_totals(spark: SparkSession, path: str, schema: StructType, days: lis
     return {r.view_date: r.batch_id for r in rows}
 
 
-def _any(conditions: list):
-    out = conditions[0]
-    for c in conditions[1:]:
-        out = out | c
-    return out
-
-
 def streaming_language_counts(
     spark: SparkSession,
     landing_root: str,
