@@ -127,9 +127,12 @@ def fold_batch(
         [(day, since.get(day, -1)) for day in days], "view_date date, _since int"
     )
     in_days = F.col("view_date").isin(days)
+    # partition filters: only batches after the earliest starting total, and
+    # only the stored totals the days start from, are listed and read
+    earliest = min(since.get(day, -1) for day in days)
     rows = (
         _read_staged(spark, partial_path, staged)
-        .where(in_days & (F.col("batch_id") <= batch_id))
+        .where(in_days & F.col("batch_id").between(earliest + 1, batch_id))
         .join(F.broadcast(starts), "view_date")
         .where(F.col("batch_id") > F.col("_since"))
         .drop("_since")
@@ -137,7 +140,7 @@ def fold_batch(
     if since:
         base = (
             _read_staged(spark, total_path, staged)
-            .where(in_days)
+            .where(in_days & F.col("batch_id").isin(sorted(set(since.values()))))
             .join(F.broadcast(starts), "view_date")
             .where(F.col("batch_id") == F.col("_since"))
             .drop("_since")
