@@ -195,3 +195,15 @@ def test_report_csv_keeps_null_apart_from_empty_text(spark, tmp_path):
     path = file_sinks.export_report_csv(df, str(tmp_path), "r", [F.desc("total"), F.asc("language")])
     back = file_sinks.read_report_csv(spark, path, "language string, total bigint").collect()
     assert sorted(map(tuple, back), key=repr) == sorted([(None, 3), ("", 2), ("en", None)], key=repr)
+
+
+def test_filtered_and_folded_rollups_agree(spark, sf001):
+    from pagetally import jobs
+
+    lines = jobs.hourly_lines(spark, sf001)
+    filtered = aggregates.rollup_daily(ingest.parse_hourly_lines(lines))
+    folded = ingest.rollup_hourly_lines(lines)
+    cols = ["view_date", "language", "page_name", "view_count"]
+    assert rows(filtered, *cols) == rows(folded, *cols)
+    total = ingest.classify_hourly_lines(lines).where("usable").agg(F.sum("view_count")).first()[0]
+    assert folded.agg(F.sum("view_count")).first()[0] == total
