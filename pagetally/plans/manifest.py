@@ -6,6 +6,8 @@ number of hours, not with the page views themselves.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,8 +20,7 @@ from pagetally.schemas import as_date
 ANCHOR_HREF = r'(?i)<a\s[^>]*?href="([^"]*)"'
 
 # Late files are broadcast to be compared with the listing; their number is
-# counted first and must stay under this bound (a few percent of one row per
-# hourly file).
+# counted first, and beyond this bound they are compared in groups of days.
 MAX_BROADCAST_LATE_FILES = 1_000_000
 
 
@@ -104,8 +105,8 @@ def late_arrivals(files: DataFrame) -> DataFrame:
     gathers the listing in one task: the earliest landing of the later hours of
     the same day (a window per day), and of all later days (a running minimum
     over one row per day). Only the late files are then compared with the
-    listing, as a broadcast range join, to count for each the later-hour files
-    that landed strictly before it.
+    listing, as a broadcast range join (in groups of days if there are many), to
+    count for each the later-hour files that landed strictly before it.
     """
     used = (
         held_dump_files(files)
@@ -134,12 +135,28 @@ def late_arrivals(files: DataFrame) -> DataFrame:
     late = flagged.where(first_later < F.col("modified_at")).select(
         "path", "view_date", "view_hour", "modified_at", "slot"
     )
-    n_late = late.count()
-    if n_late > MAX_BROADCAST_LATE_FILES:
-        raise ValueError(
-            f"{n_late} late files exceed the broadcast bound of {MAX_BROADCAST_LATE_FILES}"
-        )
     other = used.select(F.col("slot").alias("_slot"), F.col("modified_at").alias("_mod"))
+    n_late = late.count()
+    if n_late <= MAX_BROADCAST_LATE_FILES:
+        return _count_overtaking(late, other)
+    # more late files than one broadcast may hold: compare them in groups of whole
+    # days, each group within the bound (a day holds a few dozen files at most)
+    late_per_day = sorted((r.view_date, r["count"]) for r in late.groupBy("view_date").count().collect())
+    groups, current, size = [], [], 0
+    for day, n in late_per_day:
+        if current and size + n > MAX_BROADCAST_LATE_FILES:
+            groups.append(current)
+            current, size = [], 0
+        current.append(day)
+        size += n
+    groups.append(current)
+    parts = [_count_overtaking(late.where(F.col("view_date").isin(days)), other) for days in groups]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _count_overtaking(late: DataFrame, other: DataFrame) -> DataFrame:
+    """For each late file, the files of later hours that landed before it: a
+    range join with the late files broadcast, which emits only those pairs."""
     pairs = F.broadcast(late).join(
         other, (F.col("_slot") > F.col("slot")) & (F.col("_mod") < F.col("modified_at")), "inner"
     )

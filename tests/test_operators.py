@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from pagetally.operators import filters, joins, ordering, sets
@@ -50,7 +52,9 @@ def test_project_alias_and_exact_filters(spark):
     assert filters.filter_page_exact(pv, "Red_Fox").count() == 2
 
 
-def test_late_arrivals_match_a_brute_force_count(spark):
+@pytest.mark.parametrize("bound", [1_000_000, 1])
+def test_late_arrivals_match_a_brute_force_count(spark, monkeypatch, bound):
+    monkeypatch.setattr(manifest, "MAX_BROADCAST_LATE_FILES", bound)
     base = dt.datetime(2024, 3, 1)
     # made-up listing: hours landing in order, with two landing days late
     landed = {(1, 0): 1, (1, 1): 2, (1, 2): 50, (1, 3): 4, (2, 0): 5, (2, 1): 80, (2, 2): 7, (3, 0): 8}
