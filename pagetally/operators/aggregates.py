@@ -137,12 +137,17 @@ def language_daily_series(pv: DataFrame, days: Iterable) -> DataFrame:
 
 def title_language_spread(pv: DataFrame, days: Iterable) -> DataFrame:
     """Per day and title, the languages, rows and views; only titles stored under
-    two or more languages that day (the rows a title-only key would collapse)."""
+    two or more languages that day (the rows a title-only key would collapse).
+
+    A title's set of languages is bounded by the number of languages, so it is
+    gathered as a set, combined map-side, in the same single shuffle as the
+    counts; a distinct count would first shuffle by day, title and language.
+    """
     return (
         pv.where(F.col("view_date").isin(day_list(days)))
         .groupBy("view_date", "page_name")
         .agg(
-            F.count_distinct("language").alias("n_languages"),
+            F.size(F.collect_set("language")).cast("bigint").alias("n_languages"),
             F.count(F.lit(1)).alias("n_rows"),
             F.sum("view_count").alias("total"),
         )
