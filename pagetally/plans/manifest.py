@@ -73,7 +73,8 @@ def hour_completeness(files: DataFrame) -> DataFrame:
         held_dump_files(files)
         .where(F.col("view_date").isNotNull() & F.col("view_hour").isNotNull())
         .groupBy("view_date")
-        .agg(F.count_distinct("view_hour").cast("int").alias("n_hours"))
+        # at most 24 hours a day: a small set, combined map-side in one shuffle
+        .agg(F.size(F.collect_set("view_hour")).cast("int").alias("n_hours"))
         .withColumn("is_complete", F.col("n_hours") == F.lit(24))
     )
 
