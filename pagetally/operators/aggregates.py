@@ -76,12 +76,17 @@ def day_bit(days: list, column: str = "view_date") -> Column:
 
 
 def views_by_language(pv: DataFrame, day) -> DataFrame:
-    """One day's total views per language, most viewed first, ties by language."""
+    """One day's total views per language, most viewed first, ties by language.
+
+    The result has one row per language, so it is sorted in one partition
+    rather than range-partitioned (which would first sample it).
+    """
     return (
         pv.where(F.col("view_date") == F.lit(day_list([day])[0]))
         .groupBy("language")
         .agg(F.sum("view_count").alias("total"))
-        .orderBy(F.desc("total"), F.asc("language"))
+        .repartition(1)
+        .sortWithinPartitions(F.desc("total"), F.asc("language"))
     )
 
 

@@ -207,3 +207,8 @@ def test_filtered_and_folded_rollups_agree(spark, sf001):
     assert rows(filtered, *cols) == rows(folded, *cols)
     total = ingest.classify_hourly_lines(lines).where("usable").agg(F.sum("view_count")).first()[0]
     assert folded.agg(F.sum("view_count")).first()[0] == total
+
+
+def test_views_by_language_is_most_viewed_first(pv):
+    got = [(r.language, r.total) for r in aggregates.views_by_language(pv, D1).collect()]
+    assert got == [("en", 10), ("co", 8), ("fr", 6), ("de", 5)]
