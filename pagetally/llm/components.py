@@ -31,13 +31,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         ends = joined.select(F.col("a").alias("b"), F.col("to").alias("to_b"))
         labels = labels.join(joined, F.col("label") == F.col("a"), "left").select(
             "node", F.coalesce("to", "label").alias("label")
-        )
+        ).checkpoint()
         edges = (
             edges.join(joined, "a").join(ends, "b")
             .select(F.col("to").alias("a"), F.col("to_b").alias("b"))
             .where("a <> b").distinct().checkpoint()
         )
         step += 1
-    labels = labels.checkpoint()
     roots = labels.groupBy("label").agg(F.min("node").alias("component"))
     return labels.join(roots, "label").select("node", "component")

@@ -4,9 +4,10 @@ A document's set is its distinct runs of five words, A-Z lower-cased. The set is
 summed up by registers ``floor(1 - log_b(m))``, ``m`` being the smallest of its
 members' exponential hash values: minima on an exponential scale. Registers of a
 union are the larger of the two, so sketches merge, and two sets agree in a
-register about as often as they overlap. Bands of registers make buckets; pairs
-in a bucket are rated by the likelihood of their registers and the likely ones
-are confirmed on the full sets.
+register about as often as they overlap. Bands of registers make buckets, and documents
+that meet in buckets, directly or through others, are a family. Within a family, pairs are
+rated by the likelihood of their registers and the likely ones are confirmed on the full
+sets.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
@@ -24,6 +24,9 @@ from pagetally.llm.words import find_words, mix, shingles, slices
 from pagetally.session import fresh_dir
 
 SHINGLE_WORDS = 5
+# Documents and shingles in a block; two blocks are compared at once.
+BLOCK_ROWS = 512
+BLOCK_SHINGLES = 1 << 20
 
 
 class Sketch(NamedTuple):
@@ -64,19 +67,18 @@ class Sketch(NamedTuple):
         return key
 
     def similarity(self, x: np.ndarray, y: np.ndarray, nx: np.ndarray, ny: np.ndarray) -> np.ndarray:
-        """The most likely Jaccard similarity of each pair of register rows, on a
-        grid of hundredths, given the two set sizes."""
+        """The most likely Jaccard similarity of each pair of register rows, in steps of
+        0.05, given the two set sizes."""
         u = (nx / (nx + ny))[:, None]
         v = 1 - u
-        grid = np.linspace(0, 1, 101)[None, :] * np.minimum(u / v, v / u)
+        grid = np.linspace(0, 1, 21)[None, :] * np.minimum(u / v, v / u)
         share = lambda z: -np.log1p(-np.maximum(z, 0) * (self.base - 1) / self.base) / np.log(self.base)
         above, below = share(u - v * grid), share(v - u * grid)
         more, less = (x > y).sum(1)[:, None], (x < y).sum(1)[:, None]
-        same = x.shape[1] - more - less
         tiny = 1e-12
         likelihood = (
             more * np.log(above + tiny) + less * np.log(below + tiny)
-            + same * np.log(np.maximum(1 - above - below, 0) + tiny)
+            + (x.shape[1] - more - less) * np.log(np.maximum(1 - above - below, 0) + tiny)
         )
         return grid[np.arange(len(grid)), likelihood.argmax(1)]
 
@@ -148,10 +150,9 @@ def near_duplicates(
     shingles and link with nothing; an empty table gives an empty result. Ids must be
     unique and not null; other columns are ignored.
 
-    Equal sets are one member from the start. Within a bucket every member is compared
-    with pivots only: first the smallest id, then in each round as many more as all
-    rounds before, until the bucket's members are one component or all have been pivots.
-    So a group of copies costs a few comparisons per copy, and no link is given up.
+    Equal sets are one member from the start. Large families are split into blocks, and
+    every pair of blocks is a task of its own that returns at most one link per document,
+    so neither copies nor lookalikes multiply. No pair of a bucket is left out.
     """
     spark, sketch = docs.sparkSession, sketch or Sketch()
     path = fresh_dir(spark, "near-duplicates")
@@ -161,80 +162,86 @@ def near_duplicates(
     firsts = sketches.join(alike.select("id"), "id", "left_semi")
 
     members = firsts.select("id", F.explode("buckets").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("id").alias("least"))
-    members.join(shared.where("size > 1"), "bucket").write.parquet(f"{path}/members")
-    members = spark.read.parquet(f"{path}/members")
-
-    ids = members.select("id").distinct()
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(ids, "id", "left_semi")
-    member_lists(texts, "id", "text").join(
-        firsts.select("id", "n_shingles", "registers"), "id"
-    ).write.parquet(f"{path}/sets")
-    sets = spark.read.parquet(f"{path}/sets")
-
-    groups = ids.select(F.col("id").alias("node"), F.col("id").alias("component"))
-    links = None
-    turn = 0
-    while True:
-        live = members.join(groups, F.col("id") == F.col("node")).select(
-            "bucket", "id", "size", "least", "component"
-        )
-        split = live.groupBy("bucket").agg(
-            F.min("component").alias("low"), F.max("component").alias("high"), F.max("size").alias("most")
-        ).where("low < high")
-        live = live.join(split.select("bucket"), "bucket", "left_semi").checkpoint()
-        largest = live.agg(F.max("size")).first()[0]
-        if largest is None or (turn and 2 ** (turn - 1) >= largest):
-            break
-        chance = (F.xxhash64("id", F.lit("pivot")) / F.lit(2.0**64) + 0.5) * F.col("size")
-        pivot = F.col("id") == F.col("least")
-        if turn:
-            pivot = ~pivot & (chance < 2.0**turn) & (chance >= (2.0 ** (turn - 1) if turn > 1 else 0.0))
-        pivots = live.where(pivot).select("bucket", F.col("id").alias("pivot"), F.col("component").alias("other"))
-        pairs = (
-            live.join(pivots, "bucket").where("component <> other")
-            .select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
-        )
-        confirm(pairs, sets, percent, sketch).write.parquet(f"{path}/links-{turn}")
-        found = spark.read.parquet(f"{path}/links-{turn}")
-        links = found if links is None else links.unionByName(found)
-        parts = connected_components(links).withColumnRenamed("node", "id")
-        groups = ids.join(parts, "id", "left").select(
-            F.col("id").alias("node"), F.coalesce("component", "id").alias("component")
-        ).checkpoint()
-        turn += 1
-
-    components = alike.select("same", "id").join(groups, F.col("id") == F.col("node"), "left").select(
+    leasts = members.groupBy("bucket").agg(F.min("id").alias("least"), F.count("*").alias("n")).where("n > 1")
+    families = connected_components(members.join(leasts, "bucket").select("id", "least").where("id <> least"))
+    families.write.parquet(f"{path}/families")
+    families = spark.read.parquet(f"{path}/families").select(F.col("node").alias("id"), F.col("component").alias("family"))
+
+    rows = families.join(sketches.select("id", "n_shingles", "registers"), "id")
+    blocks = rows.groupBy("family").agg(
+        F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks")
+    )
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(families, "id", "left_semi")
+    sets = member_lists(texts, "id", "text").join(rows, "id").join(blocks, "family").withColumn(
+        "own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    ).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "family", "id", "members", "registers", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
+    )
+    sets.groupBy("family", "low", "high").applyInArrow(
+        lambda table: confirmed_links(table, percent, sketch), "id long, root long"
+    ).write.parquet(f"{path}/links")
+    parts = connected_components(spark.read.parquet(f"{path}/links"))
+
+    components = alike.join(parts, F.col("id") == F.col("node"), "left").select(
         "same", F.coalesce("component", "id").alias("component")
     )
+    component = F.coalesce("component", "id")
     return sketches.select("id", "n_shingles", "same").join(components, "same", "left").select(
-        F.col("id").alias(id_col), "n_shingles",
-        F.coalesce("component", "id").alias("component_id"),
-        (F.col("id") == F.coalesce("component", "id")).alias("kept"),
+        F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), (F.col("id") == component).alias("kept")
     )
 
 
-def confirm(pairs: DataFrame, sets: DataFrame, percent: int, sketch: Sketch) -> DataFrame:
-    """The pairs ``a, b`` whose full sets overlap by ``percent`` or more.
-
-    Pairs whose registers put the similarity five standard errors below the bound
-    are left out before their sets are fetched.
-    """
+def confirmed_links(rows: pa.Table, percent: int, sketch: Sketch) -> pa.Table:
+    """Links of each document of one block, or between two blocks, to the smallest id that
+    it reaches here through pairs that share ``percent`` of their full sets."""
+    rows = rows.combine_chunks().sort_by("id")
+    ids = rows["id"].to_numpy()
+    members = rows["members"].combine_chunks()
+    sizes = np.diff(members.offsets.to_numpy())
+    own = rows["own"].to_numpy()
+    pairs = np.triu(np.minimum.outer(sizes, sizes) * 100 >= np.maximum.outer(sizes, sizes) * percent, 1)
+    if rows["low"][0] != rows["high"][0]:
+        pairs &= own[:, None] != own[None, :]
+    a, b = np.nonzero(pairs)
+    registers = np.frombuffer(b"".join(rows["registers"].to_pylist()), np.uint16).reshape(len(ids), -1)
+    # Five standard errors and a step of the estimate below the bound.
     bound = percent / 100
-    margin = 5 * (bound * (1 - bound) / (sketch.bands * sketch.rows)) ** 0.5
-
-    @F.pandas_udf("boolean")
-    def likely(x: pd.Series, y: pd.Series, nx: pd.Series, ny: pd.Series) -> pd.Series:
-        rows = [np.frombuffer(b"".join(z), np.uint16).reshape(len(z), -1) for z in (x, y)]
-        return pd.Series(sketch.similarity(*rows, nx.to_numpy(), ny.to_numpy()) >= bound - margin)
-
-    side = lambda end, *columns: sets.select(F.col("id").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in columns))
-    few = ("n_shingles", "registers")
-    near = pairs.join(side("a", *few), "a").join(side("b", *few), "b").where(
-        F.least("n_shingles_a", "n_shingles_b") * 100 >= percent * F.greatest("n_shingles_a", "n_shingles_b")
-    ).where(likely("registers_a", "registers_b", "n_shingles_a", "n_shingles_b")).select("a", "b")
-    common = F.size(F.array_intersect("members_a", "members_b"))
-    whole = F.size("members_a") + F.size("members_b") - common
-    return near.join(side("a", "members"), "a").join(side("b", "members"), "b").where(
-        common * 100 >= whole * percent
-    ).select("a", "b")
+    least = bound - 5 * (bound * (1 - bound) / registers.shape[1]) ** 0.5 - 0.05
+    likely = np.zeros(len(a), bool)
+    for k in range(0, len(a), 1 << 15):
+        x, y = a[k : k + (1 << 15)], b[k : k + (1 << 15)]
+        likely[k : k + (1 << 15)] = sketch.similarity(registers[x], registers[y], sizes[x], sizes[y]) >= least
+    a, b = a[likely], b[likely]
+    common = common_members(members, np.union1d(a, b))[a, b] if len(a) else np.zeros(0)
+    linked = common * 100 >= (sizes[a] + sizes[b] - common) * percent
+    a, b = a[linked], b[linked]
+    root = np.arange(len(ids))
+    while (root[a] != root[b]).any():
+        lower = np.minimum(root[a], root[b])
+        np.minimum.at(root, root[a], lower)
+        np.minimum.at(root, root[b], lower)
+        root = root[root]
+    moved = root != np.arange(len(ids))
+    return pa.table({"id": ids[moved], "root": ids[root[moved]]})
+
+
+def common_members(members: pa.ListArray, some: np.ndarray) -> np.ndarray:
+    """How many members each two of the sets ``some`` share, as a matrix over all sets."""
+    at = members.offsets.to_numpy()
+    which = np.repeat(np.arange(len(members)), np.diff(at))
+    keep = np.isin(which, some)
+    which = which[keep]
+    _, column, counts = np.unique(
+        members.values.to_numpy()[at[0] : at[-1]][keep], return_inverse=True, return_counts=True
+    )
+    order = np.argsort(column, kind="stable")
+    order = order[counts[column[order]] > 1]
+    column = np.cumsum(np.diff(column[order], prepend=-1) > 0) - 1
+    common = np.zeros((len(members), len(members)), np.float32)
+    width = 4096
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        begin, end = np.searchsorted(column, [first, first + width])
+        holds = np.zeros((len(members), width), np.float32)
+        holds[which[order[begin:end]], column[begin:end] - first] = 1
+        common += holds @ holds.T
+    return common.astype(np.int64)

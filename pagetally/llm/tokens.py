@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, functions as F
 from pagetally.llm.words import slices
 
 # Words whose ids a worker remembers before it starts afresh, and the longest of them.
-WORDS_KEPT = 400_000
+WORDS_KEPT = 200_000
 LONGEST_KEPT = 64
 
 _MARK = "\x01"

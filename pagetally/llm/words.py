@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 # Text bytes worked on at once: the numpy buffers take about 40 times as much.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 512 << 10
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
