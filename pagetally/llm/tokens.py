@@ -27,9 +27,10 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 class WordEncoder:
     """Encode texts by their blank-separated words, each distinct word once.
 
-    Right for tokenizers that drop white space and never join text across it, as those
-    with word-end marks do. Words met for the first time are encoded in one call,
-    separated by a control character.
+    Right for tokenizers that drop white space and letter case and never join text across
+    blanks or between letters and a full stop or comma, as those with word-end marks do.
+    Words met for the first time are encoded in one call, separated by a control character;
+    a word of letters is encoded once for all its capitals and closing marks.
     """
 
     def __init__(self, path: str):
@@ -38,37 +39,54 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
         self.mark = self.ids(_MARK)
-        if len(self.mark) != 1 or self.ids("a b") != self.ids("a") + self.ids(" b\n"):
+        self.plain: dict[str, bytes] = {}
+        self.closing = {c: self.ids(c).tobytes() for c in (".", ",")}
+        apart = np.concatenate([self.ids(x) for x in ("ab", ".", " cd\n", ",")])
+        if len(self.mark) != 1 or self.ids("Ab. cD,").tolist() != apart.tolist():
             raise ValueError(f"{path} does not treat words apart; use whole texts")
 
-    def ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+    def ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    def separate(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of each word, encoded together."""
+        found = {}
+        for k in range(0, len(words), 1000):
+            part = words[k : k + 1000]
+            ids = self.ids(f" {_MARK} ".join([*part, ""]))
+            ends = 4 * np.flatnonzero(ids == self.mark[0])
+            data = ids.tobytes()
+            found.update((w, data[a:b]) for w, a, b in zip(part, [0, *(ends + 4).tolist()], ends.tolist(), strict=False))
+        return found
 
     def learn(self, words: list[str]) -> None:
-        plain = [w for w in words if _MARK not in w]
-        if plain:
-            ids = np.array(self.ids(f" {_MARK} ".join(plain)), np.uint32)
-            parts = np.split(ids, np.flatnonzero(ids == self.mark[0]))
-            self.known[plain[0]] = parts[0].tobytes()
-            self.known.update((w, p[1:].tobytes()) for w, p in zip(plain[1:], parts[1:], strict=True))
-        for w in words:
-            if _MARK in w:
-                self.known[w] = np.array(self.ids(w), np.uint32).tobytes()
+        """Encode words and remember their ids."""
+        lettered, others = [], []
+        for word in words:
+            end = word[-1:] if word[-1:] in self.closing else ""
+            letters = word[: len(word) - len(end)].lower()
+            (lettered if letters.isalpha() else others).append((word, letters, end))
+        if len(self.plain) > WORDS_KEPT:
+            self.plain.clear()
+        plain, closing = self.plain, self.closing
+        plain.update(self.separate(list({x for _, x, _ in lettered if x not in plain})))
+        self.known.update((word, plain[x] + closing[end] if end else plain[x]) for word, x, end in lettered)
+        self.known.update(self.separate([word for word, _, _ in others if _MARK not in word]))
+        self.known.update((word, self.ids(word).tobytes()) for word, _, _ in others if _MARK in word)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         if len(self.known) > WORDS_KEPT:
             self.known.clear()
-        words = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        new = {w for line in words for w in line if w not in self.known}
-        new = list(new)
-        for k in range(0, len(new), 1000):
-            self.learn(new[k : k + 1000])
         known = self.known
-        out = [b"".join([known[w] for w in line]) for line in words]
-        for w in new:
-            if len(w) > LONGEST_KEPT:
-                del known[w]
+        words = [(text or "").replace("\n", " ").split(" ") for text in texts]
+        new = list(set().union(*words).difference(known))
+        self.learn(new)
+        out = [b"".join(map(known.__getitem__, line)) for line in words]
+        for word in new:
+            if len(word) > LONGEST_KEPT:
+                del known[word]
+                self.plain.pop(word, None)
         return out
 
 
