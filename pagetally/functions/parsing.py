@@ -9,16 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A decimal integer with an optional minus sign; whether it fits 64 bits is
+# A decimal integer with an optional minus sign and nothing after it, not even a line
+# break; whether it fits 64 bits is
 # checked by the cast.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 
 # Hourly dump names: 'pageviews-YYYYMMDD-HHMMSS.gz'.
 HOURLY_DUMP_NAME = r"^pageviews-([0-9]{8})-([0-9]{6})\.gz$"
 # Daily aggregate names: 'aggregateviews-YYYYMMDD', optionally '.gz'.
 DAILY_FILE_NAME = r"^aggregateviews-([0-9]{8})(\.gz)?$"
-# Daily files written by this library sit in a 'view_date=YYYY-MM-DD' folder.
-DAILY_FOLDER = r"/view_date=([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]*$"
 
 
 def base_name(path: Column | str) -> Column:
@@ -62,22 +61,10 @@ def name_hour(name: Column | str) -> Column:
 
 
 def daily_file_day(path: Column | str) -> Column:
-    """The day of a daily file: from an ``aggregateviews-YYYYMMDD[.gz]`` name, or
-    from the ``view_date=YYYY-MM-DD`` folder of a file this library exported.
-    NULL for any other file.
-
-    The name is matched once; the date is cut at its fixed place, and the folder
-    form is tried only for paths that hold a ``view_date=`` folder.
-    """
-    path = _col(path)
+    """The day of a daily file from its ``aggregateviews-YYYYMMDD[.gz]`` name; NULL for
+    any other file. The name is matched once and the date is cut at its fixed place."""
     name = base_name(path)
-    by_name = F.when(name.rlike(DAILY_FILE_NAME), parse_yyyymmdd(name.substr(16, 8)))
-    folder = F.regexp_extract(path, DAILY_FOLDER, 1)
-    by_folder = F.when(
-        path.contains("/view_date=") & (folder != ""),
-        F.try_to_timestamp(folder, F.lit("yyyy-MM-dd")).cast("date"),
-    )
-    return F.coalesce(by_name, by_folder)
+    return F.when(name.rlike(DAILY_FILE_NAME), parse_yyyymmdd(name.substr(16, 8)))
 
 
 def whitespace_fields(line: Column | str, limit: int = 4) -> Column:

@@ -225,6 +225,7 @@ def prefix_page_totals(
         fresh_dir(spark, "reports"),
         file_sinks.report_name("prefix_page_totals", wanted, prefix),
         [F.desc("total"), F.asc("page_name")],
+        single_file=False,
     )
     return file_sinks.read_report_csv(spark, path, "page_name string, total bigint")
 
@@ -446,7 +447,7 @@ WHERE view_date IN ({_sql_days([D(2024, 1, 1), D(2024, 1, 2), D(2024, 1, 3)])})
 
 
 def capped_keyword_scan(
-    spark: SparkSession, root: str, day=D(2024, 1, 15), text: str = "ou", n: int = 100
+    spark: SparkSession, root: str, day=D(2024, 1, 15), text: str = "ou", n: int = 10_000
 ) -> DataFrame:
     """The first n rows of a day in title order, then those containing a word."""
     return reports.capped_keyword_scan(daily_views(spark, root), day, text, n)
@@ -458,7 +459,7 @@ SELECT view_date, language, page_name, view_count FROM (
            ORDER BY page_name ASC, language ASC NULLS FIRST, view_count ASC NULLS FIRST) AS position
   FROM daily_views
   WHERE view_date = DATE '2024-01-15'
-) WHERE position <= 100 AND {_sql_contains("ou")}
+) WHERE position <= 10000 AND {_sql_contains("ou")}
 """
 
 
@@ -756,7 +757,10 @@ def days_mentioning_page(
 ) -> DataFrame:
     """Nested days whose list holds an entry with exactly the given title."""
     pv = daily_views(spark, root)
-    return nested.days_mentioning_page(nested.nest_entries_by_day(pv, days, text), page)
+    # only days that hold the title at all get a list
+    holding = pv.where(F.col("view_date").isin(day_list(days)) & (F.col("page_name") == F.lit(page)))
+    listed = pv.join(holding.select("view_date").distinct(), "view_date", "left_semi")
+    return nested.days_mentioning_page(nested.nest_entries_by_day(listed, days, text), page)
 
 
 DAYS_MENTIONING_PAGE_SQL = f"""
@@ -932,7 +936,7 @@ def export_daily_files(spark: SparkSession, root: str) -> DataFrame:
     """The daily table as gzip daily files, one folder per day; returns the lines read back."""
     folder = fresh_dir(spark, "daily_files")
     file_sinks.export_daily_files(daily_views(spark, root), folder)
-    return file_sinks.read_exported_daily_files(spark, folder)
+    return file_sinks.read_exported_daily_files(spark, folder).drop("path")
 
 
 EXPORT_DAILY_FILES_SQL = """
@@ -1112,7 +1116,9 @@ SELECT * FROM updates
 
 def title_keyed_load(spark: SparkSession, root: str) -> DataFrame:
     """The daily files loaded as a title-keyed store would keep them."""
-    rows = daily_load.title_keyed_rows(daily_lines(spark, root))
+    written = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index")
+    lines = daily_lines(spark, root).withColumn("written", written)
+    rows = daily_load.title_keyed_rows(lines, order="written")
     path = fresh_dir(spark, "title_keyed")
     ingest.write_daily_table(rows, path)
     return ingest.read_daily_table(spark, path)

@@ -13,6 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagetally.operators.filters import like
 from pagetally.schemas import day_list
 
 # Up to this many days, "present on every day" is one bit per day in a BIGINT,
@@ -99,7 +100,7 @@ def total_views_matching(pv: DataFrame, days: Iterable, pattern: str) -> DataFra
     """One row: the views of every title fitting a LIKE pattern; NULL if none match."""
     return (
         pv.where(F.col("view_date").isin(day_list(days)))
-        .where(F.col("page_name").like(pattern))
+        .where(like(F.col("page_name"), pattern))
         .agg(F.sum("view_count").alias("total"))
     )
 

@@ -7,6 +7,7 @@ the title column. All matching is case-sensitive on the raw title.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -80,8 +81,10 @@ def filter_map_value(df: DataFrame, column: str, value: str) -> DataFrame:
 
 
 def like(column: Column, pattern: str) -> Column:
-    """SQL LIKE with backslash as the escape; the pattern is bound, never spliced."""
-    return column.like(pattern)
+    """SQL LIKE with backslash escaping the next character, whichever it is; a backslash
+    at the end stands for itself. The pattern is bound, never spliced."""
+    plain = re.sub(r"\\(.?)", lambda m: m[0] if m[1] in tuple("%_\\") else m[1] or "\\\\", pattern, flags=re.S)
+    return column.like(plain)
 
 
 def contains(column: Column, text: str) -> Column:

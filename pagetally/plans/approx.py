@@ -60,7 +60,8 @@ def approx_top_pages(pv: DataFrame, days: Iterable, share: float = 0.001) -> Dat
     """
     rows = pv.where(F.col("view_date").isin(day_list(days))).select("page_name", "view_count")
     grand = rows.agg(F.sum("view_count")).first()[0] or 0
-    threshold = share * grand
+    # a little below the share, so rounding cannot drop a title that is exactly on it
+    threshold = 0.95 * share * grand
     return (
         rows.groupBy("page_name")
         .agg(F.sum("view_count").alias("est_total"))

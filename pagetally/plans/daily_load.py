@@ -1,22 +1,23 @@
 """Loading daily aggregate files into the daily table.
 
 Only files named ``aggregateviews-YYYYMMDD`` (optionally ``.gz``) are daily
-files; the date in the name is the day of every row. Files this library exports
-sit in ``view_date=YYYY-MM-DD`` folders and are read by that folder's day. A line loads when it splits
+files; the date in the name is the day of every row. A line loads when it splits
 on single spaces into exactly three fields with an integer count; every other
 line is set aside with a reason. Nothing is summed or de-duplicated on load.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+import time
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from pagetally.functions.parsing import base_name, daily_file_day, parse_count, space_fields
+from pagetally.functions.parsing import daily_file_day, parse_count, space_fields
 from pagetally.operators.merge import last_write_wins, upsert_by_key
 from pagetally.schemas import DAILY_VIEWS, LEDGER, QUARANTINE
-from pagetally.session import path_exists
+from pagetally.session import fresh_dir, path_exists
 
 FIELD_COUNT = "field_count"
 BAD_COUNT = "bad_count"
@@ -85,63 +86,60 @@ def ledger_from_classified(classified: DataFrame) -> DataFrame:
     )
 
 
-def source_of(path) -> Column:
-    """The partition value naming a daily file: its base name and a hash of its
-    whole path, so equal names in different folders stay apart."""
-    path = F.col(path) if isinstance(path, str) else path
-    return F.concat_ws("-", base_name(path), F.hex(F.xxhash64(path)))
-
+def write_loaded_files(
+    spark: SparkSession, lines: DataFrame, table_path: str, quarantine_path: str, ledger_path: str
+) -> None:
+    """Write the lines of some daily files: rows to the table, bad lines to the
+    quarantine, then one ledger entry per file.
 
-def write_loaded_files(classified: DataFrame, table_path: str, quarantine_path: str, ledger_path: str) -> None:
-    """Write the classified lines of some daily files: rows to the table, bad lines
-    to the quarantine, then one ledger entry per file.
-
-    All three are partitioned by the file (``source``, see ``source_of``; the
-    table by ``view_date`` first) and written with dynamic partition overwrite, so loading
-    a file again replaces exactly its earlier rows, even a partial set left by a
-    stopped run. The ledger entry is written last and marks the file done.
+    Everything is stamped with a new load id. The ledger is written last and tells which
+    load of a day counts, so a load replaces the whole day, whatever its file was called
+    before and even if no line of it is valid now, and what a stopped run left behind is
+    never read. The lines are parsed once and staged in the shared folder.
     """
-    source = source_of("path").alias("source")
+    staged = fresh_dir(spark, "daily_lines")
+    classify_daily_lines(lines).write.parquet(staged)
+    load = F.lit(f"load-{time.time_ns():020d}")
+    classified = spark.read.parquet(staged).withColumn("load", load)
     (
         classified.where(F.col("reason").isNull())
-        .select(*DAILY_VIEWS.fieldNames(), source)
-        .sortWithinPartitions("view_date", "source", "language", "page_name")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("view_date", "source")
+        .select(*DAILY_VIEWS.fieldNames(), "load")
+        .repartitionByRange("view_date", "language", "page_name")
+        .sortWithinPartitions("view_date", "language", "page_name")
+        .write.mode("append")
+        .partitionBy("view_date", "load")
         .parquet(table_path)
     )
-    (
-        classified.where(F.col("reason").isNotNull())
-        .select(*QUARANTINE.fieldNames(), source)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source")
-        .parquet(quarantine_path)
-    )
-    (
-        ledger_from_classified(classified)
-        .withColumn("source", source_of("path"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source")
-        .parquet(ledger_path)
-    )
+    bad = classified.where(F.col("reason").isNotNull())
+    bad.select(*QUARANTINE.fieldNames(), "view_date", "load").write.mode("append").parquet(quarantine_path)
+    entries = ledger_from_classified(classified).withColumn("view_date", daily_file_day("path"))
+    entries.withColumn("load", load).write.mode("append").parquet(ledger_path)
 
 
-def read_loaded_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The daily table written by the daily-file loads, without its file column."""
-    return spark.read.parquet(table_path).select(
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in DAILY_VIEWS.fields]
-    )
+def current_loads(spark: SparkSession, ledger_path: str) -> DataFrame:
+    """``view_date, load``: the load that counts for each day (one small row per day)."""
+    return spark.read.parquet(ledger_path).groupBy("view_date").agg(F.max("load").alias("load"))
+
+
+def _current(rows: DataFrame, ledger_path: str) -> DataFrame:
+    """The stored rows of each day's current load."""
+    return rows.join(F.broadcast(current_loads(rows.sparkSession, ledger_path)), ["view_date", "load"])
+
+
+def read_loaded_table(spark: SparkSession, table_path: str, ledger_path: str) -> DataFrame:
+    """The daily table written by the daily-file loads."""
+    schema = StructType([*DAILY_VIEWS.fields, StructField("load", StringType())])
+    return _current(spark.read.schema(schema).parquet(table_path), ledger_path).select(*DAILY_VIEWS.fieldNames())
 
 
 def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
-    return spark.read.parquet(ledger_path).select(*LEDGER.fieldNames())
+    """One entry per file of each day's current load."""
+    return _current(spark.read.parquet(ledger_path), ledger_path).select(*LEDGER.fieldNames())
 
 
-def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    return spark.read.parquet(quarantine_path).select(*QUARANTINE.fieldNames())
+def read_quarantine(spark: SparkSession, quarantine_path: str, ledger_path: str) -> DataFrame:
+    """The rejected lines of each day's current load."""
+    return _current(spark.read.parquet(quarantine_path), ledger_path).select(*QUARANTINE.fieldNames())
 
 
 def load_daily_files(
@@ -152,17 +150,10 @@ def load_daily_files(
     ledger_path: str,
 ) -> DataFrame:
     """Load daily files into the day-partitioned table, quarantine the bad lines
-    and record each file's outcome; returns the loaded table.
-
-    The parsed lines are kept (memory and disk) for the three writes so the raw
-    text is parsed once. Reloading the same files gives the same table.
-    """
-    classified = classify_daily_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_loaded_files(classified, table_path, quarantine_path, ledger_path)
-    finally:
-        classified.unpersist()
-    return read_loaded_table(spark, table_path)
+    and record each file's outcome; returns the loaded table. Days that the files
+    do not name stay as they are; reloading the same files gives the same table."""
+    write_loaded_files(spark, lines, table_path, quarantine_path, ledger_path)
+    return read_loaded_table(spark, table_path, ledger_path)
 
 
 def daily_file_paths(lines: DataFrame) -> list[str]:
@@ -188,29 +179,28 @@ def resume_daily_load(
     files_per_run: int | None = None,
     max_runs: int | None = None,
 ) -> DataFrame:
-    """Load the daily files not yet recorded as done, ``files_per_run`` at a time.
+    """Load the daily files not yet recorded as done, about ``files_per_run`` at a time.
 
     A run may be stopped anywhere: files whose ledger entry was written are
-    skipped next time, and a file stopped half way is loaded again, replacing
-    its partial rows. ``max_runs`` bounds how many runs this call makes, so a
-    caller can spread the load over several calls. Returns the table.
+    skipped next time, and a file stopped half way is loaded again. The files of a
+    day are loaded together, since a load replaces its days. ``max_runs`` bounds how
+    many runs this call makes, so a caller can spread the load over several calls.
+    Returns the table.
     """
     done = finished_files(spark, ledger_path)
-    pending = [p for p in daily_file_paths(lines) if p not in done]
-    step = files_per_run or max(len(pending), 1)
-    runs = 0
-    for start in range(0, len(pending), step):
-        if max_runs is not None and runs >= max_runs:
-            break
-        batch = pending[start : start + step]
-        classified = classify_daily_lines(lines.where(F.col("path").isin(batch)))
-        classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            write_loaded_files(classified, table_path, quarantine_path, ledger_path)
-        finally:
-            classified.unpersist()
-        runs += 1
-    return read_loaded_table(spark, table_path)
+    days: dict[str, list[str]] = {}
+    for path in daily_file_paths(lines):
+        days.setdefault(path.rpartition("/")[2].removesuffix(".gz"), []).append(path)
+    pending = [paths for _, paths in sorted(days.items()) if not done.issuperset(paths)]
+    runs: list[list[str]] = []
+    for paths in pending:
+        if not runs or (files_per_run and len(runs[-1]) + len(paths) > files_per_run):
+            runs.append([])
+        runs[-1].extend(paths)
+    for batch in runs[:max_runs]:
+        # a filter on the path reaches the scan, so a run reads its own files only
+        write_loaded_files(spark, lines.where(F.col("path").isin(batch)), table_path, quarantine_path, ledger_path)
+    return read_loaded_table(spark, table_path, ledger_path)
 
 
 def upsert_daily_rows(stored: DataFrame, lines: DataFrame) -> DataFrame:
@@ -234,14 +224,14 @@ def upsert_daily_rows(stored: DataFrame, lines: DataFrame) -> DataFrame:
     return stored.where(untouched).unionByName(merged)
 
 
-def title_keyed_rows(lines: DataFrame) -> DataFrame:
+def title_keyed_rows(lines: DataFrame, order: str | None = None) -> DataFrame:
     """The daily files as a store keyed by day and title alone would hold them:
     for each title, only the row written last survives, whatever its language.
 
-    Write order is the order rows come out of the scan: within a file, its
-    line order.
+    ``order`` names a column that tells when a line was written; a file's time, path and
+    row index together do. Without it, lines count in the order the scan gives them.
     """
-    ordered = lines.withColumn("_seq", F.monotonically_increasing_id())
+    ordered = lines.withColumn("_seq", F.col(order) if order else F.monotonically_increasing_id())
     rows = classify_daily_lines(ordered, keep=("_seq",)).where(F.col("reason").isNull())
     return last_write_wins(
         rows.select(*DAILY_VIEWS.fieldNames(), "_seq"), ["view_date", "page_name"], "_seq"

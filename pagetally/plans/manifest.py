@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagetally.functions.days import date_spine, month_locations
@@ -16,14 +16,22 @@ from pagetally.functions.parsing import HOURLY_DUMP_NAME, base_name, is_hourly_d
 from pagetally.operators.joins import anti_join_pending_files
 from pagetally.schemas import as_date
 
-# Target of every <a ... href="..."> tag in a listing page.
-ANCHOR_HREF = r'(?i)<a\s[^>]*?href="([^"]*)"'
+# The href value of every <a> tag, with its quotes: other attributes are passed over
+# whole, so neither their values nor names that end in href count.
+_VALUE = r"""(?:"[^"]*"|'[^']*'|[^\s>"']+)"""
+ANCHOR_HREF = rf"""(?i)<a(?:\s+(?!href[\s=])[^\s>"'=]+(?:\s*=\s*{_VALUE})?)*\s+href\s*=\s*({_VALUE})"""
 
 # Late files are broadcast to be compared with the listing; their number is
 # counted first, and beyond this bound they are compared in groups of days.
 MAX_BROADCAST_LATE_FILES = 1_000_000
 
 
+def anchor_targets(html: str) -> Column:
+    """The href values of all ``<a>`` tags of a page, in either quote style or none."""
+    found = F.regexp_extract_all(html, F.lit(ANCHOR_HREF), 1)
+    return F.transform(found, lambda v: F.regexp_replace(v, r"""^["']|["']$""", ""))
+
+
 def held_dump_files(files: DataFrame) -> DataFrame:
     """Held hourly dumps with base name, day and hour read from the name.
 
@@ -169,7 +177,7 @@ def _count_overtaking(late: DataFrame, other: DataFrame) -> DataFrame:
 def extract_dump_links(pages: DataFrame, suffix: str = ".gz") -> DataFrame:
     """Anchor targets ending in ``suffix`` in each listing page, as
     ``(url, link)`` with ``link = url + '/' + href``; repeats stay."""
-    hrefs = pages.select("url", F.explode(F.regexp_extract_all("html", F.lit(ANCHOR_HREF), 1)).alias("href"))
+    hrefs = pages.select("url", F.explode(anchor_targets("html")).alias("href"))
     return hrefs.where(F.col("href").endswith(F.lit(suffix))).select(
         "url", F.concat(F.col("url"), F.lit("/"), F.col("href")).alias("link")
     )
@@ -195,7 +203,7 @@ def fetch_manifest(
     days = date_spine(spark, start, end, ascending=not newest_first)
     months = month_locations(days, base).select("url")
     listed = pages.join(months, "url", "left_semi")
-    hrefs = listed.select("url", F.explode(F.regexp_extract_all("html", F.lit(ANCHOR_HREF), 1)).alias("href"))
+    hrefs = listed.select("url", F.explode(anchor_targets("html")).alias("href"))
     wanted = hrefs.where(F.col("href").endswith(".gz") & F.col("href").contains("pageviews")).select(
         F.concat(F.col("url"), F.lit("/"), F.col("href")).alias("link"),
         F.col("href").alias("file_name"),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pagetally.functions.days import days_frame, tag_day
 from pagetally.operators.aggregates import presence_totals
+from pagetally.operators.filters import like
 from pagetally.operators.ordering import limit_then_filter, number_rows, top_k, top_k_per_group
 from pagetally.schemas import DAILY_VIEWS, day_list
 
@@ -78,7 +79,7 @@ def keyword_series(pv: DataFrame, days: Iterable, keyword: str, literal: bool =
     if literal:
         match = F.col("page_name").contains(F.lit(keyword))
     else:
-        match = F.col("page_name").like(f"%{keyword}%")
+        match = like(F.col("page_name"), f"%{keyword}%")
     sums = (
         pv.where(F.col("view_date").isin(wanted))
         .where(match)
@@ -92,7 +93,7 @@ def keyword_series(pv: DataFrame, days: Iterable, keyword: str, literal: bool =
 def page_rows_by_day(pv: DataFrame, days: Iterable, pattern: str, literal: bool = False) -> DataFrame:
     """Stored rows of the listed days whose whole title fits an SQL LIKE pattern
     (or equals ``pattern`` when ``literal``), unaggregated."""
-    match = F.col("page_name") == F.lit(pattern) if literal else F.col("page_name").like(pattern)
+    match = F.col("page_name") == F.lit(pattern) if literal else like(F.col("page_name"), pattern)
     return pv.where(F.col("view_date").isin(day_list(days))).where(match).select(
         *DAILY_VIEWS.fieldNames()
     )

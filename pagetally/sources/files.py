@@ -33,24 +33,6 @@ def read_text_files(
     )
 
 
-def spread(lines: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the source yields fewer splits than that.
-
-    Parsing text lines costs far more than reading them, so a source of a few
-    large splits (a Parquet file of a few row groups, a handful of gzip files)
-    would leave most cores idle. A source with enough splits is left as it is,
-    so large inputs never pay for the extra shuffle. Rows are spread by a hash
-    of their values, which is cheaper than a round-robin split (that sorts every
-    partition first so a retried task sends the same rows to the same place).
-    """
-    if lines.isStreaming:
-        return lines
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores, F.xxhash64(*lines.columns))
-    return lines
-
-
 def read_hourly_dumps(spark: SparkSession, root: str) -> DataFrame:
     """Lines of the hourly dumps under a dump folder (``*pageviews*.gz`` only)."""
     return read_text_files(spark, root, glob="*pageviews*.gz")

@@ -33,9 +33,9 @@ from pagetally.plans.ingest import (
 from pagetally.schemas import DAILY_VIEWS
 from pagetally.session import path_exists
 
-# Files may land long after their hour; the file source forgets files older than
-# this relative to the newest one, so it is set far beyond any backfill.
-MAX_FILE_AGE = "3650d"
+# The file source ignores files older than this relative to the newest one. A hundred
+# years reaches back before any file's time stamp, so no late file is ignored.
+MAX_FILE_AGE = "36500d"
 
 LANGUAGE_COUNTS = StructType(
     [
@@ -69,7 +69,7 @@ def _start(stream_writer, checkpoint_path: str, available_now: bool, interval: s
 
 def incremental_rollup(
     spark: SparkSession,
-    landing_root: str,
+    landing: str | DataFrame,
     table_path: str,
     staging_path: str,
     checkpoint_path: str,
@@ -81,7 +81,8 @@ def incremental_rollup(
 
     With ``available_now`` the query processes every file not yet seen and stops
     (the scheduled-job form); otherwise it keeps running every ``interval``.
-    Input files are left in place.
+    Input files are left in place. ``landing`` is the folder where dump files land,
+    or any streaming frame of ``(path, line)``.
 
     ``staging_path`` holds two tables, both partitioned by day and batch id:
     ``partial`` with each batch's sums of its own files, and ``total`` with the
@@ -94,7 +95,7 @@ def incremental_rollup(
     def process(batch: DataFrame, batch_id: int) -> None:
         rollup_batch(spark, batch, batch_id, table_path, staging_path)
 
-    stream = dump_file_stream(spark, landing_root, max_files_per_trigger)
+    stream = landing if isinstance(landing, DataFrame) else dump_file_stream(spark, landing, max_files_per_trigger)
     return _start(stream.writeStream.foreachBatch(process), checkpoint_path, available_now, interval)
 
 
@@ -212,7 +213,7 @@ def _latest_totals(spark: SparkSession, path: str, schema: StructType, days: lis
 
 def streaming_language_counts(
     spark: SparkSession,
-    landing_root: str,
+    landing: str | DataFrame,
     table_path: str,
     staging_path: str,
     checkpoint_path: str,
@@ -232,7 +233,7 @@ def streaming_language_counts(
     def process(batch: DataFrame, batch_id: int) -> None:
         language_counts_batch(spark, batch, batch_id, table_path, staging_path)
 
-    stream = dump_file_stream(spark, landing_root, max_files_per_trigger)
+    stream = landing if isinstance(landing, DataFrame) else dump_file_stream(spark, landing, max_files_per_trigger)
     return _start(stream.writeStream.foreachBatch(process), checkpoint_path, available_now, interval)
 
 

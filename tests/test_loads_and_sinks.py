@@ -48,8 +48,8 @@ def test_resumed_load_equals_one_uninterrupted_load(spark, sf001, tmp_path):
     pending = [p for p in daily_load.daily_file_paths(lines) if p not in daily_load.finished_files(spark, ledger)]
     partial = daily_load.classify_daily_lines(lines.where(F.col("path") == pending[0]).limit(50))
     partial.where("reason is null").select(
-        "view_date", "language", "page_name", "view_count", daily_load.source_of("path").alias("source")
-    ).write.mode("append").partitionBy("view_date", "source").parquet(table)
+        "view_date", "language", "page_name", "view_count", F.lit("load-9").alias("load")
+    ).write.mode("append").partitionBy("view_date", "load").parquet(table)
     resumed = daily_load.resume_daily_load(spark, lines, table, quarantine, ledger, files_per_run=3)
     assert _bag(resumed, "*") == whole
     assert daily_load.read_ledger(spark, ledger).count() == len(daily_load.daily_file_paths(lines))
@@ -62,8 +62,7 @@ def test_exported_daily_files_load_back_to_the_written_rows(spark, sf001, tmp_pa
     exported = file_sinks.read_exported_daily_files(spark, folder)
     written = pv.where("language is not null and view_count is not null")
     assert exported.count() == written.count()
-    files = spark.read.text(folder).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
-    loaded = daily_load.valid_daily_rows(files)
+    loaded = daily_load.valid_daily_rows(exported)
     assert _bag(loaded, "view_date", "language", "page_name", "view_count") == _bag(
         written, "view_date", "language", "page_name", "view_count"
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from pagetally.session import fresh_dir, path_exists, shared_dir
-from pagetally.sources.files import read_daily_files, read_hourly_dumps, spread
+from pagetally.sources.files import read_daily_files, read_hourly_dumps
 from tests.dumps import write_dump_folder, write_gzip_lines
 
 
@@ -16,13 +16,6 @@ def test_shared_folder_comes_from_the_session(spark):
     assert not path_exists(spark, a)
 
 
-def test_spread_only_inputs_with_few_splits(spark):
-    few = spark.range(100).coalesce(1)
-    assert spread(few).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    many = spark.range(100).repartition(spark.sparkContext.defaultParallelism * 2)
-    assert spread(many).rdd.getNumPartitions() == many.rdd.getNumPartitions()
-
-
 def test_readers_pick_their_files_by_name(spark, tmp_path):
     root = write_dump_folder(str(tmp_path / "dumps"))
     names = {os.path.basename(r.path) for r in read_hourly_dumps(spark, root).select("path").distinct().collect()}
