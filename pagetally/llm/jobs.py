@@ -101,9 +101,12 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     captures = web_archive.read_captures(spark, path, payloads=False).withColumn(
         "page_id", F.col("metadata.fields")["id"].cast("long")
     )
-    originals = captures.select(F.col("record_id").alias("refers_to"), F.col("page_id").alias("original"))
-    return captures.join(originals, "refers_to", "left").select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", F.col("original").alias("refers_to")
+    # A response stands for itself, so that the join has no key that many rows share.
+    target = F.coalesce("refers_to", "record_id").alias("target")
+    originals = captures.select(F.col("record_id").alias("target"), F.col("page_id").alias("original"))
+    return captures.select("*", target).join(originals, "target", "left").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type",
+        F.when(F.col("refers_to").isNotNull(), F.col("original")).alias("refers_to"),
     )
 
 

@@ -22,11 +22,11 @@ MOST_REPEATED_PERCENT = 20
 
 # Each rule's value in steps of its sketch, and the least spread in steps that its
 # thresholds assume, so that a uniform source does not turn small differences into faults.
-RULES: dict[str, tuple[Column, int]] = {
-    "word_length": (F.col("word_chars") * 10 / F.col("n_words"), 5),
-    "symbols": (F.col("n_symbols") * 1000 / F.col("word_chars"), 10),
-    "repeated_lines": (F.col("n_dup_lines") * 100 / F.col("n_lines"), 8),
-    "repeated_words": (F.col("n_repeat_words") * 100 / F.col("n_words"), 3),
+RULES = {
+    "word_length": ("word_chars * 10 / n_words", 5),
+    "symbols": ("n_symbols * 1000 / word_chars", 10),
+    "repeated_lines": ("n_dup_lines * 100 / n_lines", 8),
+    "repeated_words": ("n_repeat_words * 100 / n_words", 3),
 }
 # Spreads between the quartiles that a value may lie beyond them.
 FENCE = 6
@@ -107,7 +107,7 @@ def measures(text: Column) -> Column:
 def sketch_measures(measured: DataFrame, groups: list[str]) -> DataFrame:
     """Counts per group, rule and step; sketches of several batches merge by adding ``n``."""
     steps = F.explode(
-        F.array(*(F.struct(F.lit(name).alias("rule"), F.floor(value).alias("step")) for name, (value, _) in RULES.items()))
+        F.array(*(F.struct(F.lit(name).alias("rule"), F.floor(F.expr(value)).alias("step")) for name, (value, _) in RULES.items()))
     )
     return measured.where("n_words > 0").select(*groups, steps.alias("s")).groupBy(
         *groups, "s.rule", "s.step"
@@ -161,7 +161,7 @@ def rate_quality(
         F.lit(name),
     )
     words = F.col("n_words") > 0
-    broken = F.when(words, F.array_compact(F.array(*(fault(n, v) for n, (v, _) in RULES.items())))).otherwise(
+    broken = F.when(words, F.array_compact(F.array(*(fault(n, F.expr(v)) for n, (v, _) in RULES.items())))).otherwise(
         F.array().cast("array<string>")
     )
     failed = (F.col("n_words") < LEAST_WORDS) | (
