@@ -90,12 +90,12 @@ def test_coded_blocks_decode_alone(n):
 def test_packing_keeps_every_token_in_gapless_sequences(docs):
     packed = packing.pack_documents(docs.union(docs), tokenizer_path(jobs.TOKENIZER), capacity=64)
     rows = packed.collect()
-    found = Counter()
+    found, whole = Counter(), [expected_ids(t, 0) for t in odd_texts()]
     for row in rows:
-        want = expected_ids(odd_texts()[row.doc_id], 0)[row.start : row.start + row.length]
+        want = whole[row.doc_id][row.start : row.start + row.length]
         assert bytes(row.ids) == want.tobytes() and row.ids_crc32 == zlib.crc32(want)
         found[row.doc_id] += row.length
-    assert all(found[k] == 2 * len(expected_ids(t, 0)) for k, t in enumerate(odd_texts()))
+    assert all(found[k] == 2 * len(ids) for k, ids in enumerate(whole))
     sequences = packing.packed_sequences(packed).collect()
     assert sum(s.length for s in sequences) == sum(found.values())
     for s in sequences:
