@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -35,19 +37,32 @@ class WordEncoder:
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        self.spelling = ByteLevel(add_prefix_space=False, use_regex=False)
         self.known: dict[str, bytes] = {}
         self.mark = self.ids(_MARK)
         self.plain: dict[str, bytes] = {}
         self.closing = {c: self.ids(c).tobytes() for c in (".", ",")}
-        apart = np.concatenate([self.ids(x) for x in ("ab", ".", " cd\n", ",")])
-        if len(self.mark) != 1 or self.ids("Ab. cD,").tolist() != apart.tolist():
+        apart = np.concatenate([self.ids(x) for x in ("ab", ".", " cdé\n", ",")])
+        alone = b"".join([*self.lettered(["ab"]), self.closing["."], *self.lettered(["cdé"]), self.closing[","]])
+        if len(self.mark) != 1 or not self.ids("Ab. cDÉ,").tobytes() == apart.tobytes() == alone:
             raise ValueError(f"{path} does not treat words apart; use whole texts")
 
     def ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
+    def lettered(self, words: list[str]) -> list[bytes]:
+        """The ids of each word of lower-case letters. White space, case and word borders are
+        settled for these, so the vocabulary's model takes them without the steps before it."""
+        if not words:
+            return []
+        spelled = self.spelling.pre_tokenize_str(" ".join(words))[0][0].split(self.spelling.pre_tokenize_str(" ")[0][0])
+        tokenize = self.model.tokenize
+        return [array("I", [token.id for token in tokenize(word)]).tobytes() for word in spelled]
+
     def separate(self, words: list[str]) -> dict[str, bytes]:
         """The ids of each word, encoded together."""
         found = {}
@@ -61,18 +76,23 @@ class WordEncoder:
 
     def learn(self, words: list[str]) -> None:
         """Encode words and remember their ids."""
-        lettered, others = [], []
-        for word in words:
-            end = word[-1:] if word[-1:] in self.closing else ""
-            letters = word[: len(word) - len(end)].lower()
-            (lettered if letters.isalpha() else others).append((word, letters, end))
         if len(self.plain) > WORDS_KEPT:
             self.plain.clear()
         plain, closing = self.plain, self.closing
-        plain.update(self.separate(list({x for _, x, _ in lettered if x not in plain})))
-        self.known.update((word, plain[x] + closing[end] if end else plain[x]) for word, x, end in lettered)
-        self.known.update(self.separate([word for word, _, _ in others if _MARK not in word]))
-        self.known.update((word, self.ids(word).tobytes()) for word, _, _ in others if _MARK in word)
+        found, others = [], []
+        for word in words:
+            end = word[-1:] if word[-1:] in closing else ""
+            letters = (word[:-1] if end else word).lower()
+            # A capital sigma's lower case depends on its place, for str.lower alone.
+            if letters.isalpha() and is_normalized("NFC", letters) and "ς" not in letters:
+                found.append((word, letters, end))
+            else:
+                others.append(word)
+        new = list({letters for _, letters, _ in found}.difference(plain))
+        plain.update(zip(new, self.lettered(new), strict=True))
+        self.known.update((word, plain[x] + closing[end] if end else plain[x]) for word, x, end in found)
+        self.known.update(self.separate([word for word in others if _MARK not in word]))
+        self.known.update((word, self.ids(word).tobytes()) for word in others if _MARK in word)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
