@@ -11,6 +11,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 
 LANES = 2048
 _LOW = np.uint64(1 << 31)
@@ -37,9 +38,7 @@ def frequency_table(ids: np.ndarray) -> Table:
 
 def encode_block(ids: np.ndarray, table: Table) -> tuple[bytes, bytes]:
     """The word stream of one block and the lane states its decoder starts from."""
-    index = np.zeros(int(table.symbols[-1]) + 1, np.uint32)  # an entry per id of the vocabulary
-    index[table.symbols] = np.arange(len(table.symbols), dtype=np.uint32)
-    index = index[ids]
+    index = pd.Index(table.symbols).get_indexer(ids)
     frequency = table.frequencies.astype(np.uint64)
     start = np.concatenate([[0], np.cumsum(frequency)[:-1]]).astype(np.uint64)
     bits = np.uint64(table.bits)

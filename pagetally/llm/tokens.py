@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterator
+from itertools import chain, filterfalse
 from unicodedata import is_normalized
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, functions as F
 from pagetally.llm.words import slices
 
 # Words whose ids a worker remembers before it starts afresh, and the longest of them.
-WORDS_KEPT = 200_000
+WORDS_KEPT = 300_000
 LONGEST_KEPT = 64
 
 _MARK = "\x01"
@@ -26,6 +27,12 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _settled(letters: str) -> bool:
+    """Whether lower-case letters stay as they are when a tokenizer composes and lowers them.
+    A capital sigma's lower case depends on its place, for ``str.lower`` alone."""
+    return letters.isascii() or is_normalized("NFC", letters) and "ς" not in letters
+
+
 class WordEncoder:
     """Encode texts by their blank-separated words, each distinct word once.
 
@@ -44,7 +51,6 @@ class WordEncoder:
         self.spelling = ByteLevel(add_prefix_space=False, use_regex=False)
         self.known: dict[str, bytes] = {}
         self.mark = self.ids(_MARK)
-        self.plain: dict[str, bytes] = {}
         self.closing = {c: self.ids(c).tobytes() for c in (".", ",")}
         apart = np.concatenate([self.ids(x) for x in ("ab", ".", " cdé\n", ",")])
         alone = b"".join([*self.lettered(["ab"]), self.closing["."], *self.lettered(["cdé"]), self.closing[","]])
@@ -76,23 +82,22 @@ class WordEncoder:
 
     def learn(self, words: list[str]) -> None:
         """Encode words and remember their ids."""
-        if len(self.plain) > WORDS_KEPT:
-            self.plain.clear()
-        plain, closing = self.plain, self.closing
-        found, others = [], []
-        for word in words:
+        known, closing = self.known, self.closing
+        plain = [w for w in words if w.islower() and w.isalpha() and _settled(w)]
+        known.update(zip(plain, self.lettered(plain), strict=True))
+        shaped, others = [], []
+        for word in set(words).difference(plain):
             end = word[-1:] if word[-1:] in closing else ""
             letters = (word[:-1] if end else word).lower()
-            # A capital sigma's lower case depends on its place, for str.lower alone.
-            if letters.isalpha() and is_normalized("NFC", letters) and "ς" not in letters:
-                found.append((word, letters, end))
+            if letters.isalpha() and _settled(letters):
+                shaped.append((word, letters, end))
             else:
                 others.append(word)
-        new = list({letters for _, letters, _ in found}.difference(plain))
-        plain.update(zip(new, self.lettered(new), strict=True))
-        self.known.update((word, plain[x] + closing[end] if end else plain[x]) for word, x, end in found)
-        self.known.update(self.separate([word for word in others if _MARK not in word]))
-        self.known.update((word, self.ids(word).tobytes()) for word in others if _MARK in word)
+        new = list({letters for _, letters, _ in shaped}.difference(known))
+        known.update(zip(new, self.lettered(new), strict=True))
+        known.update([(word, known[x] + closing[end] if end else known[x]) for word, x, end in shaped])
+        known.update(self.separate([word for word in others if _MARK not in word]))
+        known.update((word, self.ids(word).tobytes()) for word in others if _MARK in word)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
@@ -100,13 +105,12 @@ class WordEncoder:
             self.known.clear()
         known = self.known
         words = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        new = list(set().union(*words).difference(known))
+        new = list(set(filterfalse(known.__contains__, chain.from_iterable(words))))
         self.learn(new)
         out = [b"".join(map(known.__getitem__, line)) for line in words]
-        for word in new:
-            if len(word) > LONGEST_KEPT:
-                del known[word]
-                self.plain.pop(word, None)
+        for word in [word for word in new if len(word) > LONGEST_KEPT]:
+            for form in (word, word.lower(), word[:-1].lower()):
+                known.pop(form, None)
         return out
 
 
