@@ -36,7 +36,7 @@ from pyspark.sql.types import (
 
 from pagetally.functions.days import day_label
 from pagetally.operators import aggregates, filters, joins, nested
-from pagetally.plans import approx, daily_load, ingest, manifest, reports
+from pagetally.plans import approx, daily_load, dump_reports, ingest, manifest, reports, trends, upkeep
 from pagetally.schemas import DAILY_VIEWS, DUMP_FILES, LINES, day_list, day_range
 from pagetally.session import fresh_dir
 from pagetally.sinks import files as file_sinks
@@ -1127,6 +1127,112 @@ def title_keyed_load(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- manifest
 
 
+def dump_folder_to_reports(
+    spark: SparkSession, root: str, table: str = "", reports_to: str = "", k: int = 50
+) -> DataFrame:
+    """Dumps in the folder tree ``root`` to the daily table ``table`` to CSV reports per day in
+    the folder ``reports_to``; new folders are taken for those not named."""
+    return dump_reports.dump_folder_to_reports(
+        spark, root, table or fresh_dir(spark, "daily_table"), reports_to or fresh_dir(spark, "reports"), k
+    )
+
+
+def reconcile_daily_load(spark: SparkSession, root: str) -> DataFrame:
+    """Keys whose rows or views differ between the stored table and the daily files behind it."""
+    return upkeep.reconcile_daily_load(daily_lines(spark, root), daily_views(spark, root))
+
+
+RECONCILE_DAILY_LOAD_SQL = f"""
+WITH {DAILY_LINES_SQL}, file_side AS (
+  SELECT view_date, language, page_name, count(*) AS n, sum(view_count) AS v
+  FROM daily_checked WHERE reason IS NULL GROUP BY ALL
+), stored_side AS (
+  SELECT view_date, language, page_name, count(*) AS n, sum(view_count) AS v
+  FROM daily_views WHERE view_date IN (SELECT view_date FROM daily_checked) GROUP BY ALL
+)
+SELECT coalesce(f.view_date, s.view_date), CASE WHEN f.n IS NULL THEN s.language ELSE f.language END,
+       coalesce(f.page_name, s.page_name),
+       CASE WHEN s.n IS NULL THEN 'missing' WHEN f.n IS NULL THEN 'extra' ELSE 'changed' END,
+       coalesce(f.n, 0), coalesce(s.n, 0), CAST(f.v AS BIGINT), CAST(s.v AS BIGINT)
+FROM file_side f FULL JOIN stored_side s
+  ON f.view_date = s.view_date AND f.page_name = s.page_name AND f.language IS NOT DISTINCT FROM s.language
+WHERE f.n IS DISTINCT FROM s.n OR f.v IS DISTINCT FROM s.v
+"""
+
+
+def join_title_spellings(spark: SparkSession, root: str) -> DataFrame:
+    """A copy of the daily table in which percent-encoded and plain spellings are one title."""
+    return upkeep.join_title_spellings(spark, daily_views(spark, root), fresh_dir(spark, "joined_titles"))
+
+
+def hourly_bursts(spark: SparkSession, root: str, factor: float = 5.0, min_views: int = 100) -> DataFrame:
+    """Titles whose views in one hour jump above their average over the 24 hours before."""
+    return trends.hourly_bursts(hourly_lines(spark, root), factor, min_views)
+
+
+HOURLY_BURSTS_SQL = f"""
+WITH {HOURLY_ROWS_SQL}, sums AS (
+  SELECT view_date, view_hour, language, page_name, CAST(sum(view_count) AS BIGINT) AS view_count,
+         view_date + to_hours(view_hour) AS moment
+  FROM hourly_valid WHERE view_hour IS NOT NULL GROUP BY ALL
+), held AS (
+  SELECT DISTINCT view_date + to_hours(view_hour) AS moment FROM hourly_parsed
+), hours AS (
+  SELECT a.moment, count(*) AS n FROM held a
+  JOIN held b ON b.moment >= a.moment - INTERVAL 24 HOUR AND b.moment < a.moment GROUP BY a.moment
+), windows AS (
+  SELECT *, coalesce(sum(view_count) OVER (
+    PARTITION BY language, page_name ORDER BY moment
+    RANGE BETWEEN INTERVAL 24 HOUR PRECEDING AND INTERVAL 1 HOUR PRECEDING), 0) AS s FROM sums
+)
+SELECT view_date, view_hour, language, page_name, view_count, CAST(s AS DOUBLE) / n AS baseline
+FROM windows JOIN hours USING (moment) WHERE view_count >= 100 AND view_count * n >= 5 * s
+"""
+
+
+def rising_words(
+    spark: SparkSession, root: str, before: Sequence = FIRST_WEEK, after: Sequence = WEEK, k: int = 100
+) -> DataFrame:
+    """The words in titles that gained most views from one period to another."""
+    return trends.rising_words(daily_views(spark, root), day_list(before), day_list(after), k)
+
+
+RISING_WORDS_SQL = f"""
+WITH rows_of AS (
+  SELECT view_date, coalesce(view_count, 0) AS v,
+         list_distinct(list_transform(regexp_extract_all(page_name, '[\\p{{L}}\\p{{M}}\\p{{Nd}}]+'), lambda w: lower(w))) AS words
+  FROM daily_views WHERE view_date IN ({_sql_days([*FIRST_WEEK, *WEEK])})
+), sums AS (
+  SELECT word, CAST(sum(CASE WHEN view_date IN ({_sql_days(FIRST_WEEK)}) THEN v ELSE 0 END) AS BIGINT) AS b,
+         CAST(sum(CASE WHEN view_date IN ({_sql_days(WEEK)}) THEN v ELSE 0 END) AS BIGINT) AS a
+  FROM (SELECT view_date, v, unnest(words) AS word FROM rows_of) GROUP BY word
+)
+SELECT row_number() OVER (ORDER BY a - b DESC, word) AS rank, word, b, a, a - b AS gain
+FROM sums WHERE a > b ORDER BY rank LIMIT 100
+"""
+
+
+def forecast_language_views(
+    spark: SparkSession, root: str, last_day=D(2024, 2, 22), horizon: int = 7
+) -> DataFrame:
+    """Each language's expected views for the days after ``last_day``."""
+    return trends.forecast_language_views(daily_views(spark, root), day_list([last_day])[0], horizon)
+
+
+def language_makeup(spark: SparkSession, root: str) -> DataFrame:
+    """The sites merged under each two-character language and their shares of its views."""
+    return trends.language_makeup(hourly_lines(spark, root))
+
+
+LANGUAGE_MAKEUP_SQL = f"""
+WITH {HOURLY_ROWS_SQL}, sums AS (
+  SELECT language, domain_code, CAST(sum(view_count) AS BIGINT) AS v FROM hourly_valid GROUP BY ALL
+), totals AS (SELECT language, sum(v) AS t FROM sums GROUP BY language)
+SELECT language, domain_code, v, CASE WHEN t <> 0 THEN CAST(v AS DOUBLE) / CAST(t AS DOUBLE) END
+FROM sums JOIN totals USING (language)
+"""
+
+
 def dump_file_calendar(spark: SparkSession, root: str) -> DataFrame:
     """Each held hourly dump's day and hour, read from its name."""
     return manifest.dump_file_calendar(dump_files(spark, root))
