@@ -1,12 +1,13 @@
-"""Secrets in text: known forms, and strings that pass a battery of randomness tests.
-
-Long unbroken strings are tested as symbols of the narrowest encoding that holds them.
-A string is ruled out if its runs about the middle of the alphabet or its correlation
-from symbol to symbol are unlikely for random symbols. For the rest, the chi-squared
-statistic of uniform use of the alphabet gives the chance that ordinary writing, whose
-symbols repeat more often, looks as even as this. Short strings can hardly get a small
-chance and long ones can. False discoveries are then controlled within each length class
-over the whole corpus.
+"""Secrets in text: known forms, and random strings that ordinary writing would not make.
+
+Long unbroken strings are rated as symbols of the narrowest encoding that holds them. A
+string is ruled out if its runs about the middle of the alphabet, its correlation from
+symbol to symbol or its repeated symbols are unlikely for random symbols. For the rest, the
+likelihood of the whole string as ordinary writing, against random symbols of its encoding,
+bounds the chance that ordinary writing looks as random as this. Ordinary writing is
+measured over the shorter words of the same corpus. Strings of digits, which have no order
+to go by, show by how evenly they use the alphabet. False discoveries are then controlled
+within each length class over the whole corpus.
 """
 
 from __future__ import annotations
@@ -14,13 +15,14 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from math import erfc, sqrt
+from math import erfc, exp, log, sqrt
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, functions as F
 
-from pagetally.llm.words import slices
+from pagetally.llm.words import slices, text_buffer
 from pagetally.session import fresh_dir
 
 # Known forms, in the order in which spans with the same start are listed.
@@ -44,6 +46,21 @@ _RANKS = [{c: k for k, c in enumerate(alphabet)} for alphabet in ENCODINGS]
 WRITING_AGREES = 0.065
 MOST_DEVIATION = 3.3
 
+# Symbols of long strings with their kinds: upper case, lower case, digits, signs.
+SYMBOLS = ENCODINGS[-1]
+LONG_SYMBOLS = 20
+_PLACE = {c: k for k, c in enumerate(SYMBOLS)}
+_KIND = np.repeat([0, 1, 2, 3], [26, 26, 10, 4])
+# Upper and lower case letters are spelled alike.
+_SPELLED = np.concatenate([np.arange(26), np.arange(40)])
+_GROUP = np.repeat([0, 1, 2], [26, 10, 4])
+# How often one kind follows another at least, whatever the corpus: its long strings may be
+# names in capitals or of joined words where its short ones are not.
+LEAST_CHANGES = np.array([[0.85, 0.4, 0.05, 0.05], [0.05, 0.85, 0.05, 0.05], [0.05, 0.05, 0.85, 0.05], [0.3, 0.3, 0.3, 0.1]])
+# Symbols that count as seen before any text, and the share of writing in unknown languages.
+PRIOR = 50
+UNKNOWN = 0.2
+
 
 def known_spans(text: str) -> list[tuple[str, int, int]]:
     """Spans of the known forms; ends are exclusive."""
@@ -52,9 +69,48 @@ def known_spans(text: str) -> list[tuple[str, int, int]]:
     return spans + [("hex", m.start(), m.end()) for m in HEX.finditer(text)]
 
 
-def writing_chance(text: str) -> float:
-    """The chance that ordinary writing has symbols as even as this string's, 1 if the
-    string's order is not random."""
+def writing_model(pairs: np.ndarray) -> np.ndarray:
+    """Log chances of each symbol after each other one, from counts of such pairs."""
+    kinds, spelled = np.zeros((4, 4)), np.zeros((40, 40))
+    np.add.at(kinds, (_KIND[:, None], _KIND[None, :]), pairs)
+    np.add.at(spelled, (_SPELLED[:, None], _SPELLED[None, :]), pairs)
+    changes = (kinds + PRIOR * LEAST_CHANGES) / (kinds.sum(1, keepdims=True) + PRIOR)
+    same = _GROUP[:, None] == _GROUP[None, :]
+    even = 1 / same.sum(0)
+    follows = (1 - UNKNOWN) * (spelled + PRIOR * even) / (spelled @ same + PRIOR) + UNKNOWN * even
+    return np.log(np.maximum(changes, LEAST_CHANGES)[_KIND[:, None], _KIND]) + np.log(follows[_SPELLED[:, None], _SPELLED])
+
+
+def count_pairs(docs: DataFrame, text_col: str) -> np.ndarray:
+    """How often each symbol follows each other one in words too short to be tested."""
+    n = len(SYMBOLS)
+    codes = np.full(256, n)
+    codes[np.frombuffer(SYMBOLS.encode(), np.uint8)] = np.arange(n)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(n * n, np.int64)
+        for batch in (part for whole in batches for part in slices(whole, "text")):
+            data, at = text_buffer(batch.column("text"))
+            code = np.append(codes[data], n)
+            joined = (code[:-1] < n) & (code[1:] < n)
+            joined[at[(at > 0) & (at <= len(data))] - 1] = False
+            ends = np.flatnonzero(~joined)
+            sizes = np.diff(ends, prepend=-1)
+            pairs = np.flatnonzero(joined & np.repeat(sizes < LONG_SYMBOLS, sizes))
+            total += np.bincount(code[pairs] * n + code[pairs + 1], minlength=n * n)
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(total[seen])], ["pair", "n"])
+
+    found = docs.select(F.col(text_col).alias("text")).mapInArrow(run, "pair int, n long")
+    out = np.zeros(n * n)
+    for row in found.groupBy("pair").agg(F.sum("n").alias("n")).collect():
+        out[row["pair"]] = row["n"]
+    return out.reshape(n, n)
+
+
+def writing_chance(text: str, model: np.ndarray) -> float:
+    """A bound on the chance that ordinary writing looks as random as this string, 1 if the
+    string itself does not look random."""
     ranks = next(r for r in _RANKS if all(c in r for c in text))
     size, n = len(ranks), len(text)
     values = [ranks[c] for c in text]
@@ -71,11 +127,21 @@ def writing_chance(text: str) -> float:
         return 1.0
     if abs(serial / power) * sqrt(n) > MOST_DEVIATION:
         return 1.0
+    # Pairs of equal symbols are close to a Poisson count, whose root has a spread of one half.
+    equal = sum(c * (c - 1) for c in Counter(text).values()) / 2
+    if 2 * (sqrt(equal + 0.375) - sqrt(n * (n - 1) / 2 / size + 0.375)) > MOST_DEVIATION:
+        return 1.0
 
-    uneven = size / n * sum(c * c for c in Counter(text).values()) - n
-    excess = n * max(size * WRITING_AGREES - 1, 0.75)
-    z = (uneven - (size - 1) - excess) / sqrt(2 * (size - 1 + 2 * excess))
-    return 0.5 * erfc(-z / sqrt(2))
+    if size == len(_DIGITS):
+        uneven = size / n * (2 * equal + n) - n
+        excess = n * max(size * WRITING_AGREES - 1, 0.75)
+        z = (uneven - (size - 1) - excess) / sqrt(2 * (size - 1 + 2 * excess))
+        return 0.5 * erfc(-z / sqrt(2))
+    # Writing makes strings that are r times likelier as random ones with a chance of 1 / r at
+    # most, for each encoding.
+    places = [_PLACE[c] for c in text]
+    ratio = float(model[places[:-1], places[1:]].sum()) + (n - 1) * log(size) + log(len(ENCODINGS))
+    return exp(min(ratio, 0.0))
 
 
 def find_secrets(
@@ -91,9 +157,10 @@ def find_secrets(
     """
     spark = docs.sparkSession
     path = fresh_dir(spark, "secrets")
+    model = writing_model(count_pairs(docs, text_col))
     span = "struct<start: int, rank: int, kind: string, end: int>"
     docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        _scan, f"id long, known array<{span}>, tested array<struct<start: int, end: int, chance: double>>"
+        lambda batches: _scan(batches, model), f"id long, known array<{span}>, tested array<struct<start: int, end: int, chance: double>>"
     ).write.parquet(path)
     found = spark.read.parquet(path)
 
@@ -118,7 +185,7 @@ def find_secrets(
     )
 
 
-def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan(batches: Iterator[pa.RecordBatch], model: np.ndarray) -> Iterator[pa.RecordBatch]:
     span = pa.struct([("start", pa.int32()), ("rank", pa.int32()), ("kind", pa.string()), ("end", pa.int32())])
     test = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("chance", pa.float64())])
     for batch in (part for whole in batches for part in slices(whole, "text")):
@@ -131,7 +198,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known.append([{"start": a, "rank": KINDS.index(kind), "kind": kind, "end": b} for kind, a, b in spans])
             tested.append(
                 [
-                    {"start": m.start(), "end": m.end(), "chance": writing_chance(m[0])}
+                    {"start": m.start(), "end": m.end(), "chance": writing_chance(m[0], model)}
                     for m in LONG.finditer(text)
                     if not any(a < m.end() and m.start() < b for _, a, b in spans)
                 ]

@@ -180,6 +180,33 @@ def test_secrets_of_known_forms_and_random_strings(spark):
     assert hidden[3] == texts[3] and hidden[4] is None
 
 
+def test_random_keys_of_all_encodings_are_found_among_long_words(spark):
+    # Keys are made up for the test; one long string in twenty is one.
+    rng = random.Random(11)
+    digits, lower, upper = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    forms = {
+        "hex": (digits + "abcdef", (20, 24, 31)), "upper hex": (digits + "ABCDEF", (20, 24, 32, 40)),
+        "base32": (upper + "234567", (20, 24, 32, 40)), "base36": (digits + lower, (20, 24, 32, 40)),
+        "base62": (digits + lower + upper, (20, 24, 32, 40)),
+    }
+    rows, keys = [], {}
+    for form, (alphabet, sizes) in forms.items():
+        for size in sizes:
+            for _ in range(20):
+                key = "".join(rng.choices(alphabet, k=size))
+                keys[len(rows)] = form, size, key
+                longs = ["".join(rng.choices(WORDS, k=size // 4 + 2)) for _ in range(19)]
+                longs = [w.upper() if k % 5 == 0 else w for k, w in enumerate(longs)]
+                rows.append((len(rows), " ".join([*rng.choices(WORDS, k=60), key, *longs])))
+    found, hits = secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect(), Counter()
+    for row in found:
+        form, size, key = keys[row.doc_id]
+        spans = [rows[row.doc_id][1][s.start : s.end] for s in row.spans]
+        assert set(spans) <= {key}
+        hits[form, size] += len(spans)
+    assert all(hits[form, size] >= 16 for form, (_, sizes) in forms.items() for size in sizes), hits
+
+
 def test_quality_measures_match_brute_force(docs):
     for row in quality_rules.rate_quality(docs).collect():
         text = odd_texts()[row.doc_id] or ""
