@@ -1,13 +1,15 @@
 """Licence statements in text, found with a suffix automaton of their words.
 
 The automaton holds every run of words of every template. Streaming a text through it
-gives, at each word, the longest run ending there that some template contains. Long
+gives, at each word, the longest run ending there that each template contains. Long
 runs are chained in the order of their template, so a statement with changed or missing
-words still covers most of it.
+words still covers most of it. Licences share much of their wording: where spans overlap,
+the template that fits the text best stands.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -101,12 +103,22 @@ class SuffixAutomaton:
                 self.places[suffix][which] = end
                 suffix = self.link[suffix]
 
-    def runs(self, symbols: Iterable[int]) -> Iterator[tuple[int, int, int]]:
-        """Runs that cannot be made longer at their end: ``end, length, state``."""
-        state = length = at = 0
-        for at, symbol in enumerate(symbols):
-            if symbol not in self.next[state] and length:
-                yield at, length, state
+    def _held(self, state: int, length: int, least: int) -> dict[int, tuple[int, int]]:
+        """Each sequence's longest run of ``least`` or more that ends here, with its place."""
+        held: dict[int, tuple[int, int]] = {}
+        while length >= least:
+            for which, place in self.places[state].items():
+                held.setdefault(which, (length, place))
+            state = self.link[state]
+            length = self.length[state]
+        return held
+
+    def runs(self, symbols: Iterable[int], least: int) -> Iterator[tuple[int, int, int, int]]:
+        """Runs that cannot be made longer at their end within their sequence: ``end, length,
+        sequence, place``."""
+        state = length = 0
+        held: dict[int, tuple[int, int]] = {}
+        for at, symbol in enumerate([*symbols, -1]):
             while state and symbol not in self.next[state]:
                 state = self.link[state]
                 length = self.length[state]
@@ -114,8 +126,12 @@ class SuffixAutomaton:
                 state, length = self.next[state][symbol], length + 1
             else:
                 length = 0
-        if length:
-            yield at + 1, length, state
+            if held or length >= least:
+                now = self._held(state, length, least)
+                for which, (size, place) in held.items():
+                    if which not in now or now[which][0] <= size:
+                        yield at, size, which, place
+                held = now
 
 
 class LicenseScanner:
@@ -144,39 +160,49 @@ class LicenseScanner:
         firsts, lasts = np.concatenate([[0], breaks]), np.concatenate([breaks, [len(known)]])
         long = lasts - firsts >= LEAST_RUN
         runs = [
-            (int(known[a]) + end, length, state)
+            (int(known[a]) + end, length, which, place)
             for a, b in zip(firsts[long], lasts[long], strict=True)
-            for end, length, state in self.automaton.runs(found[known[a:b]].tolist())
-            if length >= LEAST_RUN
+            for end, length, which, place in self.automaton.runs(found[known[a:b]].tolist(), LEAST_RUN)
         ]
         return sorted(phrases), self._chain(runs)
 
-    def _chain(self, runs: list[tuple[int, int, int]]) -> list[Span]:
+    def _chain(self, runs: list[tuple[int, int, int, int]]) -> list[Span]:
         """Join runs that follow each other in the text and in a template."""
-        spans: list[Span] = []
+        spans: list[tuple[float, int, Span]] = []  # fit, words covered, span
         open_chains: dict[int, list[int]] = {}  # template -> first word, end, end in template, words covered
 
         def close(which: int) -> None:
             first, end, _, covered = open_chains.pop(which)
             if covered >= LEAST_COVERED * self.sizes[which]:
-                spans.append(Span(self.labels[which], first, end, covered / self.sizes[which]))
-
-        for end, length, state in runs:
-            for which, place in self.automaton.places[state].items():
-                chain = open_chains.get(which)
-                if chain:
-                    new = min(length, end - chain[1], place - chain[2])
-                    if new > 0 and end - length - chain[1] <= MOST_GAP:
-                        chain[1:] = end, place, chain[3] + new
-                        continue
-                    if place - length <= chain[2] - self.sizes[which] // 2 or end - length - chain[1] > MOST_GAP:
-                        close(which)
-                    else:
-                        continue
-                open_chains[which] = [end - length, end, place, length]
+                # Words of the text that the template lacks count like words of the template that the text lacks.
+                fit = covered / (self.sizes[which] + end - first - covered)
+                spans.append((fit, covered, Span(self.labels[which], first, end, covered / self.sizes[which])))
+
+        for end, length, which, place in runs:
+            chain = open_chains.get(which)
+            if chain:
+                new = min(length, end - chain[1], place - chain[2])
+                if new > 0 and end - length - chain[1] <= MOST_GAP:
+                    chain[1:] = end, place, chain[3] + new
+                    continue
+                if place - length <= chain[2] - self.sizes[which] // 2 or end - length - chain[1] > MOST_GAP:
+                    close(which)
+                else:
+                    continue
+            open_chains[which] = [end - length, end, place, length]
         for which in list(open_chains):
             close(which)
-        return sorted(spans, key=lambda s: (s.first, s.end, s.label))
+        return best_fitting(spans)
+
+
+def best_fitting(spans: list[tuple[float, int, Span]]) -> list[Span]:
+    """Of spans that overlap, the one with the best fit, then with the most words covered."""
+    kept: list[Span] = []
+    for _, _, span in sorted(spans, key=lambda s: (-s[0], -s[1], s[2].first, s[2].label)):
+        at = bisect_left(kept, span.end, key=lambda s: s.first)
+        if not at or kept[at - 1].end <= span.first:
+            kept.insert(at, span)
+    return kept
 
 
 def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -184,7 +210,7 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     ``phrases`` holds ``(first, label)`` for every place of a phrase and ``spans`` holds
     ``(label, first, end, covered)`` for statements covered to ``LEAST_COVERED`` or more, in
-    words from 0. Null and empty texts have no words; repeated texts get equal results;
+    words from 0, without overlaps. Null and empty texts have no words; repeated texts get equal results;
     other columns are ignored; an empty table gives an empty result.
     """
 

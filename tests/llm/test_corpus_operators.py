@@ -232,6 +232,28 @@ def test_licences_survive_changed_words(spark):
     assert not found[2].spans and found[3].n_words == 0
 
 
+def test_statements_get_the_licence_that_fits_best(spark):
+    work = "This work is licensed under a Creative Commons"
+    texts = {
+        f"{work} Attribution 4.0 International License": ["cc-by"],
+        f"{work} Attribution-NonCommercial 4.0 International License": ["cc-by-nc"],
+        f"{work} Attribution-NoDerivatives 4.0 International License": ["cc-by-nd"],
+        f"{work} Attribution-NonCommercial-ShareAlike 3.0 Unported License": ["cc-by-nc-sa"],
+        "see https://creativecommons.org/licenses/by-nc-nd/4.0/ for terms": ["cc-by-nc-nd"],
+        "made available under the terms of the Eclipse Public License 2.0": ["epl"],
+        "This is free and unencumbered software released into the public domain.": ["unlicense"],
+        "Distributed under the Boost Software License, Version 1.0.": ["boost"],
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held "
+        "liable for any damages arising from the use of this software. Permission is granted to anyone to use this software "
+        "for any purpose, including commercial applications, and to alter it and redistribute it freely": ["zlib"],
+        "Released under the MIT License. Distributed under the Boost Software License, Version 1.0.": ["mit", "boost"],
+        "Licensed under Creative Commons, released under the artistic lead and under the terms of the contract": [],
+    }
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [s.label for s in r.spans] for r in licenses.find_licenses(frame).collect()}
+    assert [found[k] for k in range(len(texts))] == list(texts.values())
+
+
 def test_trees_learn_an_interaction():
     x = np.random.default_rng(0).random((4000, 5))
     y = ((x[:, 1] > 0.5) ^ (x[:, 3] > 0.3)).astype(float)
