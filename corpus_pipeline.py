@@ -2,6 +2,7 @@
 
 Each stage takes the documents that the stage before kept and returns documents with the
 same columns; the last one returns token pieces with their places in training sequences.
+Ids may repeat or be null: stages tell rows apart by keys of their own.
 Stages are written as Parquet and read again, so a stage that was finished is not run anew
 when a later one loses executors.
 """
@@ -12,20 +13,26 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pagetally.llm import mixing, near_duplicates, packing, quality_model, quality_rules, secrets
 from pagetally.llm.jobs import LEAST_QUALITY, TOKENIZER, table
+from pagetally.llm.row_keys import ROW, with_row_keys
 from pagetally.llm.tokens import tokenizer_path
 from pagetally.session import fresh_dir
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop the documents that the model trained on ``labels`` rejects."""
-    scores = quality_model.score_quality(docs, table(spark, root, "labels"))
-    return docs.join(scores.where(F.col("score") < LEAST_QUALITY), "doc_id", "left_anti")
+    rows = with_row_keys(docs)
+    scores = quality_model.score_quality(rows, table(spark, root, "labels"), row_col=ROW)
+    return rows.join(scores.where(F.col("score") < LEAST_QUALITY), ROW, "left_anti").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group that shares 80 % of its five-word shingles."""
-    groups = near_duplicates.near_duplicates(docs, percent=80)
-    return docs.join(groups.where(~F.col("kept")), "doc_id", "left_anti")
+    """Keep one document of each group that shares 80 % of its five-word shingles, the one
+    with the smallest id."""
+    rows = with_row_keys(docs)
+    groups = near_duplicates.near_duplicates(rows, percent=80, id_col=ROW).select(ROW, "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))[ROW].alias(ROW)
+    kept = groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(first).select(ROW)
+    return rows.join(groups.join(kept, ROW, "left_anti"), ROW, "left_anti").select(*docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -38,8 +45,10 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat or drop documents so that sources have their target share of words."""
     words = F.size(quality_rules.words_of(F.col("text"))).cast("long")
-    mixed = mixing.mix_sources(docs.select("doc_id", "source", words.alias("size")))
-    taken = docs.join(mixed.where("copies > 0").select("doc_id", "copies"), "doc_id")
+    rows = with_row_keys(docs)
+    sized = rows.select(ROW, "source", words.alias("size"), F.xxhash64(*docs.columns).alias("content"))
+    mixed = mixing.mix_sources(sized, id_col=ROW, rank_col="content")
+    taken = rows.join(mixed.where("copies > 0").select(ROW, "copies"), ROW)
     return taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select(*docs.columns)
 
 

@@ -95,7 +95,7 @@ def balance(classes: DataFrame, goals: DataFrame) -> DataFrame:
 
 def mix_sources(
     sized: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, id_col: str = "doc_id",
-    source_col: str = "source", size_col: str = "size",
+    source_col: str = "source", size_col: str = "size", rank_col: str | None = None,
 ) -> DataFrame:
     """Choose how often each document is taken so that sources meet their target sizes.
 
@@ -103,6 +103,8 @@ def mix_sources(
     ``id_col, size, source_size, target, copies, taken``: ``copies`` is 0 to ``CAP`` and
     ``taken`` is copies times size. A null source is a source of its own. Documents of size
     0 are taken once. Equal input gives equal output. An empty table gives an empty result.
+    Documents of one source and size are ranked by id, or by a ``rank_col`` before it where
+    ids depend on how the rows are stored.
 
     Copies are rounded by size class, largest first, each class taking up the error of those
     before it; within a class, documents are ranked in groups so that no task holds a large
@@ -110,9 +112,11 @@ def mix_sources(
     """
     spark = sized.sparkSession
     path = fresh_dir(spark, "mixing")
-    group = F.pmod(F.xxhash64(id_col), F.lit(RANK_GROUPS)).alias("part")
+    group = F.pmod(F.xxhash64(rank_col or id_col), F.lit(RANK_GROUPS)).alias("part")
+    rank = [F.col(rank_col).alias("rank")] if rank_col else []
     sized.select(
-        F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.col(size_col).cast("long").alias("size"), group
+        F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.col(size_col).cast("long").alias("size"), group,
+        *rank,
     ).write.parquet(f"{path}/sizes")
     docs = spark.read.parquet(f"{path}/sizes")
     parts = docs.groupBy("source", "size", "part").agg(F.count("*").alias("n")).checkpoint()
@@ -130,7 +134,7 @@ def mix_sources(
     placed = placed.join(copies, same(placed, copies, "source", "size")).select(
         placed["source"], placed["size"], "part", "before", "class_n", "class_copies", "source_size", "target"
     )
-    nth = F.row_number().over(Window.partitionBy("source", "size", "part").orderBy("id"))
+    nth = F.row_number().over(Window.partitionBy("source", "size", "part").orderBy(*(["rank"] if rank_col else []), "id"))
     ranked = docs.withColumn("nth", nth)
     last = F.col("before") + F.col("nth")
     dealt = lambda k: F.expr("class_copies") * k - F.pmod(F.col("class_copies") * k, F.col("class_n"))

@@ -75,10 +75,13 @@ def _repetition(words: Words) -> np.ndarray:
 
 def score_quality(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
-    training_rows: int = TRAINING_ROWS,
+    training_rows: int = TRAINING_ROWS, row_col: str | None = None,
 ) -> DataFrame:
     """Learn 0/1 labels and score every document: ``id_col, held_out, score``.
 
+    A ``row_col`` of whole numbers is returned after the id, to tell rows apart whose ids
+    repeat or are null.
+
     Documents whose id, written as text, has a CRC-32 divisible by 5 are held out: their
     labels are never learned. The model is fitted on at most ``training_rows`` of the other
     labelled documents; all documents are scored. Inputs are statistics of the text alone.
@@ -88,8 +91,9 @@ def score_quality(
     """
     spark = docs.sparkSession
     path = fresh_dir(spark, "quality-model")
-    docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        _statistics, "id long, x array<double>"
+    row, row_type = ([F.col(row_col).alias("row")], "row long, ") if row_col else ([], "")
+    docs.select(F.col(id_col).cast("long").alias("id"), *row, F.col(text_col).alias("text")).mapInArrow(
+        _statistics, f"id long, {row_type}x array<double>"
     ).write.parquet(path)
     held_out = F.crc32(F.col("id").cast("string")) % 5 == 0
     rows = spark.read.parquet(path).withColumn("held_out", held_out)
@@ -98,20 +102,24 @@ def score_quality(
     sample = sample.select("x", "label").toPandas()
     x = np.array(sample["x"].tolist(), np.float64).reshape(-1, len(FEATURES))
     model = train(x, sample["label"].to_numpy(np.float64))
-    return rows.mapInArrow(lambda batches: _scores(batches, model), "id long, held_out boolean, score double").select(
-        F.col("id").alias(id_col), "held_out", "score"
-    )
+    return rows.mapInArrow(
+        lambda batches: _scores(batches, model), f"id long, {row_type}held_out boolean, score double"
+    ).withColumnsRenamed({"id": id_col, "row": row_col} if row_col else {"id": id_col})
 
 
 def _statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in (part for whole in batches for part in slices(whole, "text")):
         x = document_statistics(batch.column("text"))
-        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(list(x), pa.list_(pa.float64()))], ["id", "x"])
+        keys = [c for c in batch.schema.names if c != "text"]
+        yield pa.RecordBatch.from_arrays(
+            [*(batch.column(c) for c in keys), pa.array(list(x), pa.list_(pa.float64()))], [*keys, "x"]
+        )
 
 
 def _scores(batches: Iterator[pa.RecordBatch], model: Trees) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         x = batch.column("x").flatten().to_numpy().reshape(batch.num_rows, len(FEATURES))
+        keys = [c for c in batch.schema.names if c != "x"]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), batch.column("held_out"), pa.array(model.probability(x))], ["id", "held_out", "score"]
+            [*(batch.column(c) for c in keys), pa.array(model.probability(x))], [*keys, "score"]
         )

@@ -22,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, functions as F
 
+from pagetally.llm.row_keys import ROW, with_row_keys
 from pagetally.llm.words import slices, text_buffer
 from pagetally.session import fresh_dir
 
@@ -209,14 +210,15 @@ def _scan(batches: Iterator[pa.RecordBatch], model: np.ndarray) -> Iterator[pa.R
         )
 
 
-def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", mark: str = "[SECRET]") -> DataFrame:
+def redact_secrets(docs: DataFrame, text_col: str = "text", mark: str = "[SECRET]") -> DataFrame:
     """The same rows and columns with every secret in ``text_col`` replaced by ``mark``.
 
     Overlapping spans are replaced once. Texts without secrets, null ones included, stay
-    as they are.
+    as they are. No ids are needed.
     """
-    spans = find_secrets(docs, id_col=id_col, text_col=text_col).where(F.size("spans") > 0).select(
-        F.col(id_col).alias("_id"), F.col("spans").alias("_spans")
+    rows = with_row_keys(docs)
+    spans = find_secrets(rows, id_col=ROW, text_col=text_col).where(F.size("spans") > 0).select(
+        F.col(ROW).alias("_id"), F.col("spans").alias("_spans")
     )
     text = F.col(f"`{text_col}`")
     state = F.aggregate(
@@ -231,7 +233,7 @@ def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         ),
         lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))),
     )
-    return docs.join(spans, F.col(id_col) == F.col("_id"), "left").select(
+    return rows.join(spans, F.col(ROW) == F.col("_id"), "left").select(
         *(F.when(F.col("_id").isNotNull(), state).otherwise(text).alias(c) if c == text_col else F.col(f"`{c}`")
           for c in docs.columns)
     )

@@ -313,6 +313,27 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, data_root):
     assert 0 < packed.select("doc_id").distinct().count() <= docs.count()
 
 
+def test_stages_tell_rows_with_repeated_and_null_ids_apart(spark, data_root):
+    # Texts and passwords are made up for the test.
+    ids = [7, 7, 7, None, None, None, 8, 9]
+    texts = [f"{prose(50 + k, 40)} password=madeup{k}word" for k in range(7)] + [None]
+    frame = spark.createDataFrame([(i, t, "en", "a", 1) for i, t in zip(ids, texts, strict=True)], DOCS)
+    folder = f"{data_root}/sf0.001"
+    hidden = corpus_pipeline.hide_secrets(spark, frame, folder).collect()
+    assert Counter(r.doc_id for r in hidden) == Counter(ids)
+    assert {r.text for r in hidden} == {t and re.sub("password=.*", "[SECRET]", t) for t in texts}
+
+    twice = corpus_pipeline.drop_near_duplicates(spark, frame.union(frame), folder).collect()
+    assert Counter(r.text for r in twice if r.text) == Counter(t for t in texts if t)
+    mixed = Counter(r.text for r in corpus_pipeline.mix_sources(spark, frame, folder).collect())
+    assert max(mixed.values()) <= 2 and sum(mixed.values()) >= 10 and any(mixed[t] for t in texts[3:6])
+
+    docs = jobs.table(spark, folder, "documents").where("text is not null").dropDuplicates(["text"])
+    nameless = docs.withColumn("doc_id", F.lit(None).cast("long"))
+    good = Counter(r.text for r in corpus_pipeline.drop_low_quality(spark, docs.union(nameless), folder).collect())
+    assert set(good.values()) == {2} and len(good) < docs.count()
+
+
 def test_words_encoded_apart_equal_whole_texts():
     texts = [
         "ΟΔΟΣ ΟΔΟΣ. Σ ς", "éa É", "İstanbul, K Å ﬁ ǅ", "ßẞ ŉ 각", "it's IT'S a.b a. . , ..", "\x01 a\x01b",
