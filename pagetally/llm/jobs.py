@@ -9,12 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from pagetally.llm import licenses, mixing, near_duplicates, packing, quality_model, quality_rules, secrets
-from pagetally.llm import token_store, vector_duplicates, web_archive
+from pagetally.llm import fill_in_middle, licenses, merge_replay, mixing, near_duplicates, packing, quality_model
+from pagetally.llm import quality_rules, secrets, token_alignment, token_store, vector_duplicates, web_archive
 from pagetally.llm.tokens import tokenizer_path
 from pagetally.session import fresh_dir
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
+PIECE_MODEL = "piece_bpe_32k.model"
 # Documents scoring less are taken to be of low quality.
 LEAST_QUALITY = 0.3
 
@@ -116,3 +119,29 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "source", F.size(quality_rules.words_of(F.col("text"))).cast("long").alias("size")
     )
     return mixing.mix_sources(sized).select("doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How a byte-level and a sentencepiece tokenizer cut each document alike."""
+    return token_alignment.align_tokens(
+        table(spark, root, "documents"), tokenizer_path(BYTE_TOKENIZER), tokenizer_path(PIECE_MODEL)
+    )
+
+
+def fill_in_middle_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Rearrange all documents by lines, and take each rearranged text back to its source."""
+    done = fill_in_middle.fill_in_middle(table(spark, root, "documents"))
+    source = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return done.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(source, 256).alias("restored_sha256"),
+    )
+
+
+def byte_pair_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Encode all documents by byte pairs and decode the ids: digests of both."""
+    ranks = tokenizer_path(BYTE_RANKS)
+    decoded = merge_replay.decode_ids(merge_replay.encode_texts(table(spark, root, "documents"), ranks), ranks)
+    return decoded.select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
