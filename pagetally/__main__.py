@@ -32,8 +32,9 @@ def _job_names() -> list[str]:
     )
 
 
-def _value(text: str, default):
-    if isinstance(default, dt.datetime):
+def _value(text: str, parameter: inspect.Parameter):
+    default = parameter.default
+    if isinstance(default, dt.datetime) or "datetime" in str(parameter.annotation):
         return dt.datetime.fromisoformat(text)
     if isinstance(default, dt.date):
         return dt.date.fromisoformat(text)
@@ -64,7 +65,12 @@ def main(argv: list[str] | None = None) -> int:
         name = flag.removeprefix("--").replace("-", "_")
         if name not in params or name in ("spark", "root"):
             parser.error(f"{args.job} takes no parameter {flag}")
-        kwargs[name] = _value(next(it), params[name].default)
+        kwargs[name] = _value(next(it), params[name])
+    missing = [
+        name for name, p in params.items() if p.default is p.empty and name not in kwargs and name not in ("spark", "root")
+    ]
+    if missing:
+        parser.error(f"{args.job} needs --{', --'.join(missing)}")
 
     started_here = SparkSession.getActiveSession() is None
     spark = builder(args.master, app_name=f"pagetally-{args.job}").getOrCreate()

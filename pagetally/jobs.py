@@ -24,6 +24,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
     ArrayType,
     DoubleType,
@@ -36,13 +37,14 @@ from pyspark.sql.types import (
 
 from pagetally.functions.days import day_label
 from pagetally.operators import aggregates, filters, joins, nested
-from pagetally.plans import approx, daily_load, dump_reports, ingest, manifest, reports, trends, upkeep
+from pagetally.plans import approx, daily_load, dump_reports, ingest, landed_files, manifest, reports, trends, upkeep
 from pagetally.schemas import DAILY_VIEWS, DUMP_FILES, LINES, day_list, day_range
 from pagetally.session import fresh_dir
 from pagetally.sinks import files as file_sinks
 from pagetally.sinks import jdbc, results
 from pagetally.sources.files import read_table
 from pagetally.sources import tables as table_sources
+from pagetally.streaming import incremental
 
 D = dt.date
 
@@ -961,6 +963,46 @@ GROUP BY view_date, language, page_name
 """
 
 
+def update_daily_table(spark: SparkSession, root: str, table: str, staging: str, checkpoint: str) -> DataFrame:
+    """Fold the dump files that landed under the folder ``root`` since the last run into the
+    daily table; for scheduled runs. Returns the table."""
+    _finished(incremental.incremental_rollup(spark, root, table, staging, checkpoint))
+    return incremental.read_incremental_table(spark, table)
+
+
+def update_language_counts(spark: SparkSession, root: str, table: str, staging: str, checkpoint: str) -> DataFrame:
+    """Fold the dump files that landed under the folder ``root`` since the last run into the
+    views per day and language; for scheduled runs. Returns these."""
+    _finished(incremental.streaming_language_counts(spark, root, table, staging, checkpoint))
+    return incremental.read_language_counts(spark, table)
+
+
+def publish_complete_days(
+    spark: SparkSession, root: str, published: str, state: str, checkpoint: str, k: int = 50
+) -> DataFrame:
+    """Publish the top pages of the days whose 24 dump files have landed under the folder
+    ``root`` since the last run; for scheduled runs. Returns all that is published."""
+    _finished(incremental.publish_complete_days(spark, root, published, state, checkpoint, k=k))
+    return landed_files.read_published(spark, published)
+
+
+def nightly_update(
+    spark: SparkSession, root: str, table: str, log: str, state: str, run_at: dt.datetime | None = None
+) -> DataFrame:
+    """One scheduled run: bring the daily table up to date with the dumps under the folder
+    ``root`` and log what changed on each day. ``run_at`` is now unless given; repeat a
+    stopped run with its own time. Returns the log."""
+    run_at = run_at or dt.datetime.now(dt.timezone.utc)
+    files, read_lines = landed_files.listed_dumps(spark, root), landed_files.lines_of_files(spark)
+    return landed_files.nightly_update(spark, files, run_at, read_lines, table, log, state)
+
+
+def _finished(query: StreamingQuery) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
 def hourly_language_views(spark: SparkSession, root: str) -> DataFrame:
     """Views per day, hour and language straight from the hourly dumps."""
     return ingest.hourly_language_views(hourly_lines(spark, root))

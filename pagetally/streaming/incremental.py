@@ -6,14 +6,14 @@ counting a file twice. No watermark is used: dump files can land days after
 their hour and must still count in full.
 
 ``incremental_rollup`` keeps no aggregation state. Each micro-batch sums its new
-files per day, language and title into a staging table kept per batch, then
-recomputes every day the batch touched from that day's staged sums (the latest
-stored day total and the batch sums after it) and overwrites just those days of
-the daily table. Replaying a batch rewrites the same staging folders and the
-same days, so a crash between the writes is harmless.
-
-``streaming_language_counts`` does the same per day and language, rewriting the
-touched days of its table each batch.
+files per day, language and title, adds these sums to the running totals of the
+days they touch (see ``running_totals``) and overwrites just those days of the
+daily table. Replaying a batch writes the same rows to the same places, so a
+crash between the writes is harmless.
+
+``streaming_language_counts`` does the same per day and language.
+``publish_complete_days`` follows the files themselves, so that even an empty one
+counts for its hour, and publishes a day once all its hours are there.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from pagetally.plans.ingest import (
     classify_hourly_lines,
@@ -30,8 +30,9 @@ from pagetally.plans.ingest import (
     sum_usable_lines,
     write_daily_table,
 )
+from pagetally.plans.landed_files import ReadLines, lines_of_files, publish_batch
+from pagetally.plans.running_totals import add_batch, day_totals
 from pagetally.schemas import DAILY_VIEWS
-from pagetally.session import path_exists
 
 # The file source ignores files older than this relative to the newest one. A hundred
 # years reaches back before any file's time stamp, so no late file is ignored.
@@ -84,12 +85,8 @@ def incremental_rollup(
     Input files are left in place. ``landing`` is the folder where dump files land,
     or any streaming frame of ``(path, line)``.
 
-    ``staging_path`` holds two tables, both partitioned by day and batch id:
-    ``partial`` with each batch's sums of its own files, and ``total`` with the
-    whole day as recomputed by that batch. A batch recomputes each day it
-    touches from the latest earlier total plus the partial sums of the batches
-    after it, so the work per batch stays proportional to what landed, and a
-    replayed batch finds the same inputs and writes the same rows.
+    ``staging_path`` holds the running totals of each day. The work per batch
+    follows what landed and the days it touches.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -99,70 +96,14 @@ def incremental_rollup(
     return _start(stream.writeStream.foreachBatch(process), checkpoint_path, available_now, interval)
 
 
-def fold_batch(
-    spark: SparkSession, sums: DataFrame, batch_id: int, keys: list[str], staging_path: str
-) -> DataFrame | None:
-    """Fold one batch's sums per ``keys`` (``view_date`` among them) into running
-    day totals, and return the new totals of the days the batch touched.
-
-    The batch's own sums go to ``staging_path/partial`` and the recomputed day
-    totals to ``staging_path/total``, both partitioned by day and batch id. A
-    day's new total is the latest total an earlier batch stored for it plus the
-    partial sums of every batch after that one, this batch included. Both are
-    written tables rather than cached results: a lost executor costs a re-read,
-    and running the batch again finds the same inputs and writes the same rows.
-    Returns None for a batch without rows.
-    """
-    partial_path, total_path = f"{staging_path}/partial", f"{staging_path}/total"
-    staged = StructType([*sums.schema.fields, StructField("batch_id", IntegerType())])
-    _write_staged(sums.withColumn("batch_id", F.lit(batch_id).cast("int")), partial_path)
-    if not path_exists(spark, partial_path):
-        return None
-    mine = _read_staged(spark, partial_path, staged).where(F.col("batch_id") == batch_id)
-    days = [r[0] for r in mine.select("view_date").distinct().collect()]
-    if not days:
-        return None
-    since = _latest_totals(spark, total_path, staged, days, batch_id)
-    # one row per touched day: the batch whose stored total it starts from (-1: none)
-    starts = spark.createDataFrame(
-        [(day, since.get(day, -1)) for day in days], "view_date date, _since int"
-    )
-    in_days = F.col("view_date").isin(days)
-    # partition filters: only batches after the earliest starting total, and
-    # only the stored totals the days start from, are listed and read
-    earliest = min(since.get(day, -1) for day in days)
-    rows = (
-        _read_staged(spark, partial_path, staged)
-        .where(in_days & F.col("batch_id").between(earliest + 1, batch_id))
-        .join(F.broadcast(starts), "view_date")
-        .where(F.col("batch_id") > F.col("_since"))
-        .drop("_since")
-    )
-    if since:
-        base = (
-            _read_staged(spark, total_path, staged)
-            .where(in_days & F.col("batch_id").isin(sorted(set(since.values()))))
-            .join(F.broadcast(starts), "view_date")
-            .where(F.col("batch_id") == F.col("_since"))
-            .drop("_since")
-        )
-        rows = rows.unionByName(base)
-    measure = [c for c in sums.columns if c not in keys][0]
-    totals = rows.groupBy(*keys).agg(F.sum(measure).alias(measure))
-    _write_staged(totals.withColumn("batch_id", F.lit(batch_id).cast("int")), total_path)
-    current = _read_staged(spark, total_path, staged)
-    return current.where(F.col("view_date").isin(days) & (F.col("batch_id") == batch_id)).drop("batch_id")
-
-
 def rollup_batch(
     spark: SparkSession, batch: DataFrame, batch_id: int, table_path: str, staging_path: str
 ) -> None:
     """Fold one micro-batch of dump lines into the daily table (see
     ``incremental_rollup``); running it again for the same batch changes nothing."""
-    keys = ["view_date", "language", "page_name"]
-    totals = fold_batch(spark, rollup_hourly_lines(batch), batch_id, keys, staging_path)
-    if totals is not None:
-        write_daily_table(totals.select(*DAILY_VIEWS.fieldNames()), table_path)
+    days = add_batch(spark, rollup_hourly_lines(batch), batch_id, staging_path)
+    if days:
+        write_daily_table(day_totals(spark, staging_path, DAILY_VIEWS, days, batch_id), table_path)
 
 
 def language_counts_batch(
@@ -170,12 +111,11 @@ def language_counts_batch(
 ) -> None:
     """Fold one micro-batch of dump lines into the running views per day and
     language, rewriting the touched days of the table."""
-    keys = ["view_date", "language"]
-    sums = sum_usable_lines(classify_hourly_lines(batch), keys)
-    totals = fold_batch(spark, sums, batch_id, keys, staging_path)
-    if totals is not None:
+    sums = sum_usable_lines(classify_hourly_lines(batch), ["view_date", "language"])
+    days = add_batch(spark, sums, batch_id, staging_path)
+    if days:
         (
-            totals.select(*LANGUAGE_COUNTS.fieldNames())
+            day_totals(spark, staging_path, LANGUAGE_COUNTS, days, batch_id)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("view_date")
@@ -183,32 +123,46 @@ def language_counts_batch(
         )
 
 
-def _write_staged(rows: DataFrame, path: str) -> None:
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("view_date", "batch_id")
-        .parquet(path)
+def dump_file_arrivals(spark: SparkSession, landing_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Hourly dump files as they land under ``landing_root``, as ``(path, modified_at)``."""
+    reader = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length long, content binary")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*pageviews*.gz")
+        .option("maxFileAge", MAX_FILE_AGE)
     )
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(landing_root).select("path", F.col("modificationTime").alias("modified_at"))
 
 
-def _read_staged(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
+def publish_complete_days(
+    spark: SparkSession,
+    landing: str | DataFrame,
+    published_path: str,
+    state_path: str,
+    checkpoint_path: str,
+    read_lines: ReadLines | None = None,
+    k: int = 50,
+    available_now: bool = True,
+    interval: str = "10 minutes",
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Start publishing each day's ``k`` most viewed rows once files of all 24 hours landed.
 
+    A day with missing hours is held back. A file that lands after its day was published
+    has the day published again, from all its files. ``landing`` is the folder where dump
+    files land, or a streaming frame of ``(path, modified_at)`` with ``read_lines`` to get the
+    lines of such paths. Read the result with ``landed_files.read_published``.
+    """
+    lines = read_lines or lines_of_files(spark)
 
-def _latest_totals(spark: SparkSession, path: str, schema: StructType, days: list, before: int) -> dict:
-    """For each day, the latest batch before ``before`` that stored its total
-    (one small row per day)."""
-    if not path_exists(spark, path):
-        return {}
-    rows = (
-        _read_staged(spark, path, schema)
-        .where(F.col("view_date").isin(days) & (F.col("batch_id") < before))
-        .groupBy("view_date")
-        .agg(F.max("batch_id").alias("batch_id"))
-        .collect()
-    )
-    return {r.view_date: r.batch_id for r in rows}
+    def process(batch: DataFrame, batch_id: int) -> None:
+        publish_batch(spark, batch, batch_id, lines, published_path, state_path, k)
+
+    stream = landing if isinstance(landing, DataFrame) else dump_file_arrivals(spark, landing, max_files_per_trigger)
+    return _start(stream.writeStream.foreachBatch(process), checkpoint_path, available_now, interval)
 
 
 def streaming_language_counts(
@@ -223,8 +177,8 @@ def streaming_language_counts(
 ) -> StreamingQuery:
     """Start keeping running views per day and language as dump files land.
 
-    Each micro-batch sums its lines per day and language and folds them into
-    the staged day totals (see ``fold_batch``), then rewrites the touched days
+    Each micro-batch sums its lines per day and language and adds them to the
+    running day totals (see ``running_totals``), then rewrites the touched days
     of ``table_path``. The totals live in written tables, not in the stream's
     state, so a restart resumes from the checkpoint's file log without
     re-reading anything. Read them with ``read_language_counts``.
