@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from pagetally.llm.components import connected_components
+from pagetally.llm.components import connected_components, smallest_reached
 from pagetally.llm.words import find_words, mix, shingles, slices
 from pagetally.session import fresh_dir
 
@@ -215,12 +215,7 @@ def confirmed_links(rows: pa.Table, percent: int, sketch: Sketch) -> pa.Table:
     common = common_members(members, np.union1d(a, b))[a, b] if len(a) else np.zeros(0)
     linked = common * 100 >= (sizes[a] + sizes[b] - common) * percent
     a, b = a[linked], b[linked]
-    root = np.arange(len(ids))
-    while (root[a] != root[b]).any():
-        lower = np.minimum(root[a], root[b])
-        np.minimum.at(root, root[a], lower)
-        np.minimum.at(root, root[b], lower)
-        root = root[root]
+    root = smallest_reached(len(ids), a, b)
     moved = root != np.arange(len(ids))
     return pa.table({"id": ids[moved], "root": ids[root[moved]]})
 

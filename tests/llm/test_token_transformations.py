@@ -14,7 +14,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pagetally.llm import fill_in_middle, jobs, merge_replay, token_alignment
+from pagetally.llm import fill_in_middle, jobs, merge_replay, secrets, token_alignment
+from pagetally.llm.components import connected_components
 from pagetally.llm.token_bytes import SPLIT, rank_file_tokens
 from pagetally.llm.tokens import tokenizer_path
 from tests.llm.test_corpus_operators import odd_texts
@@ -171,3 +172,19 @@ def test_alignment_matches_byte_by_byte_version(texts, chunk):
     paths = tokenizer_path(jobs.BYTE_TOKENIZER), tokenizer_path(jobs.PIECE_MODEL)
     found = sorted(tuple(r) for r in token_alignment.align_tokens(texts, *paths, groups=True, chunk_bytes=chunk).collect())
     assert found == [(k, *want) for k, want in enumerate(plain_alignments(TEXTS))]
+
+
+@pytest.mark.parametrize("last", [0, 20, 10**6])
+def test_components_are_alike_however_much_is_left_to_one_task(spark, last):
+    chain = [(k, k + 1) for k in range(100, 140)]
+    links = [*chain, (5, 3), (3, 9), (7, 7), (None, 1), (9, 5), (5, 3), (200, 100), *((300, k) for k in range(301, 330))]
+    found = connected_components(spark.createDataFrame(links, "x long, y long"), last_links=last).collect()
+    want = {k: 100 for k in [*range(100, 141), 200]} | dict.fromkeys((3, 5, 9), 3) | {k: 300 for k in range(300, 330)}
+    assert {r.node: r.component for r in found} == want and len(found) == len(want)
+
+
+def test_secrets_of_rows_with_one_id_stay_apart(spark):
+    # Keys are made up for the test.
+    rows = [(1, "no key here"), (1, "see 9fK2mQx7Lw4ZpT8vRb3NcY6hJd5GsA1eUo0iXkWq now"), (None, "at 9fK2mQx7Lw4ZpT8vRb3NcY6hJd5GsA1eUo0iXkWq")]
+    found = secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string"), false_share=0.5).collect()
+    assert sorted((r.doc_id or 0, [s.start for s in r.spans]) for r in found) == [(0, [3]), (1, []), (1, [4])]
