@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from pagetally.llm.entropy_coding import Decoder, Table, encode_block, frequency_table
 from pagetally.llm.tokens import encode_batches, id_and_text
+from pagetally.session import fresh_dir
 
 # Ids in a segment before it closes with the document at hand, and ids in a block.
 SEGMENT_IDS = 2 << 20
@@ -62,12 +63,16 @@ def write_tokens(
     in ascending order of ``id_col`` (unique, not null). A null or empty text is its end id
     alone; other columns are ignored; an empty table writes an empty store."""
 
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, ids in encode_batches(batches, tokenizer, end_id, by_word):
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(ids, pa.binary())], ["id", "ids"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, start, size = TaskContext.get().partitionId(), 0, 0
         keys: list[int] = []
         texts: list[bytes] = []
-        for batch, batch_texts in encode_batches(batches, tokenizer, end_id, by_word):
-            for key, ids in zip(batch.column("id").to_pylist(), batch_texts, strict=True):
+        for batch in batches:
+            for key, ids in zip(batch.column("id").to_pylist(), batch.column("ids").to_pylist(), strict=True):
                 keys.append(key)
                 texts.append(ids)
                 size += len(ids) // 4
@@ -77,7 +82,11 @@ def write_tokens(
         if keys:
             yield _segment(part, start, keys, texts)
 
-    ordered = id_and_text(docs, id_col, text_col).repartitionByRange("id").sortWithinPartitions("id")
+    # Texts are encoded where they are read; only their ids, which are smaller, are ordered.
+    spark = docs.sparkSession
+    encoded = fresh_dir(spark, "token-ids")
+    id_and_text(docs, id_col, text_col).mapInArrow(encode, "id long, ids binary").write.option("compression", "zstd").parquet(encoded)
+    ordered = spark.read.parquet(encoded).repartitionByRange("id").sortWithinPartitions("id")
     ordered.mapInArrow(run, _SEGMENT_DDL).write.parquet(path)
 
 
