@@ -98,7 +98,11 @@ def score_quality(
     held_out = F.crc32(F.col("id").cast("string")) % 5 == 0
     rows = spark.read.parquet(path).withColumn("held_out", held_out)
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("label in (0, 1)")
-    sample = rows.where("not held_out").join(known, "id").orderBy(F.xxhash64("id"), "id").limit(training_rows)
+    labelled = rows.where("not held_out").join(known, "id")
+    # A cut of the hashes leaves few more rows than are wanted, so no task sends all it has.
+    share = min(1.0, (training_rows + 10 * training_rows**0.5) / max(labelled.count(), 1))
+    order = F.pmod(F.xxhash64("id"), F.lit(1 << 40))
+    sample = labelled.where(order < int(share * (1 << 40))).orderBy(order, "id").limit(training_rows)
     sample = sample.select("x", "label").toPandas()
     x = np.array(sample["x"].tolist(), np.float64).reshape(-1, len(FEATURES))
     model = train(x, sample["label"].to_numpy(np.float64))

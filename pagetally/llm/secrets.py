@@ -153,21 +153,23 @@ def find_secrets(
 
     Strings outside the known forms are reported as ``random`` with an expected share of
     false ones of at most ``false_share`` per length class. Null and empty texts have no
-    spans; repeated texts get equal spans; other columns are ignored; an empty table gives
-    an empty result.
+    spans; repeated texts get equal spans; rows with equal or null ids keep their own spans;
+    other columns are ignored; an empty table gives an empty result.
     """
     spark = docs.sparkSession
     path = fresh_dir(spark, "secrets")
     model = writing_model(count_pairs(docs, text_col))
     span = "struct<start: int, rank: int, kind: string, end: int>"
-    docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        lambda batches: _scan(batches, model), f"id long, known array<{span}>, tested array<struct<start: int, end: int, chance: double>>"
+    docs.select(
+        F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")
+    ).mapInArrow(
+        lambda batches: _scan(batches, model), f"row long, id long, known array<{span}>, tested array<struct<start: int, end: int, chance: double>>"
     ).write.parquet(path)
     found = spark.read.parquet(path)
 
     # A length class spans a factor of 1.25; chances are binned by tenths of a power of ten.
-    tested = found.select("id", F.explode("tested").alias("t")).select(
-        "id", "t.*", F.floor(F.log(F.col("t.end") - F.col("t.start")) / F.log(F.lit(1.25))).alias("class"),
+    tested = found.select("row", F.explode("tested").alias("t")).select(
+        "row", "t.*", F.floor(F.log(F.col("t.end") - F.col("t.start")) / F.log(F.lit(1.25))).alias("class"),
         F.floor(F.log10(F.greatest("t.chance", F.lit(1e-30))) * 10).alias("bin"),
     )
     bins = tested.groupBy("class", "bin").agg(F.count("*").alias("n"))
@@ -177,10 +179,10 @@ def find_secrets(
         "class", "bin",
         (F.pow(F.lit(10.0), (F.col("bin") + 1) / 10) * F.sum("n").over(whole) / F.sum("n").over(upto)).alias("false"),
     ).where(F.col("false") <= false_share).groupBy("class").agg(F.max("bin").alias("last"))
-    extra = tested.join(F.broadcast(accepted), "class").where("bin <= last").groupBy("id").agg(
+    extra = tested.join(F.broadcast(accepted), "class").where("bin <= last").groupBy("row").agg(
         F.collect_list(F.struct("start", F.lit(3).alias("rank"), F.lit("random").alias("kind"), "end")).alias("extra")
     )
-    return found.select("id", "known").join(extra, "id", "left").select(
+    return found.select("row", "id", "known").join(extra, "row", "left").select(
         F.col("id").alias(id_col),
         F.sort_array(F.concat("known", F.coalesce("extra", F.array().cast(f"array<{span}>")))).alias("spans"),
     )
@@ -205,18 +207,21 @@ def _scan(batches: Iterator[pa.RecordBatch], model: np.ndarray) -> Iterator[pa.R
                 ]
             )
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), pa.array(known, pa.list_(span)), pa.array(tested, pa.list_(test))],
-            ["id", "known", "tested"],
+            [batch.column("row"), batch.column("id"), pa.array(known, pa.list_(span)), pa.array(tested, pa.list_(test))],
+            ["row", "id", "known", "tested"],
         )
 
 
-def redact_secrets(docs: DataFrame, text_col: str = "text", mark: str = "[SECRET]") -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, text_col: str = "text", mark: str = "[SECRET]", row_col: str | None = None
+) -> DataFrame:
     """The same rows and columns with every secret in ``text_col`` replaced by ``mark``.
 
     Overlapping spans are replaced once. Texts without secrets, null ones included, stay
-    as they are. No ids are needed.
+    as they are. No ids are needed: rows are written with keys of their own, unless ``row_col``
+    names a column of unique whole numbers, which is left out of the result.
     """
-    rows = with_row_keys(docs)
+    rows = docs.withColumnRenamed(row_col, ROW) if row_col else with_row_keys(docs)
     spans = find_secrets(rows, id_col=ROW, text_col=text_col).where(F.size("spans") > 0).select(
         F.col(ROW).alias("_id"), F.col("spans").alias("_spans")
     )
@@ -235,5 +240,5 @@ def redact_secrets(docs: DataFrame, text_col: str = "text", mark: str = "[SECRET
     )
     return rows.join(spans, F.col(ROW) == F.col("_id"), "left").select(
         *(F.when(F.col("_id").isNotNull(), state).otherwise(text).alias(c) if c == text_col else F.col(f"`{c}`")
-          for c in docs.columns)
+          for c in docs.columns if c != row_col)
     )
