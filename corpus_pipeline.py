@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pagetally.llm import mixing, near_duplicates, packing, quality_model, quality_rules, secrets
 from pagetally.llm.jobs import LEAST_QUALITY, TOKENIZER, table
-from pagetally.llm.row_keys import ROW, with_row_keys
+from pagetally.llm.row_keys import ROW, with_file_row_keys
 from pagetally.llm.tokens import tokenizer_path
 from pagetally.session import fresh_dir
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop the documents that the model trained on ``labels`` rejects."""
-    rows = with_row_keys(docs)
+    rows = with_file_row_keys(docs)
     scores = quality_model.score_quality(rows, table(spark, root, "labels"), row_col=ROW)
     return rows.join(scores.where(F.col("score") < LEAST_QUALITY), ROW, "left_anti").select(*docs.columns)
 
@@ -28,7 +28,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group that shares 80 % of its five-word shingles, the one
     with the smallest id."""
-    rows = with_row_keys(docs)
+    rows = with_file_row_keys(docs)
     groups = near_duplicates.near_duplicates(rows, percent=80, id_col=ROW).select(ROW, "component_id")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))[ROW].alias(ROW)
     kept = groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(first).select(ROW)
@@ -37,7 +37,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace secrets by a mark; ``n_chars`` follows the new text."""
-    return secrets.redact_secrets(docs).withColumn(
+    return secrets.redact_secrets(with_file_row_keys(docs), row_col=ROW).withColumn(
         "n_chars", F.when(F.col("text").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long"))
     )
 
@@ -45,7 +45,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat or drop documents so that sources have their target share of words."""
     words = F.size(quality_rules.words_of(F.col("text"))).cast("long")
-    rows = with_row_keys(docs)
+    rows = with_file_row_keys(docs)
     sized = rows.select(ROW, "source", words.alias("size"), F.xxhash64(*docs.columns).alias("content"))
     mixed = mixing.mix_sources(sized, id_col=ROW, rank_col="content")
     taken = rows.join(mixed.where("copies > 0").select(ROW, "copies"), ROW)
