@@ -16,18 +16,23 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from pagetally.llm.token_bytes import SPLIT, joined, rank_file_tokens
 from pagetally.llm.words import slices
 
 # Text bytes whose new words are encoded together.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 # Words, and bytes of their ids, that a worker remembers before it starts afresh.
-WORDS_KEPT = 500_000
-BYTES_KEPT = 32 << 20
+WORDS_KEPT = 300_000
+BYTES_KEPT = 16 << 20
+
+# Ids that are decoded together; a longer text stands alone.
+DECODED_IDS = 1 << 20
 
 _encoders: dict[tuple[str, str], "ByteEncoder"] = {}
+_decoders: dict[str, pa.Array] = {}
 
 
 class MergeReplay:
@@ -98,14 +103,12 @@ class MergeReplay:
 
 
 class ByteEncoder:
-    """Encode and decode texts with the ranks in a file, remembering words."""
+    """Encode texts with the ranks in a file, remembering words."""
 
     def __init__(self, path: str, split: str = SPLIT):
         import regex
 
-        tokens = rank_file_tokens(path)
-        self.replay = MergeReplay(tokens)
-        self.tokens = pa.array(tokens, pa.large_binary())
+        self.replay = MergeReplay(rank_file_tokens(path))
         self.split = regex.compile(split)
         self.forget()
 
@@ -128,12 +131,6 @@ class ByteEncoder:
         at = ends[np.cumsum([0, *map(len, words)])].tolist()
         return [data[a:b].to_pybytes() for a, b in zip(at[:-1], at[1:], strict=True)]
 
-    def decode(self, texts: list[bytes]) -> list[bytes]:
-        """The bytes that the ids of each text stand for."""
-        data, ends = joined(self.tokens, np.frombuffer(b"".join(texts), "<u4"))
-        at = ends[np.cumsum([0, *(len(ids) // 4 for ids in texts)])].tolist()
-        return [data[a:b].to_pybytes() for a, b in zip(at[:-1], at[1:], strict=True)]
-
 
 def encoder(path: str, split: str = SPLIT) -> ByteEncoder:
     """This worker's encoder for a file, loaded once."""
@@ -165,11 +162,22 @@ def decode_ids(encoded: DataFrame, ranks: str, ids_col: str = "ids") -> DataFram
     null bytes; an id outside the vocabulary raises an error."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column(ids_col)
-            decoded = encoder(ranks).decode([x or b"" for x in ids.to_pylist()])
-            column = pa.array(decoded, pa.binary(), mask=ids.is_null().to_numpy(zero_copy_only=False))
-            yield pa.RecordBatch.from_arrays([*batch.columns, column], [*batch.schema.names, "decoded"])
+        if ranks not in _decoders:
+            _decoders[ranks] = pa.array(rank_file_tokens(ranks), pa.large_binary())
+        for whole in batches:
+            sizes = pc.fill_null(pc.binary_length(whole.column(ids_col)), 0).to_numpy()
+            part = np.cumsum(sizes) // (4 * DECODED_IDS)
+            cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), whole.num_rows]
+            for begin, end in zip(cuts[:-1], cuts[1:], strict=True):
+                batch = whole.slice(begin, end - begin)
+                ids = batch.column(ids_col)
+                flat = np.frombuffer(b"".join(x or b"" for x in ids.to_pylist()), "<u4")
+                data, ends = joined(_decoders[ranks], flat)
+                at = ends[np.cumsum([0, *(sizes[begin:end] // 4)])]
+                decoded = [None if null else data[a:b].to_pybytes() for a, b, null in zip(
+                    at[:-1].tolist(), at[1:].tolist(), ids.is_null().to_pylist(), strict=True
+                )]
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], [*batch.schema.names, "decoded"])
 
     types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
     return encoded.mapInArrow(run, f"{types}, decoded binary")
