@@ -37,7 +37,8 @@ from pyspark.sql.types import (
 
 from pagetally.functions.days import day_label
 from pagetally.operators import aggregates, filters, joins, nested
-from pagetally.plans import approx, daily_load, dump_reports, ingest, landed_files, manifest, reports, trends, upkeep
+from pagetally.plans import approx, daily_load, day_summaries, dump_reports, ingest, landed_files, manifest
+from pagetally.plans import reports, sql_reports, trends, upkeep
 from pagetally.schemas import DAILY_VIEWS, DUMP_FILES, LINES, day_list, day_range
 from pagetally.session import fresh_dir
 from pagetally.sinks import files as file_sinks
@@ -947,6 +948,42 @@ FROM daily_views
 WHERE language IS NOT NULL AND view_count IS NOT NULL
 """
 
+# ---------------------------------------------------------------- summaries and SQL
+
+
+def rolling_language_reach(spark: SparkSession, root: str, span: int = 28) -> DataFrame:
+    """Views and different titles per language over the days up to each day, from summaries."""
+    path = fresh_dir(spark, "day_summaries")
+    day_summaries.renew_summaries(daily_views(spark, root), path)
+    return day_summaries.rolling_language_reach(day_summaries.read_summaries(spark, path), span)
+
+
+def reports_in_sql(spark: SparkSession, root: str, day=REPORT_DAY, k: int = 50) -> DataFrame:
+    """A day's top pages with their share of their language's views, in one SQL statement that
+    calls two reports."""
+    sql_reports.register_reports(daily_views(spark, root))
+    return spark.sql(
+        """
+        SELECT p.rank, p.page_name, p.language, p.view_count, l.total AS language_total,
+               p.view_count / nullif(l.total, 0) AS share
+        FROM top_pages(:day, :k) p JOIN views_by_language(:day) l ON p.language <=> l.language
+        """,
+        args={"day": day_list([day])[0], "k": k},
+    )
+
+
+REPORTS_IN_SQL_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY view_count DESC, page_name, language NULLS FIRST) AS INT) AS rank,
+       page_name, language, view_count, CAST(language_total AS BIGINT) AS language_total,
+       view_count / nullif(language_total, 0) AS share
+FROM (
+  SELECT *, sum(view_count) OVER (PARTITION BY language) AS language_total
+  FROM daily_views WHERE view_date = DATE '{REPORT_DAY.isoformat()}'
+)
+WHERE view_count IS NOT NULL
+ORDER BY rank LIMIT 50
+"""
+
 # ---------------------------------------------------------------- ingest and loads
 
 
