@@ -984,6 +984,27 @@ WHERE view_count IS NOT NULL
 ORDER BY rank LIMIT 50
 """
 
+def weekly_charts(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
+    """Weekly charts of each language's most viewed titles, with last week's place."""
+    return trends.weekly_charts(daily_views(spark, root), k)
+
+
+WEEKLY_CHARTS_SQL = """
+WITH views AS (
+  SELECT CAST(date_trunc('week', view_date) AS DATE) AS week_start, language, page_name,
+         CAST(sum(view_count) AS BIGINT) AS views
+  FROM daily_views WHERE language IS NOT NULL GROUP BY ALL HAVING sum(view_count) IS NOT NULL
+), charts AS (
+  SELECT *, row_number() OVER (PARTITION BY week_start, language ORDER BY views DESC, page_name) AS rank
+  FROM views QUALIFY rank <= 50
+)
+SELECT c.week_start, c.language, CAST(c.rank AS INT) AS rank, c.page_name, c.views, CAST(p.rank AS INT) AS last_rank,
+       CAST((SELECT count(*) FROM charts e WHERE e.language = c.language AND e.page_name = c.page_name
+             AND e.week_start <= c.week_start) AS INT) AS n_weeks
+FROM charts c LEFT JOIN charts p
+  ON p.language = c.language AND p.page_name = c.page_name AND p.week_start = c.week_start - 7
+"""
+
 # ---------------------------------------------------------------- ingest and loads
 
 

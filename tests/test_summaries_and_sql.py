@@ -8,7 +8,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from pagetally import jobs
-from pagetally.plans import day_summaries, reports, sql_reports
+from pagetally.plans import day_summaries, reports, sql_reports, trends
 from pagetally.schemas import DAILY_VIEWS
 
 D = dt.date
@@ -71,3 +71,15 @@ def test_reports_called_in_sql(spark):
     assert [tuple(r) for r in board] == [("A", 11)]
     joined = "SELECT p.page_name, l.total FROM top_pages(DATE '2024-01-01') p JOIN views_by_language(DATE '2024-01-01') l USING (language)"
     assert sorted(tuple(r) for r in spark.sql(joined).collect()) == [("A", 10), ("A", 10)]
+
+
+def test_weekly_charts_by_hand(spark):
+    week = lambda n: D(2024, 1, 1) + dt.timedelta(7 * n)
+    rows = [(week(0), "en", "A", 5), (week(0) + dt.timedelta(6), "en", "B", 9), (week(0), "en", "C", 1), (week(0), None, "A", 50)]
+    rows += [(week(1), "en", "A", 3), (week(1), "en", "D", 3), (week(1), "en", "B", None), (week(3), "en", "A", 1), (week(3), "de", "A", 2)]
+    found = sorted(tuple(r) for r in trends.weekly_charts(spark.createDataFrame(rows, DAILY_VIEWS), 2).collect())
+    assert found == [
+        (week(0), "en", 1, "B", 9, None, 1), (week(0), "en", 2, "A", 5, None, 1),
+        (week(1), "en", 1, "A", 3, 2, 2), (week(1), "en", 2, "D", 3, None, 1),
+        (week(3), "de", 1, "A", 2, None, 1), (week(3), "en", 1, "A", 1, None, 3),
+    ]
