@@ -37,8 +37,8 @@ from pyspark.sql.types import (
 
 from pagetally.functions.days import day_label
 from pagetally.operators import aggregates, filters, joins, nested
-from pagetally.plans import approx, daily_load, day_summaries, dump_reports, ingest, landed_files, manifest
-from pagetally.plans import reports, sql_reports, trends, upkeep
+from pagetally.plans import approx, daily_load, day_summaries, dump_reports, history, ingest, landed_files, manifest
+from pagetally.plans import reports, sql_reports, title_links, trends, upkeep, versions
 from pagetally.schemas import DAILY_VIEWS, DUMP_FILES, LINES, day_list, day_range
 from pagetally.session import fresh_dir
 from pagetally.sinks import files as file_sinks
@@ -1476,3 +1476,51 @@ def _export_ranked(spark: SparkSession, ranked: DataFrame, name: str) -> str:
         columns=("page_name", "language", "view_count"),
     )
 
+
+def recover_fused_lines(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Load the daily files without loss, splitting lines in which records ran together."""
+    base = fresh_dir(spark, "recovered")
+    return history.recover_fused_lines(spark, daily_lines(spark, root), table or f"{base}/table", f"{base}/unreadable")
+
+
+def rebuild_history(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """One daily table from dumps, daily files and the stored table, each day from its best source."""
+    return history.rebuild_history(
+        spark, hourly_lines(spark, root), daily_lines(spark, root), daily_views(spark, root),
+        table or fresh_dir(spark, "history"),
+    )
+
+
+def versioned_daily_load(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Load the daily files as versions of the stored table; rows and views per version and day."""
+    table = table or fresh_dir(spark, "versions")
+    versions.create_versioned_table(daily_views(spark, root), table)
+    versions.load_versions(spark, daily_lines(spark, root), table)
+    return versions.version_totals(spark, table)
+
+
+VERSIONED_DAILY_LOAD_SQL = f"""
+WITH {DAILY_LINES_SQL}, loads AS (
+  SELECT view_date, count(*) AS n_rows, sum(view_count) AS total, row_number() OVER (ORDER BY view_date) AS since
+  FROM daily_checked WHERE reason IS NULL GROUP BY view_date
+), numbers AS (SELECT 0 AS version UNION ALL SELECT since FROM loads)
+SELECT CAST(version AS INT) AS version, view_date, n_rows, CAST(total AS BIGINT) AS total
+FROM numbers JOIN loads ON since <= version
+UNION ALL
+SELECT CAST(version AS INT), view_date, count(*), CAST(sum(view_count) AS BIGINT)
+FROM daily_views CROSS JOIN numbers
+WHERE NOT EXISTS (SELECT 1 FROM loads WHERE loads.view_date = daily_views.view_date AND since <= version)
+GROUP BY version, view_date
+"""
+
+
+def likely_misspellings(spark: SparkSession, root: str, factor: float = 10) -> DataFrame:
+    """Titles that are probably misspellings of a far more viewed title, with the views that went astray."""
+    return title_links.likely_misspellings(daily_views(spark, root), factor)
+
+
+def pages_moving_together(
+    spark: SparkSession, root: str, page: str = "Main_Page", days: Sequence = JANUARY
+) -> DataFrame:
+    """Titles whose daily views rise and fall with those of one title."""
+    return title_links.pages_moving_together(daily_views(spark, root), page, days)

@@ -7,7 +7,7 @@ table partitioned by day, replacing only the days present in the input.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -134,9 +134,9 @@ def dump_line_audit(lines: DataFrame) -> DataFrame:
     )
 
 
-def write_daily_table(pv: DataFrame, path: str) -> None:
+def write_daily_table(pv: DataFrame, path: str, extra: Sequence[str] = ()) -> None:
     """Write the daily table partitioned by ``view_date``, replacing only the days
-    present in ``pv``.
+    present in ``pv``. Columns named in ``extra`` are stored too.
 
     Rows are range-partitioned and sorted on day, language and title before the
     write. Each task then holds one contiguous key range, so a day is written as
@@ -145,7 +145,7 @@ def write_daily_table(pv: DataFrame, path: str) -> None:
     """
     keys = ["view_date", "language", "page_name"]
     (
-        pv.select(*DAILY_VIEWS.fieldNames())
+        pv.select(*DAILY_VIEWS.fieldNames(), *extra)
         # repeated rows of one key, from different input partitions, may go to
         # different files: many copies of one row never pile up in one task
         .withColumn("_from", F.spark_partition_id())
