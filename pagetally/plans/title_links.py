@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,49 +21,75 @@ def likely_misspellings(pv: DataFrame, factor: float = 10) -> DataFrame:
     an edit leaves in common (a character missing, masked, or two neighbours in order), and
     only the most viewed title of a form can be the one meant.
     """
-    title = F.col("page_name")
+    title, i = F.col("page_name"), F.col("i")
     totals = pv.where(F.col("language").isNotNull() & title.isNotNull()).groupBy("language", "page_name").agg(
         F.coalesce(F.sum("view_count"), F.lit(0)).alias("views")
     )
+    exact = lambda c: c.cast("decimal(19,0)")
 
-    def form(kind: str, *parts: Column) -> Column:
-        # 128 bits stand for a form, so that long titles don't carry copies of themselves.
-        halves = [F.xxhash64(F.lit(seed), *parts) for seed in (1, 2)]
-        return F.struct(F.lit(kind).alias("kind"), halves[0].alias("a"), halves[1].alias("b"))
-
-    def letter(i: Column) -> Column:
-        return title.substr(i, F.lit(1))
-
-    def edited(i: Column) -> Column:
-        this, after = letter(i), letter(i + 1)
-        head, tail = title.substr(F.lit(1), i - 1), title.substr(i + 1, F.length(title))
-        ordered = F.concat(head, F.least(this, after), F.greatest(this, after), title.substr(i + 2, F.length(title)))
-        return F.array(
-            form("missing", F.concat(head, tail)),
-            form("masked", i, F.concat(head, tail)),
-            F.when(_no_digit(after) & (this != after), form("ordered", -i, ordered)),
-        )
+    def far_more(most: Column, least: Column) -> Column:
+        return (most > least) & (exact(most) >= F.lit(Decimal(str(factor))) * exact(least))
 
-    places = F.filter(F.sequence(F.lit(1), F.length(title)), lambda i: _no_digit(letter(i)))
-    forms = F.concat(F.array(form("whole", title)), F.flatten(F.transform(places, edited)))
-    filed = totals.select("*", F.explode(forms).alias("form")).where(F.col("form").isNotNull()).select(
-        "language", "page_name", "views", "form.*"
+    # An explode without "outer" would compute its array again to filter empty ones.
+    placed = _sharing_a_half(totals, far_more).select(
+        "*", F.explode_outer(F.sequence(F.lit(0), F.length(title))).alias("i")
+    )
+    this, after = title.substr(i, F.lit(1)), title.substr(i + 1, F.lit(1))
+    head, tail = title.substr(F.lit(1), i - 1), title.substr(i + 1, F.length(title))
+    ordered = F.concat(head, F.least(this, after), F.greatest(this, after), title.substr(i + 2, F.length(title)))
+    forms = F.array(
+        F.when(i == 0, _form("whole", title)).otherwise(_form("missing", F.concat(head, tail))),
+        F.when(i > 0, _form("masked", i, F.concat(head, tail))),
+        F.when((i > 0) & _no_digit(after) & (this != after), _form("ordered", -i, ordered)),
+    )
+    filed = (
+        placed.where((i == 0) | _no_digit(this))
+        .select("language", "page_name", "views", F.explode_outer(forms).alias("form"))
+        .where(F.col("form").isNotNull())
+        .select("language", "page_name", "views", "form.*")
     )
     whole, missing = F.col("kind") == "whole", F.col("kind") == "missing"
     rated = F.struct((-F.col("views")).alias("less"), "page_name")
     same = Window.partitionBy("language", "a", "b")
     best = F.when(missing, F.min(F.when(whole, rated)).over(same)).otherwise(F.min(F.when(~whole, rated)).over(same))
-    exact = lambda c: c.cast("decimal(19,0)")
     found = -F.col("best.less")
     return (
         filed.select("language", "page_name", "views", best.alias("best"))
-        .where((found > F.col("views")) & (exact(found) >= F.lit(Decimal(str(factor))) * exact(F.col("views"))))
+        .where(far_more(found, F.col("views")))
         .groupBy("language", "page_name", "views")
         .agg(F.min("best").alias("best"))
         .select("language", "page_name", "views", F.col("best.page_name").alias("meant"), found.alias("meant_views"))
     )
 
 
+def _sharing_a_half(totals: DataFrame, far_more: Callable[[Column, Column], Column]) -> DataFrame:
+    """The titles that may be a misspelling or be misspelt.
+
+    One edit leaves the first or the second half of the longer title as it was, so both
+    titles share that half, and the views of those that share it lie far enough apart.
+    """
+    title, size = F.col("page_name"), F.length("page_name")
+    halves = []
+    for longer in (size, size + 1):
+        start = F.greatest(F.floor((longer - 1) / 2), F.lit(0)).cast("int")
+        halves.append(_form("start", longer, title.substr(F.lit(1), start)))
+        halves.append(_form("end", -longer, title.substr(start + 2 - (longer - size), size)))
+    filed = totals.select("*", F.explode_outer(F.array(*halves)).alias("half"))
+    spread = filed.groupBy("language", "half").agg(F.min("views").alias("least"), F.max("views").alias("most"))
+    return (
+        filed.join(spread.where(far_more(F.col("most"), F.col("least"))), ["language", "half"])
+        .where(far_more(F.col("most"), F.col("views")) | far_more(F.col("views"), F.col("least")))
+        .select("language", "page_name", "views")
+        .distinct()
+    )
+
+
+def _form(kind: str, *parts: Column) -> Column:
+    """128 bits that stand for a form of a title, so that long titles don't carry copies of themselves."""
+    halves = [F.xxhash64(F.lit(seed), *parts) for seed in (1, 2)]
+    return F.struct(F.lit(kind).alias("kind"), halves[0].alias("a"), halves[1].alias("b"))
+
+
 def _no_digit(letter: Column) -> Column:
     return (letter != "") & ~letter.isin(list("0123456789"))
 
