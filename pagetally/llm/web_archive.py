@@ -17,10 +17,15 @@ from typing import BinaryIO
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-# Payload bytes from which a repeated payload is stored once, and records per file.
+from pagetally.session import fresh_dir
+
+# Payload bytes from which a repeated payload is stored once, and payload bytes per file, which
+# is read whole by one task.
 LEAST_REVISIT = 1000
-FILE_RECORDS = 15_000
+FILE_BYTES = 64 << 20
 BATCH_BYTES = 8 << 20
+# About what the headers of one transaction take.
+HEAD_BYTES = 1500
 
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _RECORD = pa.schema(
@@ -52,9 +57,10 @@ def _record(headers: dict[str, Column | str], block: Column) -> Column:
 
 def write_archive(
     pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
-    least_revisit: int = LEAST_REVISIT,
+    least_revisit: int = LEAST_REVISIT, file_bytes: int = FILE_BYTES,
 ) -> None:
-    """Write one transaction per row to gzip files in the new folder ``path``.
+    """Write one transaction per row to gzip files in the new folder ``path``, each of about
+    ``file_bytes`` of payload before compression.
 
     Of rows with equal payloads of ``least_revisit`` bytes or more, the one with the largest
     id keeps the payload and the others revisit it. A null payload is empty, a null url is
@@ -70,7 +76,9 @@ def write_archive(
     small = rows.where(F.col("size") >= least_revisit).select("id", "digest")
     stored = small.groupBy("digest").agg(F.max("id").alias("of"), F.count("*").alias("n")).where("n > 1")
     revisits = small.join(stored, "digest").where("id <> of").select("id", "of")
-    rows = rows.join(revisits, "id", "left")
+    # The join keeps this partitioning, and each part becomes a file.
+    total = rows.agg(F.sum(F.octet_length("html") + HEAD_BYTES)).first()[0] or 0
+    rows = rows.repartition(total // file_bytes + 1, "id").join(revisits, "id", "left")
 
     date = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     revisit, response_id = F.col("of").isNotNull(), _urn("response", F.col("id"))
@@ -97,9 +105,7 @@ def write_archive(
         _record(response, F.when(revisit, head).otherwise(F.concat(head, "html"))),
         _record(other("metadata", "application/warc-fields"), F.concat(F.lit("id: "), F.col("id").cast("string"), F.lit("\r\n"))),
     )
-    rows.select(F.explode(records).alias("value")).write.option("lineSep", "\r\n").option("compression", "gzip").option(
-        "maxRecordsPerFile", FILE_RECORDS
-    ).text(path)
+    rows.select(F.explode(records).alias("value")).write.option("lineSep", "\r\n").option("compression", "gzip").text(path)
 
 
 def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -172,16 +178,19 @@ def read_captures(spark: SparkSession, path: str, payloads: bool = True) -> Data
     Returns ``record_id, record_type, url, date, refers_to, http_head, payload_bytes,
     payload_digest, payload, request (record_id, http_head), metadata (record_id, fields)``.
     Requests and metadata are joined by the record they name as concurrent; where one is
-    missing its struct is null, and of several the one with the smallest id is taken.
+    missing its struct is null, and of several the one with the smallest id is taken. Archives
+    are parsed once, and their records kept in the shared folder.
     """
-    others = read_records(spark, path, payloads=False).where("concurrent_to is not null")
+    parsed = fresh_dir(spark, "records")
+    read_records(spark, path, payloads).write.parquet(parsed)
+    records = spark.read.parquet(parsed)
     one = lambda kind, *columns: F.min_by(
         F.struct("record_id", *columns), F.when(F.col("record_type") == kind, F.col("record_id"))
     ).alias(kind)
-    others = others.where("record_type in ('request', 'metadata')").groupBy("concurrent_to").agg(
+    others = records.where("concurrent_to is not null and record_type in ('request', 'metadata')").groupBy("concurrent_to").agg(
         one("request", "http_head"), one("metadata", "fields")
     )
-    main = read_records(spark, path, payloads).where("record_type in ('response', 'revisit')")
+    main = records.where("record_type in ('response', 'revisit')")
     return main.drop("concurrent_to", "fields").join(
         others, F.col("record_id") == F.col("concurrent_to"), "left"
     ).drop("concurrent_to")

@@ -6,6 +6,7 @@ table carries an extra column named like one that the operators use inside.
 
 from __future__ import annotations
 
+import gzip
 import random
 import re
 import zlib
@@ -280,6 +281,17 @@ def test_archive_round_trip_with_revisits(spark, tmp_path):
     assert len({rows[k].payload_digest for k in (1, 2, 3)}) == 1
 
 
+def test_archives_of_large_pages_are_cut_by_size(spark, tmp_path):
+    html = [f"{k}" * (200_000 if k % 3 else 10) for k in range(40)]
+    pages = spark.createDataFrame([(k, f"http://a.test/{k}", text) for k, text in enumerate(html)], "page_id long, url string, html string")
+    folder = str(tmp_path / "warc")
+    web_archive.write_archive(pages, folder, file_bytes=1 << 20)
+    sizes = [len(gzip.decompress(file.read_bytes())) for file in (tmp_path / "warc").glob("*.gz")]
+    assert len(sizes) > 5 and max(sizes) < 4 << 20 and web_archive.read_records(spark, folder).count() == 3 * len(html)
+    captures = web_archive.read_captures(spark, folder).collect()
+    assert {int(dict(r.metadata["fields"])["id"]): r.payload.decode() for r in captures} == dict(enumerate(html))
+
+
 def test_sources_meet_their_targets(spark):
     rng = random.Random(6)
     rows = [(k, rng.choice(["a", "b", "c", None]), 0 if k % 50 == 0 else rng.randint(1, 400)) for k in range(2000)]
