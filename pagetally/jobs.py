@@ -38,7 +38,7 @@ from pyspark.sql.types import (
 from pagetally.functions.days import day_label
 from pagetally.operators import aggregates, filters, joins, nested
 from pagetally.plans import approx, daily_load, day_summaries, dump_reports, history, ingest, landed_files, manifest
-from pagetally.plans import reports, sql_reports, title_links, trends, upkeep, versions
+from pagetally.plans import reports, sql_reports, title_buckets, title_links, title_search, trends, upkeep, versions
 from pagetally.schemas import DAILY_VIEWS, DUMP_FILES, LINES, day_list, day_range
 from pagetally.session import fresh_dir
 from pagetally.sinks import files as file_sinks
@@ -1524,3 +1524,41 @@ def pages_moving_together(
 ) -> DataFrame:
     """Titles whose daily views rise and fall with those of one title."""
     return title_links.pages_moving_together(daily_views(spark, root), page, days)
+
+
+def search_titles(spark: SparkSession, root: str, text: str = "Portal:") -> DataFrame:
+    """All rows whose title contains a text, read from only the files that can hold it."""
+    base = fresh_dir(spark, "title_search")
+    ingest.write_daily_table(daily_views(spark, root), f"{base}/table")
+    title_search.index_titles(spark, f"{base}/table", f"{base}/index")
+    return title_search.titles_containing(spark, f"{base}/table", f"{base}/index", text)
+
+
+SEARCH_TITLES_SQL = f"""
+SELECT view_date, language, page_name, view_count FROM daily_views WHERE {_sql_contains("Portal:")}
+"""
+
+
+def title_turnover(spark: SparkSession, root: str, buckets: int = 8) -> DataFrame:
+    """Titles that each language gained and lost from day to day, from a table in buckets of titles."""
+    location = fresh_dir(spark, "title_buckets")
+    name = location.rsplit("/", 1)[1].replace("-", "_")
+    return title_buckets.title_turnover(
+        title_buckets.write_title_buckets(daily_views(spark, root), name, location, buckets)
+    )
+
+
+TITLE_TURNOVER_SQL = """
+WITH seen AS (
+  SELECT DISTINCT view_date, language, page_name FROM daily_views WHERE language IS NOT NULL
+), changes AS (
+  SELECT coalesce(a.view_date, CAST(b.view_date + INTERVAL 1 DAY AS DATE)) AS view_date,
+         coalesce(a.language, b.language) AS language, a.page_name AS here, b.page_name AS before
+  FROM seen a FULL JOIN seen b
+    ON a.page_name = b.page_name AND a.language = b.language AND a.view_date = b.view_date + INTERVAL 1 DAY
+)
+SELECT view_date, language, count(here) AS n_titles, count(*) FILTER (WHERE before IS NULL) AS n_new,
+       count(*) FILTER (WHERE here IS NULL) AS n_gone
+FROM changes WHERE view_date IN (SELECT view_date FROM daily_views)
+GROUP BY view_date, language
+"""

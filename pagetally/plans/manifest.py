@@ -6,8 +6,6 @@ number of hours, not with the page views themselves.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,9 +19,8 @@ from pagetally.schemas import as_date
 _VALUE = r"""(?:"[^"]*"|'[^']*'|[^\s>"']+)"""
 ANCHOR_HREF = rf"""(?i)<a(?:\s+(?!href[\s=])[^\s>"'=]+(?:\s*=\s*{_VALUE})?)*\s+href\s*=\s*({_VALUE})"""
 
-# Late files are broadcast to be compared with the listing; their number is
-# counted first, and beyond this bound they are compared in groups of days.
-MAX_BROADCAST_LATE_FILES = 1_000_000
+# Bits that number the hours of all dates.
+HOUR_BITS = 28
 
 
 def anchor_targets(html: str) -> Column:
@@ -107,70 +104,48 @@ def missing_hours(spark: SparkSession, files: DataFrame, first_day, last_day) ->
 
 
 def late_arrivals(files: DataFrame) -> DataFrame:
-    """Held dumps that landed after a dump of a strictly later hour.
-
-    A file is late when the earliest landing among files of later hours is
-    before its own. That earliest landing is found in two steps so no step
-    gathers the listing in one task: the earliest landing of the later hours of
-    the same day (a window per day), and of all later days (a running minimum
-    over one row per day). Only the late files are then compared with the
-    listing, as a broadcast range join (in groups of days if there are many), to
-    count for each the later-hour files that landed strictly before it.
+    """Held dumps that landed after a dump of a strictly later hour, with the number
+    of such later-hour files.
+
+    Two hours, as binary numbers, agree down to one bit in which the later hour has a
+    one. So the files are taken once per bit, grouped by the bits above it, and in order
+    of landing each file with a zero counts the ones before it. A pair of files meets in
+    exactly one group. Groups are cut by the hour of landing, whose counts are summed
+    first, so no task sorts the whole listing and no two files are ever compared.
     """
     used = (
         held_dump_files(files)
-        .where(F.col("view_date").isNotNull() & F.col("view_hour").isNotNull())
+        .where(F.col("view_date").isNotNull() & F.col("view_hour").isNotNull() & F.col("modified_at").isNotNull())
         .select(
             "path",
             "view_date",
             "view_hour",
             "modified_at",
-            (F.unix_date("view_date").cast("bigint") * 24 + F.col("view_hour")).alias("slot"),
+            (F.unix_date("view_date").cast("bigint") * 24 + F.col("view_hour") + (1 << HOUR_BITS - 1)).alias("_slot"),
+            F.unix_micros("modified_at").alias("_landed"),
         )
     )
-    later_same_day = (
-        Window.partitionBy("view_date")
-        .orderBy(F.desc("view_hour"))
-        .rangeBetween(Window.unboundedPreceding, -1)
-    )
-    per_day = used.groupBy("view_date").agg(F.min("modified_at").alias("_day_first"))
-    # one row per day: small however many files a day holds
-    later_days = Window.orderBy(F.desc("view_date")).rowsBetween(Window.unboundedPreceding, -1)
-    after_day = per_day.select("view_date", F.min("_day_first").over(later_days).alias("_after_day"))
-    flagged = used.withColumn("_same_day", F.min("modified_at").over(later_same_day)).join(
-        F.broadcast(after_day), "view_date"
+    group = ["_bit", "_above"]
+    halves = used.withColumn("_bit", F.explode(F.sequence(F.lit(0), F.lit(HOUR_BITS - 1)))).select(
+        *used.columns,
+        "_bit",
+        F.expr("shiftright(_slot, _bit + 1)").alias("_above"),
+        F.expr("shiftright(_slot, _bit) & 1").alias("_later"),
+        F.floor(F.col("_landed") / 3_600_000_000).alias("_landing_hour"),
     )
-    first_later = F.least("_same_day", "_after_day")
-    late = flagged.where(first_later < F.col("modified_at")).select(
-        "path", "view_date", "view_hour", "modified_at", "slot"
+    earlier_hours = Window.partitionBy(*group).orderBy("_landing_hour").rowsBetween(Window.unboundedPreceding, -1)
+    per_hour = halves.groupBy(*group, "_landing_hour").agg(F.sum("_later").alias("_n")).select(
+        *group, "_landing_hour", F.coalesce(F.sum("_n").over(earlier_hours), F.lit(0)).alias("_before")
     )
-    other = used.select(F.col("slot").alias("_slot"), F.col("modified_at").alias("_mod"))
-    n_late = late.count()
-    if n_late <= MAX_BROADCAST_LATE_FILES:
-        return _count_overtaking(late, other)
-    # more late files than one broadcast may hold: compare them in groups of whole
-    # days, each group within the bound (a day holds a few dozen files at most)
-    late_per_day = sorted((r.view_date, r["count"]) for r in late.groupBy("view_date").count().collect())
-    groups, current, size = [], [], 0
-    for day, n in late_per_day:
-        if current and size + n > MAX_BROADCAST_LATE_FILES:
-            groups.append(current)
-            current, size = [], 0
-        current.append(day)
-        size += n
-    groups.append(current)
-    parts = [_count_overtaking(late.where(F.col("view_date").isin(days)), other) for days in groups]
-    return reduce(DataFrame.unionByName, parts)
-
-
-def _count_overtaking(late: DataFrame, other: DataFrame) -> DataFrame:
-    """For each late file, the files of later hours that landed before it: a
-    range join with the late files broadcast, which emits only those pairs."""
-    pairs = F.broadcast(late).join(
-        other, (F.col("_slot") > F.col("slot")) & (F.col("_mod") < F.col("modified_at")), "inner"
-    )
-    return pairs.groupBy("path", "view_date", "view_hour", "modified_at").agg(
-        F.count(F.lit(1)).alias("n_overtaken")
+    # times are whole microseconds, so "strictly before" is up to one less
+    same_hour = Window.partitionBy(*group, "_landing_hour").orderBy("_landed").rangeBetween(Window.unboundedPreceding, -1)
+    return (
+        halves.withColumn("_within", F.coalesce(F.sum("_later").over(same_hour), F.lit(0)))
+        .where("_later = 0")
+        .join(per_hour, [*group, "_landing_hour"])
+        .groupBy("path", "view_date", "view_hour", "modified_at")
+        .agg(F.sum(F.col("_before") + F.col("_within")).alias("n_overtaken"))
+        .where("n_overtaken > 0")
     )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import random
 
 import pytest
 
@@ -52,9 +53,7 @@ def test_project_alias_and_exact_filters(spark):
     assert filters.filter_page_exact(pv, "Red_Fox").count() == 2
 
 
-@pytest.mark.parametrize("bound", [1_000_000, 1])
-def test_late_arrivals_match_a_brute_force_count(spark, monkeypatch, bound):
-    monkeypatch.setattr(manifest, "MAX_BROADCAST_LATE_FILES", bound)
+def test_late_arrivals_match_a_brute_force_count(spark):
     base = dt.datetime(2024, 3, 1)
     # made-up listing: hours landing in order, with two landing days late
     landed = {(1, 0): 1, (1, 1): 2, (1, 2): 50, (1, 3): 4, (2, 0): 5, (2, 1): 80, (2, 2): 7, (3, 0): 8}
@@ -73,6 +72,22 @@ def test_late_arrivals_match_a_brute_force_count(spark, monkeypatch, bound):
     assert got == want
 
 
+def test_late_arrivals_of_a_shuffled_listing(spark):
+    # made-up landing times, many of them equal, over the turn of the epoch and a year
+    rng = random.Random(5)
+    hours = [dt.datetime(1969, 12, 30) + dt.timedelta(hours=k) for k in range(60)]
+    hours += [dt.datetime(2023, 12, 30) + dt.timedelta(hours=k) for k in range(60)]
+    rows = [
+        (f"pageviews-{h:%Y%m%d-%H}{again}000.gz", h, dt.datetime(2024, 3, 1) + dt.timedelta(minutes=20 * rng.randrange(90)))
+        for h in hours for again in range(2)
+    ]
+    files = spark.createDataFrame([(path, 1, landed) for path, _, landed in rows], "path string, size_bytes bigint, modified_at timestamp")
+    want = {path: sum(g > h and early < landed for _, g, early in rows) for path, h, landed in rows}
+    late = manifest.late_arrivals(files)
+    assert {r.path: r.n_overtaken for r in late.collect()} == {path: n for path, n in want.items() if n}
+    assert "NestedLoop" not in late._jdf.queryExecution().toString()
+
+
 def test_dump_links_and_manifest_directions(spark):
     # made-up listing page in the dump site's format
     html = (
