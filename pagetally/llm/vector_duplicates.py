@@ -9,11 +9,13 @@ a bucket cosines are computed exactly, in blocks of bounded size.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from math import ceil, erf, exp, log, pi, sqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from pagetally.llm.components import connected_components
 from pagetally.llm.words import mix
@@ -57,14 +59,17 @@ def near_vectors(
     Equal vectors are compared once and counted as often as they occur. Buckets above
     ``BLOCK_ROWS`` rows are split into blocks and every pair of blocks is a group of its
     own, so no task holds a whole bucket. A pair that meets in several tables counts in
-    the first.
+    the first; vectors travel without their keys, which are computed again for linked pairs.
     """
     spark = vectors.sparkSession
     path = fresh_dir(spark, "near-vectors")
+    # Single-precision vectors stay so until they are compared: half the bytes to move.
+    single = vectors.schema[vector_col].dataType == ArrayType(FloatType())
     rows = vectors.select(
-        F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector")
+        F.col(id_col).cast("long").alias("id"),
+        F.col(vector_col).cast("array<float>" if single else "array<double>").alias("vector"),
     )
-    length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
+    length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
     usable = length.isNotNull() & (length > 0) & ~F.isnan(length) & (length < float("inf"))
     marked = rows.withColumn("same", F.when(usable, F.xxhash64("vector")))
     marked.write.parquet(f"{path}/all")
@@ -77,19 +82,20 @@ def near_vectors(
 
     projections, tables = table_sizes(distinct.count(), cosine)
     keyed = distinct.select("id", "copies", "vector").mapInArrow(
-        lambda batches: _buckets(batches, projections, tables), "id long, copies long, vector array<double>, keys array<long>"
+        lambda batches: _buckets(batches, projections, tables),
+        f"id long, copies long, vector array<{'float' if single else 'double'}>, keys array<long>",
     )
-    members = keyed.select("*", F.posexplode("keys").alias("table", "bucket"))
+    members = keyed.select("id", "copies", "vector", F.posexplode("keys").alias("table", "bucket"))
     sizes = keyed.select(F.posexplode("keys").alias("table", "bucket")).groupBy("table", "bucket").agg(
         F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"), F.count("*").alias("size")
     ).where("size > 1")
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     blocks = members.join(sizes.drop("size"), ["table", "bucket"]).withColumn("own", own).select(
-        "id", "copies", "vector", "keys", "table", "bucket", "own",
+        "id", "copies", "vector", "table", "bucket", "own",
         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),
     ).withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
     blocks.groupBy("table", "bucket", "low", "high").applyInArrow(
-        lambda table: _links(table, cosine), "id long, n long, root long"
+        lambda rows: _links(rows, cosine, projections, tables), "id long, n long, root long"
     ).write.parquet(f"{path}/links")
     links = spark.read.parquet(f"{path}/links")
 
@@ -106,9 +112,20 @@ def near_vectors(
     )
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    flat = column.flatten().to_numpy(zero_copy_only=False)
-    return flat.reshape(len(column), -1)
+@lru_cache(maxsize=8)
+def _directions(dims: int, projections: int, tables: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each projection, its direction and shift in every table."""
+    rng = np.random.Generator(np.random.PCG64([11, dims]))
+    return [(rng.standard_normal((dims, tables)), rng.random(tables)) for _ in range(projections)]
+
+
+def _keys(x: np.ndarray, projections: int, tables: int) -> np.ndarray:
+    """Bucket keys of normalised vectors, one column per table."""
+    key = np.full((len(x), tables), x.shape[1], np.uint64)
+    for direction, shift in _directions(x.shape[1], projections, tables):
+        steps = np.floor(x @ direction / WIDTH + shift)
+        key = mix(key * np.uint64(0x9E3779B97F4A7C15) + steps.astype(np.int64).view(np.uint64))
+    return key
 
 
 def _buckets(batches: Iterator[pa.RecordBatch], projections: int, tables: int) -> Iterator[pa.RecordBatch]:
@@ -120,13 +137,7 @@ def _buckets(batches: Iterator[pa.RecordBatch], projections: int, tables: int) -
         for dims in np.unique(lengths):
             at = np.flatnonzero(lengths == dims)
             x = np.array([vectors[k] for k in at])
-            x /= np.linalg.norm(x, axis=1, keepdims=True)
-            rng = np.random.Generator(np.random.PCG64([11, int(dims)]))
-            key = np.full((len(at), tables), dims, np.uint64)
-            for _ in range(projections):
-                steps = np.floor(x @ rng.standard_normal((dims, tables)) / WIDTH + rng.random(tables))
-                key = mix(key * np.uint64(0x9E3779B97F4A7C15) + steps.astype(np.int64).view(np.uint64))
-            keys[at] = key
+            keys[at] = _keys(x / np.linalg.norm(x, axis=1, keepdims=True), projections, tables)
         yield pa.RecordBatch.from_arrays(
             [batch.column("id"), batch.column("copies"), batch.column("vector"),
              pa.array(list(keys.view(np.int64)), pa.list_(pa.int64()))],
@@ -134,12 +145,12 @@ def _buckets(batches: Iterator[pa.RecordBatch], projections: int, tables: int) -
         )
 
 
-def _links(rows: pa.Table, cosine: float) -> pa.Table:
+def _links(rows: pa.Table, cosine: float, projections: int, tables: int) -> pa.Table:
     """Links within one block or between two: per linked vector, how many copies of others
     it links with here for the first time, and the smallest id it reaches here."""
     rows = rows.combine_chunks().sort_by("id")
     ids, copies = rows["id"].to_numpy(), rows["copies"].to_numpy()
-    x, keys = _matrix(rows["vector"].combine_chunks()), _matrix(rows["keys"].combine_chunks())
+    x = rows["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(rows), -1)
     x = x / np.linalg.norm(x, axis=1, keepdims=True)
     own, table = rows["own"].to_numpy(), rows["table"][0].as_py() if len(rows) else 0
     linked = x @ x.T >= cosine
@@ -148,10 +159,14 @@ def _links(rows: pa.Table, cosine: float) -> pa.Table:
         linked &= own[:, None] != own[None, :]
     some = np.flatnonzero(linked.any(1))
     linked = linked[np.ix_(some, some)]
+    left, right = np.nonzero(linked)
     fresh = linked.copy()
-    for t in range(table):
-        key = keys[some, t]
-        fresh &= key[:, None] != key[None, :]
+    if len(some) and table:
+        earlier = _keys(x[some], projections, tables)[:, :table]
+        for t in range(table):
+            met = earlier[left, t] == earlier[right, t]
+            fresh[left[met], right[met]] = False
+            left, right = left[~met], right[~met]
     root = np.arange(len(some))
     while len(some):
         lower = np.minimum(root, np.where(linked, root[None, :], len(some)).min(1))

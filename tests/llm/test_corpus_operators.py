@@ -162,6 +162,21 @@ def test_near_vectors_match_brute_force(spark, monkeypatch, blocks):
     assert sorted(map(tuple, vector_duplicates.near_vectors(frame).collect())) == want
 
 
+def test_single_precision_vectors_in_many_tables_match_brute_force(spark, monkeypatch):
+    # small buckets, so that vectors need several projections and many tables
+    monkeypatch.setattr(vector_duplicates, "BUCKET_ROWS", 4)
+    rng = np.random.default_rng(8)
+    x = rng.standard_normal((150, 24))[rng.integers(0, 150, 600)] + 0.2 * rng.standard_normal((600, 24))
+    x = x.astype(np.float32)
+    assert vector_duplicates.table_sizes(len(x), 0.9)[0] > 3
+    frame = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<float>")
+    unit = x.astype(float) / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.9
+    found = vector_duplicates.near_vectors(frame).orderBy("vec_id").collect()
+    counts = np.array([r.n_links for r in found])
+    assert (counts <= linked.sum(1) - 1).all() and counts.sum() >= 0.995 * (linked.sum() - len(x)) > 500
+
+
 def test_secrets_of_known_forms_and_random_strings(spark):
     rng = random.Random(4)
     key = "".join(rng.choice("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnpqrstuvwxyz23456789") for _ in range(60))
