@@ -25,6 +25,8 @@ WIDTH = 4.0
 # Distant vectors that share a bucket on average, and rows compared at once.
 BUCKET_ROWS = 256
 BLOCK_ROWS = 1024
+# Rows, on average, of the many small buckets that are handed over together.
+TASK_ROWS = 4096
 
 
 def same_step(distance: float, width: float = WIDTH) -> float:
@@ -80,7 +82,8 @@ def near_vectors(
     distinct.write.parquet(f"{path}/distinct")
     distinct = spark.read.parquet(f"{path}/distinct")
 
-    projections, tables = table_sizes(distinct.count(), cosine)
+    n = distinct.count()
+    projections, tables = table_sizes(n, cosine)
     keyed = distinct.select("id", "copies", "vector").mapInArrow(
         lambda batches: _buckets(batches, projections, tables),
         f"id long, copies long, vector array<{'float' if single else 'double'}>, keys array<long>",
@@ -94,7 +97,8 @@ def near_vectors(
         "id", "copies", "vector", "table", "bucket", "own",
         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),
     ).withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
-    blocks.groupBy("table", "bucket", "low", "high").applyInArrow(
+    together = F.pmod(F.xxhash64("table", "bucket", "low", "high"), F.lit(n * tables // TASK_ROWS + 1))
+    blocks.groupBy(together.alias("together"), F.size("vector").alias("dims")).applyInArrow(
         lambda rows: _links(rows, cosine, projections, tables), "id long, n long, root long"
     ).write.parquet(f"{path}/links")
     links = spark.read.parquet(f"{path}/links")
@@ -146,32 +150,42 @@ def _buckets(batches: Iterator[pa.RecordBatch], projections: int, tables: int) -
 
 
 def _links(rows: pa.Table, cosine: float, projections: int, tables: int) -> pa.Table:
-    """Links within one block or between two: per linked vector, how many copies of others
+    """Links within each block or between two: per linked vector, how many copies of others
     it links with here for the first time, and the smallest id it reaches here."""
-    rows = rows.combine_chunks().sort_by("id")
-    ids, copies = rows["id"].to_numpy(), rows["copies"].to_numpy()
+    group = ["table", "bucket", "low", "high"]
+    rows = rows.sort_by([(name, "ascending") for name in [*group, "id"]]).combine_chunks()
+    ids, copies, own = (rows[name].to_numpy() for name in ("id", "copies", "own"))
     x = rows["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(rows), -1)
-    x = x / np.linalg.norm(x, axis=1, keepdims=True)
-    own, table = rows["own"].to_numpy(), rows["table"][0].as_py() if len(rows) else 0
-    linked = x @ x.T >= cosine
-    np.fill_diagonal(linked, False)
-    if rows["low"][0] != rows["high"][0]:
-        linked &= own[:, None] != own[None, :]
-    some = np.flatnonzero(linked.any(1))
-    linked = linked[np.ix_(some, some)]
-    left, right = np.nonzero(linked)
-    fresh = linked.copy()
-    if len(some) and table:
-        earlier = _keys(x[some], projections, tables)[:, :table]
-        for t in range(table):
-            met = earlier[left, t] == earlier[right, t]
-            fresh[left[met], right[met]] = False
-            left, right = left[~met], right[~met]
-    root = np.arange(len(some))
-    while len(some):
-        lower = np.minimum(root, np.where(linked, root[None, :], len(some)).min(1))
-        lower = lower[lower]
-        if (lower == root).all():
-            break
-        root = lower
-    return pa.table({"id": ids[some], "n": fresh @ copies[some], "root": ids[some][root]})
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    table, _, low, high = columns = [rows[name].to_numpy() for name in group]
+    ends = np.flatnonzero(np.any([c[1:] != c[:-1] for c in columns], axis=0)) + 1
+
+    found = []
+    for start, end in zip([0, *ends.tolist()], [*ends.tolist(), len(rows)], strict=True):
+        part = x[start:end]
+        linked = part @ part.T >= cosine
+        linked.flat[:: end - start + 1] = False
+        if low[start] != high[start]:
+            linked &= own[start:end, None] != own[None, start:end]
+        if linked.any():
+            some = np.flatnonzero(linked.any(1))
+            found.append((start + some, linked[np.ix_(some, some)]))
+    out = [np.zeros((3, 0), np.int64)]
+    keys = _keys(x[np.concatenate([at for at, _ in found])], projections, tables) if found else None
+    for at, linked in found:
+        key, keys = keys[: len(at)], keys[len(at) :]
+        left, right = np.nonzero(linked)
+        for t in range(table[at[0]]):
+            apart = key[left, t] != key[right, t]
+            left, right = left[apart], right[apart]
+        others = np.zeros(len(at), np.int64)
+        np.add.at(others, left, copies[at[right]])
+        root = np.arange(len(at))
+        while True:
+            lower = np.minimum(root, np.where(linked, root[None, :], len(at)).min(1))
+            lower = lower[lower]
+            if (lower == root).all():
+                break
+            root = lower
+        out.append(np.array([ids[at], others, ids[at[root]]]))
+    return pa.table(dict(zip(("id", "n", "root"), np.concatenate(out, axis=1), strict=True)))
