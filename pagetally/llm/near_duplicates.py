@@ -25,45 +25,53 @@ from pagetally.session import fresh_dir
 
 SHINGLE_WORDS = 5
 # Documents and shingles in a block; two blocks are compared at once.
-BLOCK_ROWS = 512
+BLOCK_ROWS = 1024
 BLOCK_SHINGLES = 1 << 20
+# Members hashed in one step, few enough for a processor's cache.
+MEMBERS_AT_ONCE = 256
 
 
 class Sketch(NamedTuple):
     """``bands`` groups of ``rows`` registers on a scale of powers of ``base``.
 
-    At a similarity of 0.85 a pair shares no band about once in a million times,
-    at 0.8 about once in 40,000.
+    At a similarity of 0.85 a pair shares no band about once in 30 million times, at 0.8
+    about once in 40,000. At 0.3 it shares one about once in a hundred times, so loose
+    likeness seldom joins documents into one family.
     """
 
-    bands: int = 20
-    rows: int = 4
+    bands: int = 45
+    rows: int = 7
     base: float = 1.02
     rate: float = 20.0
 
-    def registers(self, members: np.ndarray) -> np.ndarray:
-        """The registers of a non-empty array of 64-bit member hashes."""
+    def registers(self, sets: list[np.ndarray]) -> np.ndarray:
+        """A row of registers for each array of 64-bit member hashes."""
         rng = np.random.Generator(np.random.PCG64(7))
         n = self.bands * self.rows
-        factors = rng.integers(0, 2**64, n, np.uint64) | np.uint64(1)
-        shifts = rng.integers(0, 2**64, n, np.uint64)
-        lowest = np.full(n, 2**64 - 1, np.uint64)
-        for k in range(0, len(members), 2048):
-            values = members[k : k + 2048, None] * factors + shifts
-            np.minimum(lowest, (values ^ (values >> np.uint64(32))).min(0), out=lowest)
+        factors = rng.integers(0, 2**32, n, np.uint32) | np.uint32(1)
+        shifts = rng.integers(0, 2**32, n, np.uint32)
+        lowest = np.full((len(sets), n), 2**32 - 1, np.uint32)
+        buffer = np.empty((MEMBERS_AT_ONCE, n), np.uint32)
+        for row, members in zip(lowest, sets, strict=True):
+            members = (members >> np.uint64(32)).astype(np.uint32)[:, None]
+            for k in range(0, len(members), MEMBERS_AT_ONCE):
+                some = members[k : k + MEMBERS_AT_ONCE]
+                values = np.multiply(some, factors, out=buffer[: len(some)])
+                values += shifts
+                np.minimum(row, values.min(0), out=row)
         return self.scaled(lowest)
 
     def scaled(self, lowest: np.ndarray) -> np.ndarray:
         """Registers from the smallest uniform hash values."""
-        uniform = (lowest.astype(np.float64) + 0.5) / 2.0**64
-        exponential = -np.log1p(-np.minimum(uniform, 1 - 1e-15)) / self.rate
+        exponential = -np.log1p(-(lowest + 0.5) / 2.0**32) / self.rate
         return np.clip(np.floor(1 - np.log(exponential) / np.log(self.base)), 0, 65535).astype(np.uint16)
 
     def band_keys(self, registers: np.ndarray) -> np.ndarray:
-        """One 64-bit bucket key per band, different between bands."""
+        """One 64-bit bucket key per row and band, different between bands."""
+        bands = registers.reshape(-1, self.bands, self.rows).astype(np.uint64)
         key = np.arange(1, self.bands + 1, dtype=np.uint64)
-        for column in registers.reshape(self.bands, self.rows).T.astype(np.uint64):
-            key = mix(key * np.uint64(0x9E3779B97F4A7C15) + column)
+        for k in range(self.rows):
+            key = mix(key * np.uint64(0x9E3779B97F4A7C15) + bands[:, :, k])
         return key
 
     def similarity(self, x: np.ndarray, y: np.ndarray, nx: np.ndarray, ny: np.ndarray) -> np.ndarray:
@@ -91,49 +99,40 @@ def shingle_sets(batch: pa.RecordBatch, column: str) -> Iterator[np.ndarray]:
 
 
 def sketch_documents(docs: DataFrame, id_col: str, text_col: str, sketch: Sketch) -> DataFrame:
-    """``id, n_shingles, same, registers, buckets`` per document; ``same`` is equal for
+    """``id, n_shingles, same, buckets`` per document; ``same`` is equal for
     equal sets and null for empty ones."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, "text")):
-            sizes, same, registers, buckets = [], [], [], []
-            for members in shingle_sets(batch, "text"):
-                sizes.append(len(members))
-                if len(members):
-                    row = sketch.registers(members)
-                    twice = mix(members + np.uint64(1)).sum(), mix(members ^ np.uint64(0x5DEECE66D)).sum()
-                    same.append(np.array(twice, np.uint64).tobytes())
-                    registers.append(row.tobytes())
-                    buckets.append(sketch.band_keys(row).view(np.int64))
-                else:
-                    same.append(None)
-                    registers.append(None)
-                    buckets.append(None)
+            sets = list(shingle_sets(batch, "text"))
+            keys = iter(sketch.band_keys(sketch.registers([members for members in sets if len(members)])).view(np.int64))
+            twice = lambda members: (mix(members + np.uint64(1)).sum(), mix(members ^ np.uint64(0x5DEECE66D)).sum())
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("id"), pa.array(sizes, pa.int64()), pa.array(same, pa.binary()),
-                    pa.array(registers, pa.binary()), pa.array(buckets, pa.list_(pa.int64())),
+                    batch.column("id"), pa.array([len(members) for members in sets], pa.int64()),
+                    pa.array([np.array(twice(m), np.uint64).tobytes() if len(m) else None for m in sets], pa.binary()),
+                    pa.array([next(keys) if len(members) else None for members in sets], pa.list_(pa.int64())),
                 ],
-                ["id", "n_shingles", "same", "registers", "buckets"],
+                ["id", "n_shingles", "same", "buckets"],
             )
 
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        run, "id long, n_shingles long, same binary, registers binary, buckets array<long>"
+        run, "id long, n_shingles long, same binary, buckets array<long>"
     )
 
 
-def member_lists(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``id, members``: each document's distinct shingle hashes."""
+def member_lists(docs: DataFrame, id_col: str, text_col: str, sketch: Sketch) -> DataFrame:
+    """``id, members, registers``: each document's distinct shingle hashes and their sketch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, "text")):
-            sets = [members.view(np.int64) for members in shingle_sets(batch, "text")]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(sets, pa.list_(pa.int64()))], ["id", "members"]
-            )
+            sets = list(shingle_sets(batch, "text"))
+            registers = pa.array([row.tobytes() for row in sketch.registers(sets)], pa.binary())
+            members = pa.array([members.view(np.int64) for members in sets], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), members, registers], ["id", "members", "registers"])
 
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        run, "id long, members array<long>"
+        run, "id long, members array<long>, registers binary"
     )
 
 
@@ -167,12 +166,12 @@ def near_duplicates(
     families.write.parquet(f"{path}/families")
     families = spark.read.parquet(f"{path}/families").select(F.col("node").alias("id"), F.col("component").alias("family"))
 
-    rows = families.join(sketches.select("id", "n_shingles", "registers"), "id")
+    rows = families.join(sketches.select("id", "n_shingles"), "id")
     blocks = rows.groupBy("family").agg(
         F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks")
     )
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(families, "id", "left_semi")
-    sets = member_lists(texts, "id", "text").join(rows, "id").join(blocks, "family").withColumn(
+    sets = member_lists(texts, "id", "text", sketch).join(rows, "id").join(blocks, "family").withColumn(
         "own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     ).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "family", "id", "members", "registers", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")

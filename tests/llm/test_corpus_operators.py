@@ -369,3 +369,16 @@ def test_words_encoded_apart_equal_whole_texts():
     ]
     path = tokenizer_path(jobs.TOKENIZER)
     assert encoder(path, True).encode(texts) == encoder(path, False).encode(texts)
+
+
+def test_loosely_alike_documents_seldom_share_a_bucket():
+    rng = np.random.default_rng(4)
+    sketch = near_duplicates.Sketch()
+
+    def share_a_bucket(common: int, own: int, pairs: int = 400) -> float:
+        both = [rng.integers(0, 2**64, common + 2 * own, np.uint64) for _ in range(pairs)]
+        x, y = (sketch.band_keys(sketch.registers([s[cut] for s in both])) for cut in (slice(common + own), slice(own, None)))
+        return (x == y).any(1).mean()
+
+    assert share_a_bucket(60, 70) < 0.05  # 30 % of the members in common
+    assert share_a_bucket(170, 15) == 1  # 85 %
