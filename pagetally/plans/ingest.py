@@ -91,6 +91,13 @@ def rollup_hourly_lines(lines: DataFrame) -> DataFrame:
     return rows.select(*DAILY_VIEWS.fieldNames())
 
 
+def countable_lines(lines: DataFrame) -> DataFrame:
+    """Hourly dump lines as rows of the daily table that are still to be summed; a line that
+    is not usable has no count. Like ``sum_usable_lines`` this parses each line once."""
+    counted = F.when(F.col("usable"), F.col("view_count")).alias("view_count")
+    return classify_hourly_lines(lines).select("view_date", "language", "page_name", counted)
+
+
 def hourly_language_views(lines: DataFrame) -> DataFrame:
     """Views per day, hour and language, before the daily roll-up drops the hour."""
     return sum_usable_lines(classify_hourly_lines(lines), ["view_date", "view_hour", "language"])
@@ -143,15 +150,22 @@ def write_daily_table(pv: DataFrame, path: str, extra: Sequence[str] = ()) -> No
     a few files rather than one per task, and each file's Parquet statistics
     cover a narrow span of languages and titles for filters to skip on.
     """
-    keys = ["view_date", "language", "page_name"]
-    (
+    write_ranges(
         pv.select(*DAILY_VIEWS.fieldNames(), *extra)
         # repeated rows of one key, from different input partitions, may go to
         # different files: many copies of one row never pile up in one task
         .withColumn("_from", F.spark_partition_id())
-        .repartitionByRange(*keys, "_from")
-        .drop("_from")
-        .sortWithinPartitions(*keys)
+        .repartitionByRange("view_date", "language", "page_name", "_from")
+        .drop("_from"),
+        path,
+    )
+
+
+def write_ranges(pv: DataFrame, path: str) -> None:
+    """Write the daily table as ``write_daily_table`` does, from rows whose partitions are
+    ranges of day, language and title already: none moves to another task."""
+    (
+        pv.sortWithinPartitions("view_date", "language", "page_name")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("view_date")

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pagetally.plans.ingest import rollup_hourly_lines, write_daily_table
+from pagetally.plans.ingest import countable_lines, write_ranges
 from pagetally.plans.manifest import held_dump_files
 from pagetally.plans.running_totals import add_batch, day_totals
 from pagetally.schemas import DAILY_VIEWS
@@ -48,7 +48,7 @@ def take_files(spark: SparkSession, files: DataFrame, batch: int, read_lines: Re
         return []
     own = taken_files(spark, state_path).where(F.col("batch") == batch).select("path", "view_date").collect()  # a row per file
     if own:
-        add_batch(spark, rollup_hourly_lines(read_lines([r.path for r in own])), batch, state_path)
+        add_batch(spark, countable_lines(read_lines([r.path for r in own])), batch, state_path)
     return sorted({r.view_date for r in own})
 
 
@@ -111,7 +111,7 @@ def nightly_update(
         days = take_files(spark, new, batch, read_lines, state_path)
         if days:
             before, after = (day_totals(spark, state_path, DAILY_VIEWS, days, b) for b in (batch - 1, batch))
-            write_daily_table(after, table_path)
+            write_ranges(after, table_path)
             views = lambda totals, name: totals.groupBy("view_date").agg(F.sum("view_count").alias(name))
             taken = taken_files(spark, state_path).where(F.col("view_date").isin(days) & (F.col("batch") <= batch))
             (

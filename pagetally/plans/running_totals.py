@@ -20,16 +20,19 @@ _MARKS = [StructField("batch", LongType()), StructField("place", IntegerType())]
 
 
 def add_batch(spark: SparkSession, sums: DataFrame, batch: int, path: str) -> list[dt.date]:
-    """Add one batch's sums to the totals at ``path`` and return the days that it has rows of.
+    """Add one batch's views to the totals at ``path`` and return the days that it has rows of.
 
-    ``sums`` has ``view_date``, any other keys and ``view_count``, one row per key. Batch
-    numbers ascend. The sums are written before they are used, so files are parsed once.
+    ``sums`` has ``view_date``, any other keys and ``view_count``; keys may repeat, and rows
+    without a count are left out. Batch numbers ascend. The rows are written before they are
+    used, so files are parsed once, and summed together with the totals held, so they are
+    moved between tasks once. The totals lie in ranges of their keys.
     """
     schema = StructType([*sums.schema.fields, *_MARKS])
     _write(sums.withColumns({"batch": F.lit(batch).cast("long"), "place": F.lit(0)}), f"{path}/batch", ["place"])
     if not path_exists(spark, f"{path}/batch"):
         return []
-    own = spark.read.schema(schema).parquet(f"{path}/batch").where(F.col("batch") == batch).select(*sums.columns)
+    own = spark.read.schema(schema).parquet(f"{path}/batch").where((F.col("batch") == batch) & F.col("view_count").isNotNull())
+    own = own.select(*sums.columns)
     days = [r[0] for r in own.select("view_date").distinct().collect() if r[0] is not None]
     if not days:
         return []
@@ -39,9 +42,9 @@ def add_batch(spark: SparkSession, sums: DataFrame, batch: int, path: str) -> li
         rows = own.unionByName(_read(spark, path, schema, held).select(*sums.columns))
     keys = [c for c in sums.columns if c != "view_count"]
     second = F.col("view_date").isin([day for day, place in held.items() if place == 0])
-    totals = rows.groupBy(*keys).agg(F.sum("view_count").alias("view_count"))
+    totals = rows.repartitionByRange(*keys).groupBy(*keys).agg(F.sum("view_count").alias("view_count"))
     marked = totals.withColumns({"batch": F.lit(batch).cast("long"), "place": F.when(second, 1).otherwise(0)})
-    _write(marked, f"{path}/totals", ["view_date", "place"])
+    _write(marked.sortWithinPartitions("view_date", "place", *keys), f"{path}/totals", ["view_date", "place"])
     return days
 
 

@@ -5,8 +5,8 @@ checkpoint records which files were processed, so a restart resumes without
 counting a file twice. No watermark is used: dump files can land days after
 their hour and must still count in full.
 
-``incremental_rollup`` keeps no aggregation state. Each micro-batch sums its new
-files per day, language and title, adds these sums to the running totals of the
+``incremental_rollup`` keeps no aggregation state. Each micro-batch adds the views
+of its new files, per day, language and title, to the running totals of the
 days they touch (see ``running_totals``) and overwrites just those days of the
 daily table. Replaying a batch writes the same rows to the same places, so a
 crash between the writes is harmless.
@@ -25,10 +25,10 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 
 from pagetally.plans.ingest import (
     classify_hourly_lines,
+    countable_lines,
     read_daily_table,
-    rollup_hourly_lines,
     sum_usable_lines,
-    write_daily_table,
+    write_ranges,
 )
 from pagetally.plans.landed_files import ReadLines, lines_of_files, publish_batch
 from pagetally.plans.running_totals import add_batch, day_totals
@@ -101,9 +101,9 @@ def rollup_batch(
 ) -> None:
     """Fold one micro-batch of dump lines into the daily table (see
     ``incremental_rollup``); running it again for the same batch changes nothing."""
-    days = add_batch(spark, rollup_hourly_lines(batch), batch_id, staging_path)
+    days = add_batch(spark, countable_lines(batch), batch_id, staging_path)
     if days:
-        write_daily_table(day_totals(spark, staging_path, DAILY_VIEWS, days, batch_id), table_path)
+        write_ranges(day_totals(spark, staging_path, DAILY_VIEWS, days, batch_id), table_path)
 
 
 def language_counts_batch(

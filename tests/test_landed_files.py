@@ -84,3 +84,11 @@ def test_a_job_without_its_places_names_them(capsys):
     with pytest.raises(SystemExit):
         main(["nightly_update", "somewhere"])
     assert "--table, --log, --state" in capsys.readouterr().err
+
+
+def test_a_batch_may_repeat_keys_and_hold_rows_without_a_count(spark, tmp_path):
+    path, other = str(tmp_path / "state"), dt.date(2024, 1, 2)
+    rows = [(DAY, "en", "A", 2), (DAY, "en", "A", 3), (DAY, "en", "B", None), (other, "en", "C", None)]
+    assert running_totals.add_batch(spark, spark.createDataFrame(rows, DAILY_VIEWS), 1, path) == [DAY]
+    found = running_totals.day_totals(spark, path, DAILY_VIEWS, [DAY, other], 1).collect()
+    assert [tuple(r) for r in found] == [(DAY, "en", "A", 5)]
