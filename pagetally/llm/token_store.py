@@ -65,20 +65,23 @@ def write_tokens(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, ids in encode_batches(batches, tokenizer, end_id, by_word):
-            # The same byte of all ids stands together, so that high bytes take no room when compressed.
-            planes = [np.frombuffer(x, np.uint8).reshape(-1, 4).T.tobytes() for x in ids]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(planes, pa.binary())], ["id", "planes"])
+            # The same byte of all ids stands together, lowest first, so that high bytes without a use are left out.
+            planes = [np.frombuffer(x, np.uint8).reshape(-1, 4).T.tobytes().rstrip(b"\0") for x in ids]
+            sizes = [len(x) // 4 for x in ids]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(planes, pa.binary())], ["id", "n", "planes"]
+            )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, start, size = TaskContext.get().partitionId(), 0, 0
         keys: list[int] = []
         texts: list[bytes] = []
         for batch in batches:
-            for key, planes in zip(batch.column("id").to_pylist(), batch.column("planes").to_pylist(), strict=True):
-                ids = np.frombuffer(planes, np.uint8).reshape(4, -1).T.tobytes()
-                keys.append(key)
-                texts.append(ids)
-                size += len(ids) // 4
+            for key, n, planes in zip(*(batch.column(c) for c in ("id", "n", "planes")), strict=True):
+                whole = planes.as_py().ljust(4 * n.as_py(), b"\0")
+                keys.append(key.as_py())
+                texts.append(np.frombuffer(whole, np.uint8).reshape(4, -1).T.tobytes())
+                size += n.as_py()
                 if size >= SEGMENT_IDS:
                     yield _segment(part, start, keys, texts)
                     keys, texts, start, size = [], [], start + size, 0
@@ -88,7 +91,7 @@ def write_tokens(
     # Texts are encoded where they are read; only their ids, which are smaller, are ordered.
     spark = docs.sparkSession
     encoded = fresh_dir(spark, "token-ids")
-    id_and_text(docs, id_col, text_col).mapInArrow(encode, "id long, planes binary").write.option("compression", "zstd").parquet(encoded)
+    id_and_text(docs, id_col, text_col).mapInArrow(encode, "id long, n long, planes binary").write.option("compression", "zstd").parquet(encoded)
     ordered = spark.read.parquet(encoded).repartitionByRange("id").sortWithinPartitions("id")
     ordered.mapInArrow(run, _SEGMENT_DDL).write.parquet(path)
 

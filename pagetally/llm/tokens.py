@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterator
-from itertools import chain, filterfalse
+from itertools import chain
+from operator import attrgetter
 from unicodedata import is_normalized
 
 import numpy as np
@@ -19,6 +21,12 @@ WORDS_KEPT = 300_000
 LONGEST_KEPT = 64
 
 _MARK = "\x01"
+_CLOSING = re.compile(r"[.,](?<=[^\W_].)(?= |$)")
+# The character that byte-level vocabularies write for each byte.
+_SPELLING = np.array([b if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174 else 0 for b in range(256)], np.uint32)
+_SPELLING[_SPELLING == 0] = np.arange(256, 256 + (_SPELLING == 0).sum())
+_BLANK = chr(_SPELLING[32])
+_id_of = attrgetter("id")
 _encoders: dict[tuple, "WordEncoder"] = {}
 
 
@@ -27,10 +35,20 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _words(text: str) -> list[str]:
+    """The words of a text between blanks, lowered and with closing marks apart where a tokenizer
+    that composes letters first gives the same. A capital sigma's lower case depends on its
+    place, for ``str.lower`` alone."""
+    text = text.replace("\n", " ")
+    low = text.lower()
+    if text.isascii() or "Σ" not in text and is_normalized("NFC", text) and is_normalized("NFC", low):
+        text = _CLOSING.sub(r" \g<0>", low)
+    return text.split(" ")
+
+
 def _settled(letters: str) -> bool:
-    """Whether lower-case letters stay as they are when a tokenizer composes and lowers them.
-    A capital sigma's lower case depends on its place, for ``str.lower`` alone."""
-    return letters.isascii() or is_normalized("NFC", letters) and "ς" not in letters
+    """Whether letters stay as they are when a tokenizer composes and lowers them."""
+    return letters == letters.lower() and (letters.isascii() or is_normalized("NFC", letters))
 
 
 class WordEncoder:
@@ -38,39 +56,34 @@ class WordEncoder:
 
     Right for tokenizers that drop white space and letter case and never join text across
     blanks or between letters and a full stop or comma, as those with word-end marks do.
-    Words met for the first time are encoded in one call, separated by a control character;
-    a word of letters is encoded once for all its capitals and closing marks.
+    So texts are lowered as a whole and closing marks stand apart from their words, which
+    leaves far fewer distinct ones. Words met for the first time are encoded together.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
-        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
-        self.spelling = ByteLevel(add_prefix_space=False, use_regex=False)
         self.known: dict[str, bytes] = {}
         self.mark = self.ids(_MARK)
-        self.closing = {c: self.ids(c).tobytes() for c in (".", ",")}
-        apart = np.concatenate([self.ids(x) for x in ("ab", ".", " cdé\n", ",")])
-        alone = b"".join([*self.lettered(["ab"]), self.closing["."], *self.lettered(["cdé"]), self.closing[","]])
-        if len(self.mark) != 1 or not self.ids("Ab. cDÉ,").tobytes() == apart.tobytes() == alone:
+        apart = np.concatenate([self.ids(x) for x in ("ab", ".", " cdé\n", ",")]).tobytes()
+        if len(self.mark) != 1 or not self.ids("Ab. cDÉ,").tobytes() == apart == self.encode(["Ab. cDÉ,"])[0]:
             raise ValueError(f"{path} does not treat words apart; use whole texts")
 
     def ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
-    def lettered(self, words: list[str]) -> list[bytes]:
+    def lettered(self, words: list[str]) -> Iterator[bytes]:
         """The ids of each word of lower-case letters. White space, case and word borders are
         settled for these, so the vocabulary's model takes them without the steps before it."""
-        if not words:
-            return []
-        spelled = self.spelling.pre_tokenize_str(" ".join(words))[0][0].split(self.spelling.pre_tokenize_str(" ")[0][0])
-        tokenize = self.model.tokenize
-        return [array("I", [token.id for token in tokenize(word)]).tobytes() for word in spelled]
+        data = np.frombuffer(" ".join(words).encode(), np.uint8)
+        spelled = _SPELLING[data].tobytes().decode("utf-32-le").split(_BLANK) if words else []
+        for word in map(self.model.tokenize, spelled):
+            yield array("I", map(_id_of, word)).tobytes()
 
     def separate(self, words: list[str]) -> dict[str, bytes]:
-        """The ids of each word, encoded together."""
+        """The ids of each word, encoded together, with a control character between them."""
         found = {}
         for k in range(0, len(words), 1000):
             part = words[k : k + 1000]
@@ -80,37 +93,26 @@ class WordEncoder:
             found.update((w, data[a:b]) for w, a, b in zip(part, [0, *(ends + 4).tolist()], ends.tolist(), strict=False))
         return found
 
-    def learn(self, words: list[str]) -> None:
+    def learn(self, words: set[str]) -> None:
         """Encode words and remember their ids."""
-        known, closing = self.known, self.closing
-        plain = [w for w in words if w.islower() and w.isalpha() and _settled(w)]
-        known.update(zip(plain, self.lettered(plain), strict=True))
-        shaped, others = [], []
-        for word in set(words).difference(plain):
-            end = word[-1:] if word[-1:] in closing else ""
-            letters = (word[:-1] if end else word).lower()
-            if letters.isalpha() and _settled(letters):
-                shaped.append((word, letters, end))
-            else:
-                others.append(word)
-        new = list({letters for _, letters, _ in shaped}.difference(known))
-        known.update(zip(new, self.lettered(new), strict=True))
-        known.update([(word, known[x] + closing[end] if end else known[x]) for word, x, end in shaped])
-        known.update(self.separate([word for word in others if _MARK not in word]))
-        known.update((word, self.ids(word).tobytes()) for word in others if _MARK in word)
+        plain = [w for w in words if w.isalpha() and _settled(w)]
+        self.known.update(zip(plain, self.lettered(plain), strict=True))
+        others = words.difference(plain)
+        self.known.update(self.separate([word for word in others if _MARK not in word]))
+        self.known.update((word, self.ids(word).tobytes()) for word in others if _MARK in word)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         if len(self.known) > WORDS_KEPT:
             self.known.clear()
         known = self.known
-        words = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        new = list(set(filterfalse(known.__contains__, chain.from_iterable(words))))
+        words = [_words(text or "") for text in texts]
+        new = set(chain.from_iterable(words)).difference(known)
         self.learn(new)
         out = [b"".join(map(known.__getitem__, line)) for line in words]
-        for word in [word for word in new if len(word) > LONGEST_KEPT]:
-            for form in (word, word.lower(), word[:-1].lower()):
-                known.pop(form, None)
+        for word in new:
+            if len(word) > LONGEST_KEPT:
+                del known[word]
         return out
 
 

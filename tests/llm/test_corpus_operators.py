@@ -21,7 +21,7 @@ from pagetally.llm import jobs, licenses, mixing, near_duplicates, packing, qual
 from pagetally.llm import token_store, vector_duplicates, web_archive
 from pagetally.llm.boosted_trees import train
 from pagetally.llm.entropy_coding import Decoder, encode_block, frequency_table
-from pagetally.llm.tokens import encoder, tokenizer_path
+from pagetally.llm.tokens import WordEncoder, encoder, tokenizer_path
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 WORDS = "the quick brown fox jumps over lazy dogs while seven wise owls watch from tall green trees".split()
@@ -365,12 +365,19 @@ def test_words_encoded_apart_equal_whole_texts():
     texts = [
         "ΟΔΟΣ ΟΔΟΣ. Σ ς", "éa É", "İstanbul, K Å ﬁ ǅ", "ßẞ ŉ 각", "it's IT'S a.b a. . , ..", "\x01 a\x01b",
         "<|endoftext|> a<|endoftext|>", " a b\u00a0c\u3000d", "日本語。 한국어, 𝒜 Ａ", "٣ 12,5 ²a ª ⅷ", "x\x85y\x1cz\n\n", "",
-        "Q" * 70 + " " + "q" * 70 + ". " + "q" * 70, None,
+        "Q" * 70 + " " + "q" * 70 + ". " + "q" * 70, None, "Σ aİ, b", "a\u0958. b", "J\u030c, (a). b", "i\u0307, É. É",
     ]
     path = tokenizer_path(jobs.TOKENIZER)
     assert encoder(path, True).encode(texts) == encoder(path, False).encode(texts)
 
 
+def test_a_word_is_encoded_once_for_all_its_capitals_and_closing_marks():
+    words = WordEncoder(tokenizer_path(jobs.TOKENIZER))
+    before = set(words.known)
+    words.encode(["Watching watching, WATCHING. Été été.", "watching\nété,"])
+    assert set(words.known) - before == {"watching", "été"}
+
+
 def test_loosely_alike_documents_seldom_share_a_bucket():
     rng = np.random.default_rng(4)
     sketch = near_duplicates.Sketch()
