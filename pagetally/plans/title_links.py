@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from pagetally.schemas import day_list
 
+# Stretches that titles are cut into to find those that are alike outside one of them.
+STRETCHES = 4
+
 
 def likely_misspellings(pv: DataFrame, factor: float = 10) -> DataFrame:
     """Titles one edit away from a title of the same language with at least ``factor`` times
@@ -31,7 +34,7 @@ def likely_misspellings(pv: DataFrame, factor: float = 10) -> DataFrame:
         return (most > least) & (exact(most) >= F.lit(Decimal(str(factor))) * exact(least))
 
     # An explode without "outer" would compute its array again to filter empty ones.
-    placed = _sharing_a_half(totals, far_more).select(
+    placed = _with_a_likeness(totals, far_more).select(
         "*", F.explode_outer(F.sequence(F.lit(0), F.length(title))).alias("i")
     )
     this, after = title.substr(i, F.lit(1)), title.substr(i + 1, F.lit(1))
@@ -62,26 +65,38 @@ def likely_misspellings(pv: DataFrame, factor: float = 10) -> DataFrame:
     )
 
 
-def _sharing_a_half(totals: DataFrame, far_more: Callable[[Column, Column], Column]) -> DataFrame:
+def _with_a_likeness(totals: DataFrame, far_more: Callable[[Column, Column], Column]) -> DataFrame:
     """The titles that may be a misspelling or be misspelt.
 
-    One edit leaves the first or the second half of the longer title as it was, so both
-    titles share that half, and the views of those that share it lie far enough apart.
+    Both titles are the same outside a short stretch around the edit. So each title is filed
+    under what is left of it without each of ``STRETCHES`` stretches, and stays if the views of
+    those filed with it lie far enough apart. Only hashes and views are moved for that: equal
+    hashes of different titles keep a title too many, which the comparison of forms drops.
     """
     title, size = F.col("page_name"), F.length("page_name")
-    halves = []
-    for longer in (size, size + 1):
-        start = F.greatest(F.floor((longer - 1) / 2), F.lit(0)).cast("int")
-        halves.append(_form("start", longer, title.substr(F.lit(1), start)))
-        halves.append(_form("end", -longer, title.substr(start + 2 - (longer - size), size)))
-    filed = totals.select("*", F.explode_outer(F.array(*halves)).alias("half"))
-    spread = filed.groupBy("language", "half").agg(F.min("views").alias("least"), F.max("views").alias("most"))
-    return (
-        filed.join(spread.where(far_more(F.col("most"), F.col("least"))), ["language", "half"])
+    own = F.xxhash64("language", "page_name")
+    rests = []
+    for shorter in (0, 1):  # by how much the title is shorter than the longer of the two
+        length = size + shorter
+        step = F.greatest(F.ceil((length - 1) / STRETCHES), F.lit(1)).cast("int")
+        for k in range(STRETCHES):
+            # Neighbouring stretches have a character in common, for edits that swap two.
+            start = step * k + 1
+            head, tail = title.substr(F.lit(1), start - 1), title.substr(start + step + 1 - shorter, size)
+            rest = F.xxhash64("language", length, F.lit(k), head, tail)
+            rests.append(F.when((start < length) | F.lit(k == 0), rest))
+    filed = (
+        totals.select(own.alias("own"), "views", F.explode_outer(F.array(*rests)).alias("rest"))
+        .where(F.col("rest").isNotNull())
+    )
+    alike = Window.partitionBy("rest")
+    least, most = F.min("views").over(alike), F.max("views").over(alike)
+    kept = (
+        filed.select("own", "views", least.alias("least"), most.alias("most"))
         .where(far_more(F.col("most"), F.col("views")) | far_more(F.col("views"), F.col("least")))
-        .select("language", "page_name", "views")
-        .distinct()
+        .select("own")
     )
+    return totals.withColumn("own", own).join(kept, "own", "left_semi").drop("own")
 
 
 def _form(kind: str, *parts: Column) -> Column:

@@ -124,6 +124,33 @@ def test_misspellings_match_a_comparison_of_all_pairs(spark):
     assert as_bag(title_links.likely_misspellings(spark.createDataFrame(rows, DAILY)).collect()) == as_bag(want)
 
 
+def test_misspellings_of_long_titles(spark):
+    rng = random.Random(6)
+    views = {}
+    for size in range(1, 40):
+        title = "".join(rng.choices("abcdéфx_", k=size))
+        views[title] = 1000
+        for k in range(size):
+            cut, swapped = title[:k] + title[k + 1 :], title[:k] + title[k : k + 2][::-1] + title[k + 2 :]
+            for changed in (cut, swapped, title[:k] + "z" + title[k + 1 :], title[:k] + "z" + title[k:]):
+                views.setdefault(changed, rng.randint(1, 100))
+    want = []
+    for a, n in views.items():
+        fits = [(-m, b) for b, m in views.items() if m > n and m >= 10 * n and one_edit(a, b)]
+        if fits:
+            want.append(("en", a, n, min(fits)[1], -min(fits)[0]))
+    assert len(want) > 2000
+    pv = spark.createDataFrame([(D1, "en", t, n) for t, n in views.items()], DAILY)
+    assert as_bag(title_links.likely_misspellings(pv).collect()) == as_bag(want)
+
+
+def test_titles_that_share_only_a_half_are_not_compared(spark):
+    rows = [("en", "Northern_Harbour", 1000), ("en", "Northern_Gardens", 1), ("en", "Red_Fox", 1000), ("en", "Red_Fix", 1), ("de", "Red_Fax", 1)]
+    totals = spark.createDataFrame(rows, "language string, page_name string, views long")
+    kept = title_links._with_a_likeness(totals, lambda most, least: most >= 10 * least)
+    assert {r.page_name for r in kept.collect()} == {"Red_Fox", "Red_Fix"}
+
+
 def test_pages_that_move_together(spark):
     days = [D1, D2, D3, D4]
     series = {"P": [1, 2, 4, 3], "Twice": [2, 4, 8, 6], "Also": [11, 12, 14, 13], "Against": [9, 8, 6, 7], "Some": [5, 0, 2, 9], "Flat": [4] * 4}
