@@ -41,16 +41,20 @@ def parse_yyyymmdd(text: Column) -> Column:
     )
 
 
-def name_day(name: Column | str) -> Column:
-    """The YYYYMMDD after the first '-' of a file name, as a DATE.
+def name_day_digits(name: Column | str) -> Column:
+    """The eight characters after the first '-' of a file name, NULL without a '-'.
 
     Cut with ``instr`` and ``substr`` rather than a regular expression: this runs
     once per dump line, since the name arrives with every line.
     """
     name = _col(name)
     dash = F.instr(name, "-")
-    digits = name.substr(dash + F.lit(1), F.lit(8))
-    return F.when(dash > 0, parse_yyyymmdd(digits))
+    return F.when(dash > 0, name.substr(dash + F.lit(1), F.lit(8)))
+
+
+def name_day(name: Column | str) -> Column:
+    """The YYYYMMDD after the first '-' of a file name, as a DATE."""
+    return parse_yyyymmdd(name_day_digits(name))
 
 
 def name_hour(name: Column | str) -> Column:

@@ -16,9 +16,10 @@ from pagetally.functions.parsing import (
     base_name,
     is_hourly_dump,
     language_of,
-    name_day,
+    name_day_digits,
     name_hour,
     parse_count,
+    parse_yyyymmdd,
     whitespace_fields,
 )
 from pagetally.operators.aggregates import presence_totals
@@ -38,21 +39,23 @@ def classify_hourly_lines(lines: DataFrame) -> DataFrame:
     fields and the third is a decimal integer that fits 64 bits; later fields are
     ignored. ``usable`` adds that the file name gives a day.
     """
-    name = base_name("path")
-    fields = whitespace_fields("line")
-    count = parse_count(F.get(fields, 2))
-    day = name_day(name)
-    valid = (F.size(fields) >= 3) & count.isNotNull()
-    return hourly_lines_of_dumps(lines).select(
+    # Each step uses columns of the step before, not their expressions, so that a name or
+    # a line is taken apart once however many columns need its parts.
+    fields = F.col("fields")
+    parts = hourly_lines_of_dumps(lines).select("path", base_name("path").alias("name"), whitespace_fields("line").alias("fields"))
+    texts = parts.select("*", name_day_digits("name").alias("digits"), F.get(fields, 2).alias("third"))
+    parsed = texts.select("*", parse_yyyymmdd(F.col("digits")).alias("view_date"), parse_count(F.col("third")).alias("view_count"))
+    valid = (F.size(fields) >= 3) & F.col("view_count").isNotNull()
+    return parsed.select(
         "path",
-        day.alias("view_date"),
-        name_hour(name).alias("view_hour"),
+        "view_date",
+        name_hour("name").alias("view_hour"),
         F.get(fields, 0).alias("domain_code"),
         language_of(F.get(fields, 0)).alias("language"),
         F.get(fields, 1).alias("page_name"),
-        count.alias("view_count"),
+        "view_count",
         valid.alias("is_valid"),
-        (valid & day.isNotNull()).alias("usable"),
+        (valid & F.col("view_date").isNotNull()).alias("usable"),
     )
 
 

@@ -77,3 +77,11 @@ def test_hourly_rollup_parses_without_python_and_pre_aggregates(spark, sf001):
     plan = plan_of(ingest.rollup_hourly_lines(jobs.hourly_lines(spark, sf001)))
     assert not any(node in plan for node in PYTHON_NODES)
     assert "partial_sum" in plan
+
+
+def test_each_dump_line_is_taken_apart_once(spark, sf001):
+    rows = ingest.countable_lines(jobs.hourly_lines(spark, sf001))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    # one split for lines with single spaces and one for all others
+    assert plan.count("split(") == 2
+    assert plan.count("gettimestamp(") == 1
