@@ -79,8 +79,9 @@ def test_hourly_rollup_parses_without_python_and_pre_aggregates(spark, sf001):
     assert "partial_sum" in plan
 
 
-def test_each_dump_line_is_taken_apart_once(spark, sf001):
-    rows = ingest.countable_lines(jobs.hourly_lines(spark, sf001))
+def test_each_dump_line_is_taken_apart_once(spark):
+    lines = spark.createDataFrame([("pageviews-20240101-000000.gz", "en A 1 0")], "path string, line string")
+    rows = ingest.countable_lines(lines)
     plan = rows._jdf.queryExecution().optimizedPlan().toString()
     # one split for lines with single spaces and one for all others
     assert plan.count("split(") == 2
