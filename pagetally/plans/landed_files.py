@@ -15,6 +15,7 @@ from pagetally.schemas import DAILY_VIEWS
 from pagetally.session import path_exists
 
 TAKEN = "path string, view_date date, view_hour int, modified_at timestamp, batch long"
+KEPT_VIEWS = "language string, page_name string, view_count long, view_date date, batch long"
 UPDATE_LOG = "view_date date, n_new_files long, n_hours int, views_before long, views_after long, run_at timestamp"
 
 # Gives the lines, as (path, line), of a list of files.
@@ -32,9 +33,9 @@ def listed_dumps(spark: SparkSession, folder: str) -> DataFrame:
     return files.load(folder).select("path", F.col("modificationTime").alias("modified_at"))
 
 
-def take_files(spark: SparkSession, files: DataFrame, batch: int, read_lines: ReadLines, state_path: str) -> list[dt.date]:
-    """Take newly landed files: record them under ``state_path`` and add their views to the day
-    totals kept there. Returns the days of the files, also of files without a valid line.
+def take_files(spark: SparkSession, files: DataFrame, batch: int, state_path: str) -> tuple[list[str], list[dt.date]]:
+    """Record newly landed files under ``state_path``. Returns their paths and their days, also
+    those of files without a valid line.
 
     Files that are no hourly dumps, or name no day, are passed over. Taking a batch again
     changes nothing.
@@ -45,11 +46,9 @@ def take_files(spark: SparkSession, files: DataFrame, batch: int, read_lines: Re
         f"{state_path}/files"
     )
     if not path_exists(spark, f"{state_path}/files"):
-        return []
+        return [], []
     own = taken_files(spark, state_path).where(F.col("batch") == batch).select("path", "view_date").collect()  # a row per file
-    if own:
-        add_batch(spark, countable_lines(read_lines([r.path for r in own])), batch, state_path)
-    return sorted({r.view_date for r in own})
+    return [r.path for r in own], sorted({r.view_date for r in own})
 
 
 def taken_files(spark: SparkSession, state_path: str) -> DataFrame:
@@ -60,20 +59,36 @@ def publish_batch(
     spark: SparkSession, files: DataFrame, batch: int, read_lines: ReadLines, published_path: str, state_path: str, k: int = 50
 ) -> None:
     """Take a batch of landed files, then write the ``k`` most viewed rows of every day that it
-    touches and that has all 24 hours by now, in place of what was published before."""
-    days = take_files(spark, files, batch, read_lines, state_path)
+    touches and that has all 24 hours by now, in place of what was published before.
+
+    The parsed lines are kept under ``state_path``, each once, by day and batch. They are summed
+    only when their day is published, so a day that still lacks hours costs no more than that.
+    """
+    paths, days = take_files(spark, files, batch, state_path)
     if not days:
         return
+    (
+        countable_lines(read_lines(paths)).withColumn("batch", F.lit(batch).cast("long"))
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("view_date", "batch")
+        .parquet(f"{state_path}/views")
+    )
     hours = (
         taken_files(spark, state_path)
         .where(F.col("view_date").isin(days) & (F.col("batch") <= batch) & F.col("view_hour").isNotNull())
         .groupBy("view_date", "view_hour").agg(F.min("modified_at").alias("landed"))
     )
     complete = hours.groupBy("view_date").agg(F.count("*").alias("n"), F.max("landed").alias("complete_at")).where("n = 24")
+    ready = [r.view_date for r in complete.collect()]  # a row per day of the batch
+    # only the folders of these days are listed, however many days are held
+    folders = [folder for day in ready if path_exists(spark, folder := f"{state_path}/views/view_date={day}")]
+    if not folders:
+        return
+    views = spark.read.schema(KEPT_VIEWS).option("basePath", f"{state_path}/views").parquet(*folders)
     order = Window.partitionBy("view_date").orderBy(F.desc("view_count"), "page_name", "language")
     (
-        day_totals(spark, state_path, DAILY_VIEWS, days, batch)
-        .join(F.broadcast(complete.drop("n")), "view_date")  # a row per day of the batch
+        views.where((F.col("batch") <= batch) & F.col("view_count").isNotNull())
+        .groupBy("view_date", "language", "page_name").agg(F.sum("view_count").alias("view_count"))
+        .join(F.broadcast(complete.drop("n")), "view_date")
         .withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= k)
         .select("rank", "language", "page_name", "view_count", "complete_at", "view_date")
@@ -108,8 +123,9 @@ def nightly_update(
         if path_exists(spark, f"{state_path}/files"):
             earlier = taken_files(spark, state_path).where(F.col("batch") < batch).select("path")
             new = new.join(earlier, "path", "left_anti")
-        days = take_files(spark, new, batch, read_lines, state_path)
+        paths, days = take_files(spark, new, batch, state_path)
         if days:
+            add_batch(spark, countable_lines(read_lines(paths)), batch, state_path)
             before, after = (day_totals(spark, state_path, DAILY_VIEWS, days, b) for b in (batch - 1, batch))
             write_ranges(after, table_path)
             views = lambda totals, name: totals.groupBy("view_date").agg(F.sum("view_count").alias(name))

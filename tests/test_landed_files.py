@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,6 +46,29 @@ def test_days_are_published_when_complete_and_again_after_a_late_file(spark, tmp
     assert run() == [(DAY, 1, "de", "B", 51, at), (DAY, 2, "en", "A", 44, at)]
 
 
+def test_publishing_keeps_each_line_once_however_many_batches_touch_its_day(spark, tmp_path):
+    dumps, out, state = tmp_path / "dumps", str(tmp_path / "published"), tmp_path / "state"
+
+    def take(batch: int, hours: range) -> None:
+        names = [f"pageviews-20240101-{hour:02d}0000.gz" for hour in hours]
+        files = landed_files.listed_dumps(spark, str(dumps)).where(F.substring_index("path", "/", -1).isin(names))
+        landed_files.publish_batch(spark, files, batch, landed_files.lines_of_files(spark), out, str(state), k=1)
+
+    def kept() -> int:
+        parts = [p for p in state.rglob("*.parquet") if "files" not in p.relative_to(state).parts]
+        return sum(pq.read_metadata(p).num_rows for p in parts)
+
+    for hour in range(24):
+        land(dumps, hour, [f"en Page_{hour} 1 0", "en A 2 0"])
+    take(0, range(8))
+    take(1, range(8, 16))
+    assert kept() == 32 and landed_files.read_published(spark, out).isEmpty()
+    take(2, range(16, 24))
+    take(2, range(16, 24))  # the last batch runs again, as after a stop
+    assert kept() == 48
+    assert [tuple(r)[:5] for r in landed_files.read_published(spark, out).collect()] == [(DAY, 1, "en", "A", 48)]
+
+
 def test_scheduled_updates_log_each_day_once(spark, tmp_path):
     dumps, table, log = tmp_path / "dumps", str(tmp_path / "table"), str(tmp_path / "log")
 
